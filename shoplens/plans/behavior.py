@@ -229,7 +229,7 @@ FROM user_behavior WHERE behavior = 'pv' GROUP BY 1
 
 # Bit position: fold h = (h * 61 + code point) mod 2^29 over the id's text.
 _BIT_POSITION_SQL = ("list_reduce(list_prepend(0::BIGINT, list_transform(string_split(CAST(user_id AS VARCHAR), ''), "
-                     "c -> unicode(c)::BIGINT)), (h, x) -> (h * 61 + x) % 536870912)")
+                     "lambda c: unicode(c)::BIGINT)), lambda h, x: (h * 61 + x) % 536870912)")
 
 APPROX_UNIQUE_VISITORS_SQL = f"""
 SELECT make_timestamp((epoch_us(ts) // 3600000000 + 1) * 3600000000) AS window_end,

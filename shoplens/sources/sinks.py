@@ -32,6 +32,22 @@ def upsert_partitions(df: DataFrame, path: str, key: str) -> None:
        .parquet(path))
 
 
+def upsert_by_time(df: DataFrame, path: str, key: str) -> DataFrame:
+    """Keyed upsert of a table with one row per timestamp `key`; returns the table.
+
+    The table is partitioned by the key as epoch microseconds (a stable,
+    zone-free folder name). Writing replaces exactly the partitions of the
+    keys present, so a newer row replaces the stored one and a rerun adds
+    no duplicates.
+    """
+    from pyspark.sql import functions as F
+
+    part = f"_{key}_us"
+    upsert_partitions(df.withColumn(part, F.unix_micros(F.col(key))), path, part)
+    stored = df.sparkSession.read.parquet(path)
+    return stored.select(*df.columns)
+
+
 def save_and_reload(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write `df` to `path` (replacing it) and return the stored table.
 
