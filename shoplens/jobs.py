@@ -240,6 +240,22 @@ def reconcile_summary(spark: SparkSession, root: str) -> DataFrame:
     return payments.reconcile_summary(reconciled)
 
 
+# Reference SQL (DuckDB) for the tests: the end-to-end jobs over the raw feed
+# are the table jobs run over the parsed lines.
+HOT_ITEMS_FROM_FEED_SQL = ingest.over_parsed(behavior.HOT_ITEMS_SQL, user_behavior=ingest.INGEST_BEHAVIOR_SQL)
+PAGE_VIEWS_FROM_FEED_SQL = ingest.over_parsed(behavior.PAGE_VIEWS_SQL, user_behavior=ingest.INGEST_BEHAVIOR_SQL)
+UNIQUE_VISITORS_FROM_FEED_SQL = ingest.over_parsed(behavior.UNIQUE_VISITORS_SQL,
+                                                   user_behavior=ingest.INGEST_BEHAVIOR_SQL)
+APPROX_UNIQUE_VISITORS_FROM_FEED_SQL = ingest.over_parsed(behavior.APPROX_UNIQUE_VISITORS_SQL,
+                                                          user_behavior=ingest.INGEST_BEHAVIOR_SQL)
+LOGIN_FAIL_ALERTS_FROM_FEED_SQL = ingest.over_parsed(security.LOGIN_FAIL_ALERTS_SQL,
+                                                     login_events=ingest.INGEST_LOGINS_SQL)
+ORDER_TIMEOUTS_FROM_FEED_SQL = ingest.over_parsed(payments.ORDER_TIMEOUTS_SQL, order_events=ingest.INGEST_ORDERS_SQL)
+RECONCILE_PAYMENTS_FROM_FEED_SQL = ingest.over_parsed(payments.RECONCILE_PAYMENTS_SQL,
+                                                      order_events=ingest.INGEST_ORDERS_SQL,
+                                                      receipt_events=ingest.INGEST_RECEIPTS_SQL)
+
+
 __all__ = [name for name in dir() if not name.startswith("_")
            and name not in ("DataFrame", "SparkSession", "F", "annotations", "behavior", "marketing",
                             "payments", "security", "web", "configure", "job_folder", "ingest",

@@ -268,3 +268,12 @@ SELECT user_id, item_id, make_timestamp(epoch_us(cart_ts)) AS cart_ts,
        CASE WHEN nb IS NOT NULL AND epoch_us(nb) - epoch_us(cart_ts) < 900000000 THEN make_timestamp(epoch_us(nb)) END AS buy_ts
 FROM m
 """
+
+HOT_ITEMS_REPORT_SQL = f"""
+WITH h AS ({HOT_ITEMS_SQL})
+SELECT window_end,
+       '时间：' || strftime(window_end, '%Y-%m-%d %H:%M:%S') || '.0' || chr(10)
+       || string_agg('No' || rank || ': 商品ID=' || item_id || ' 浏览量=' || view_count, chr(10) ORDER BY rank)
+       || chr(10) || repeat('=', 28) AS report
+FROM h GROUP BY window_end
+"""

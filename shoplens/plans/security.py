@@ -131,3 +131,24 @@ WITH a AS ({LOGIN_FAIL_ALERTS_SQL})
 SELECT user_id, count(*) AS alert_count, min(last_fail_ts) AS first_alert_ts, max(last_fail_ts) AS last_alert_ts
 FROM a GROUP BY user_id
 """
+
+# Sticky anchoring: an alert needs its predecessor to be a failure less than
+# 2 s before it, and no failure 2 s or more after a failing predecessor
+# ("stale") since the last non-failure of the account.
+LOGIN_FAIL_STICKY_SQL = """
+WITH o AS (
+  SELECT user_id, event_type = 'fail' AS hit, epoch_us(ts) AS us,
+         lag(event_type = 'fail') OVER w AS h1, lag(epoch_us(ts)) OVER w AS u1,
+         row_number() OVER w AS rn
+  FROM login_events
+  WINDOW w AS (PARTITION BY user_id ORDER BY epoch_us(ts), event_type NULLS FIRST)),
+s AS (SELECT *, sum(CASE WHEN hit IS NOT TRUE THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY user_id ORDER BY rn) AS seg,
+             coalesce(hit AND h1 AND us - u1 >= 2000000, false) AS stale
+      FROM o),
+t AS (SELECT *, sum(CASE WHEN stale THEN 1 ELSE 0 END)
+                  OVER (PARTITION BY user_id, seg ORDER BY rn) AS stale_so_far
+      FROM s)
+SELECT user_id, make_timestamp(u1) AS first_fail_ts, make_timestamp(us) AS last_fail_ts
+FROM t WHERE hit AND h1 AND us - u1 < 2000000 AND stale_so_far = 0
+"""

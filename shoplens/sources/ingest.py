@@ -154,3 +154,38 @@ def route_feed(lines: DataFrame, on_malformed: str = "drop") -> dict[str, DataFr
         "order": parse_orders(lines, on_malformed),
         "receipt": parse_receipts(lines, on_malformed),
     }
+
+
+# Reference SQL (DuckDB) for the tests: each comma feed parsed by the same
+# rules, written independently of the column expressions above.
+_DUCK_TYPES = {"bigint": "BIGINT", "int": "INTEGER"}
+
+
+def _comma_feed_sql(source: str, fields: tuple[Field, ...]) -> str:
+    trimmed = r"list_transform(string_split(value, ','), lambda x: regexp_replace(x, '^[ \t\r\n]+|[ \t\r\n]+$', '', 'g'))"
+    cols, checks = [], [f"len(f) >= {max(x.position for x in fields)}"]
+    for x in fields:
+        raw = f"f[{x.position}]"
+        if x.kind == "string":
+            cols.append(f"{raw} AS {x.name}")
+            continue
+        duck = "BIGINT" if x.kind == "seconds" else _DUCK_TYPES[x.kind]
+        value = f"CASE WHEN regexp_full_match({raw}, '[+-]?[0-9]+') THEN TRY_CAST({raw} AS {duck}) END"
+        checks.append(f"({value}) IS NOT NULL")
+        cols.append(f"make_timestamp(({value}) * 1000000) AS {x.name}" if x.kind == "seconds"
+                    else f"{value} AS {x.name}")
+    return (f"SELECT line_id, {', '.join(cols)} FROM "
+            f"(SELECT line_id, {trimmed} AS f FROM log_lines WHERE source = '{source}') "
+            f"WHERE {' AND '.join(checks)}")
+
+
+INGEST_BEHAVIOR_SQL = _comma_feed_sql("behavior", BEHAVIOR_FIELDS)
+INGEST_LOGINS_SQL = _comma_feed_sql("login", LOGIN_FIELDS)
+INGEST_ORDERS_SQL = _comma_feed_sql("order", ORDER_FIELDS)
+INGEST_RECEIPTS_SQL = _comma_feed_sql("receipt", RECEIPT_FIELDS)
+
+
+def over_parsed(sql: str, **tables: str) -> str:
+    """Run `sql` with each named table replaced by the given parsing query."""
+    ctes = ", ".join(f"{name} AS ({body})" for name, body in tables.items())
+    return f"WITH {ctes} SELECT * FROM ({sql})"
