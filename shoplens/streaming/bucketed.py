@@ -1,0 +1,194 @@
+"""Event-time pattern jobs over streams, split by (key, time bucket).
+
+Patterns such as "two failures less than 2 s apart" or "a pay within 15
+minutes of its create" look only a bounded time away from an event. So a
+stream is grouped by its key *and* a time bucket: every row belongs to the
+bucket of its own ts, and rows near a bucket edge are also copied into the
+neighbouring bucket as context. A key holding a third of all rows is then
+spread over one state entry (and task) per bucket, and each entry holds at
+most one bucket of that key's rows.
+
+`applyInPandasWithState` keeps a bucket's rows in the state store until the
+watermark passes the bucket's end plus the look-ahead; from then on no row
+can arrive for it, so the bucket is finished in one pandas call, its result
+emitted once, and its state removed. Rows whose ts is below the watermark on
+arrival are dropped.
+
+When a bounded input has been read completely, buckets after the last
+watermark are still held in the state store. `final_result` reads them from
+there and finishes them with the same function, which is what the job would
+emit once later event time closed them; those rows are not stored, so a
+later run with new input still emits each bucket exactly once.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from shoplens.functions.timebins import duration_us
+from shoplens.streaming import runner
+
+US = "_us"
+OWN = "_own"
+BUCKET = "_bucket"
+
+
+@dataclass(frozen=True)
+class BucketedJob:
+    """How one pattern job splits, holds and finishes its stream.
+
+    keys: grouping columns. carried: (column, DDL type) kept for each row
+    besides its time. width: bucket width. ahead: how far after a bucket's
+    end rows are still needed to finish it (the watermark itself is set on
+    the input streams). finish: (key values, rows of one
+    bucket with `_us`, carried columns and `_own`) -> output rows, with
+    times as epoch microseconds. output: DDL schema of the finished rows.
+    """
+
+    keys: tuple[str, ...]
+    carried: tuple[tuple[str, str], ...]
+    width: str
+    ahead: str
+    finish: Callable[[tuple, pd.DataFrame], pd.DataFrame]
+    output: str
+
+    @property
+    def width_us(self) -> int:
+        return duration_us(self.width)
+
+    @property
+    def ahead_us(self) -> int:
+        return duration_us(self.ahead) if self.ahead else 0
+
+    def state_schema(self) -> T.StructType:
+        fields = [T.StructField(US, T.ArrayType(T.LongType())), T.StructField(OWN, T.ArrayType(T.BooleanType()))]
+        for name, ddl in self.carried:
+            fields.append(T.StructField(name, T.ArrayType(T.DataType.fromDDL(ddl))))
+        return T.StructType(fields)
+
+
+def spread(df: DataFrame, ts: str, width: str, before: str | None = None, after: str | None = None,
+           before_if: Column | None = None, after_if: Column | None = None) -> DataFrame:
+    """Rows tagged with their bucket (`_bucket`, `_own` true), plus context copies.
+
+    `before`: a row within this span before the next bucket's start is also
+    copied there (context for patterns that look back). `after`: a row
+    within this span after its bucket's start is also copied into the
+    previous bucket (context for patterns that look ahead); that span is
+    inclusive. `before_if` / `after_if` limit which rows are copied.
+    """
+    width_us = duration_us(width)
+    us = F.unix_micros(F.col(ts))
+    bucket = F.floor(us / F.lit(width_us))
+    offset = us - bucket * F.lit(width_us)
+    tags = [F.struct(bucket.alias("b"), F.lit(True).alias("own"))]
+    if before:
+        cond = offset >= F.lit(width_us - duration_us(before))
+        if before_if is not None:
+            cond = cond & F.coalesce(before_if, F.lit(False))
+        tags.append(F.when(cond, F.struct((bucket + 1).alias("b"), F.lit(False).alias("own"))))
+    if after:
+        cond = offset <= F.lit(duration_us(after))
+        if after_if is not None:
+            cond = cond & F.coalesce(after_if, F.lit(False))
+        tags.append(F.when(cond, F.struct((bucket - 1).alias("b"), F.lit(False).alias("own"))))
+    tagged = df.withColumn(US, us).withColumn("_tag", F.explode(F.filter(F.array(*tags), lambda t: t.isNotNull())))
+    return (tagged.withColumn(BUCKET, F.col("_tag.b")).withColumn(OWN, F.col("_tag.own"))
+            .drop("_tag"))
+
+
+def _state_frame(job: BucketedJob, state: GroupState) -> pd.DataFrame:
+    """The rows held for a group, with the stored column types."""
+    names = [US, OWN] + [name for name, _ in job.carried]
+    frame = pd.DataFrame({n: list(v) for n, v in zip(names, state.get)})
+    frame[US] = frame[US].astype("int64")
+    frame[OWN] = frame[OWN].astype(bool)
+    return frame
+
+
+def _plain(values: pd.Series, kind: T.DataType) -> list:
+    """Column values as the Python objects the state store takes for `kind`
+    (a float where a long is due would be stored as null)."""
+    cast = {T.LongType: int, T.IntegerType: int, T.BooleanType: bool, T.StringType: str,
+            T.DoubleType: float}.get(type(kind), lambda v: v)
+    return [None if v is None or (isinstance(v, float) and v != v) or v is pd.NA else cast(v) for v in values]
+
+
+def _stepper(job: BucketedJob):
+    names = [US, OWN] + [name for name, _ in job.carried]
+    state_fields = job.state_schema().fields
+    width_us, ahead_us = job.width_us, job.ahead_us
+
+    def step(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        watermark_us = max(state.getCurrentWatermarkMs(), 0) * 1000
+        held = [_state_frame(job, state)] if state.exists else []
+        new = [f[names] for f in frames] if not state.hasTimedOut else []
+        new = [f[f[US] >= watermark_us] for f in new]
+        parts = [p for p in held + new if len(p)]
+        rows = pd.concat(parts, ignore_index=True) if parts else pd.DataFrame(columns=names)
+        if rows.empty:
+            if state.exists:
+                state.remove()
+            return
+        close_us = (int(key[-1]) + 1) * width_us + ahead_us
+        if watermark_us > close_us:
+            state.remove()
+            yield job.finish(key[:-1], rows)
+            return
+        state.update(tuple(_plain(rows[f.name], f.dataType.elementType) for f in state_fields))
+        # Fires once the watermark is past close_us.
+        state.setTimeoutTimestamp(close_us // 1000)
+
+    return step
+
+
+def stateful(job: BucketedJob, spread_rows: DataFrame) -> DataFrame:
+    """The pattern stream: finished rows of every bucket the watermark closes.
+
+    The input keeps its event-time column `ts`, which carries the watermark.
+    """
+    cols = [*job.keys, BUCKET, "ts", US, OWN, *[name for name, _ in job.carried]]
+    return (spread_rows.select(*cols)
+            .groupBy(*job.keys, BUCKET)
+            .applyInPandasWithState(_stepper(job), job.output, job.state_schema(), "append",
+                                    GroupStateTimeout.EventTimeTimeout))
+
+
+def start(job: BucketedJob, spread_rows: DataFrame, folder: str, finish_batch: Callable[[DataFrame], DataFrame],
+          partition_by: list[str] | None = None, trigger: dict | None = None) -> None:
+    """Run the job; finished rows land under `<folder>/out`, by batch id."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        writer = finish_batch(batch).write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{folder}/out/{runner.BATCH_COL}={batch_id}")
+
+    runner.run(stateful(job, spread_rows), f"{folder}/checkpoint", write, "append", trigger)
+
+
+def final_result(spark: SparkSession, job: BucketedJob, folder: str,
+                 finish_batch: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Emitted rows as stored, plus the buckets still held, finished from state."""
+    schema = finish_batch(spark.createDataFrame([], job.output)).schema
+    emitted = runner.read_batches(spark, f"{folder}/out", schema).select(*schema.names)
+    state = runner.open_state(spark, f"{folder}/checkpoint")
+    if state is None:
+        return emitted
+    names = [US, OWN] + [name for name, _ in job.carried]
+    held = (state.select("key.*", "value.groupState.*")
+            .withColumn("_row", F.explode(F.arrays_zip(*[F.col(n) for n in names])))
+            .select(*job.keys, BUCKET, *[F.col(f"_row.{n}").alias(n) for n in names]))
+
+    def finish_group(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        return job.finish(key[:-1], rows[names].reset_index(drop=True))
+
+    flushed = held.groupBy(*job.keys, BUCKET).applyInPandas(finish_group, job.output)
+    return emitted.unionByName(finish_batch(flushed))

@@ -16,10 +16,11 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.session import configure, job_folder
+from shoplens.session import configure, job_folder, ship_package
 from shoplens.sources import ingest
 from shoplens.streaming import behavior as stream_behavior
-from shoplens.streaming import windowed
+from shoplens.streaming import bucketed, patterns, windowed
+from shoplens.streaming.bucketed import BucketedJob
 from shoplens.streaming.runner import table_stream
 
 
@@ -95,3 +96,51 @@ def marketing_by_channel_stream(spark: SparkSession, root: str, files_per_trigge
     return _windowed(spark, root, "marketing_by_channel_stream", "marketing_events",
                      stream_behavior.counted_marketing_stream, stream_behavior.marketing_by_channel_job(),
                      files_per_trigger, trigger)
+
+
+def _pattern(spark: SparkSession, root: str, name: str, job: BucketedJob, rows: DataFrame,
+             output: Callable[[DataFrame], DataFrame], partition_by: list[str] | None,
+             trigger: dict | None) -> DataFrame:
+    ship_package(spark)
+    folder = job_folder(spark, name, root)
+    bucketed.start(job, rows, folder, output, partition_by, trigger)
+    return bucketed.final_result(spark, job, folder, output)
+
+
+def login_fail_alerts_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None,
+                             trigger: dict | None = None) -> DataFrame:
+    """user_id, first_fail_ts, last_fail_ts, message: repeated-failure alerts
+    over out-of-order logins (watermark 5 s), each emitted once the
+    watermark has closed the minute of its account it falls in."""
+    configure(spark)
+    job = patterns.login_alert_job()
+    logins = table_stream(spark, root, "login_events", files_per_trigger).withWatermark("ts", "5 seconds")
+    return _pattern(spark, root, "login_fail_alerts_stream", job, patterns.login_alert_rows(logins, job),
+                    patterns.login_alert_output, None, trigger)
+
+
+def order_timeouts_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None,
+                          trigger: dict | None = None) -> DataFrame:
+    """order_id, create_ts, status, pay_ts: each create's status, emitted
+    once the watermark (1 ms) has closed its order's hour plus 15 minutes;
+    paid and timed-out orders land in separate folders."""
+    configure(spark)
+    job = patterns.order_timeout_job()
+    orders = table_stream(spark, root, "order_events", files_per_trigger).withWatermark("ts", "1 millisecond")
+    return _pattern(spark, root, "order_timeouts_stream", job, patterns.order_timeout_rows(orders, job),
+                    patterns.order_timeout_output, ["status"], trigger)
+
+
+def reconcile_payments_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None,
+                              trigger: dict | None = None) -> DataFrame:
+    """tx_id, status, order_id, pay_ts, pay_channel, receipt_ts: pays and
+    receipts of both streams paired within 5 s. The job's watermark is the
+    smaller of the two streams' (each 1 ms); every status lands in its own
+    folder."""
+    configure(spark)
+    job = patterns.reconcile_job()
+    orders = table_stream(spark, root, "order_events", files_per_trigger).withWatermark("ts", "1 millisecond")
+    receipts = table_stream(spark, root, "receipt_events", files_per_trigger).withWatermark("ts", "1 millisecond")
+    return _pattern(spark, root, "reconcile_payments_stream", job,
+                    patterns.reconcile_rows(orders, receipts, job),
+                    patterns.reconcile_output, ["status"], trigger)

@@ -1,0 +1,197 @@
+"""Login alerts, order timeouts and payment reconciliation as continuous jobs.
+
+Each job states its rule once, as a pandas function over the rows of one
+(key, time bucket) that `streaming.bucketed` hands over when the watermark
+has closed the bucket. The rules are those of the batch analyses in
+`plans.security` and `plans.payments`; once the watermark has passed every
+row, a job's output equals the batch result over the rows not dropped.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shoplens.functions.timebins import duration_us
+from shoplens.plans import payments, security
+from shoplens.streaming.bucketed import OWN, US, BucketedJob, spread
+
+# Bucket widths: one minute of an account's or a transaction's events, one
+# hour of an order's (a pay may come 15 minutes after its create).
+LOGIN_BUCKET = "1 minute"
+ORDER_BUCKET = "1 hour"
+RECEIPT_BUCKET = "1 minute"
+
+
+def _ordered_logins(rows: pd.DataFrame) -> pd.DataFrame:
+    """Rows by ts, ties by event_type with null first, then code-point order."""
+    return (rows.assign(_has_type=rows["event_type"].notna(), _type=rows["event_type"].fillna(""))
+            .sort_values([US, "_has_type", "_type"], kind="stable").reset_index(drop=True))
+
+
+def login_alert_job(within: str = "2 seconds", max_fails: int = 2) -> BucketedJob:
+    """An alert for each failure ending `max_fails` consecutive failures of
+    its account that span strictly less than `within`."""
+    within_us = duration_us(within)
+
+    def finish(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        rows = _ordered_logins(rows)
+        n = len(rows)
+        hit = (rows["event_type"] == security.FAIL).to_numpy(dtype=bool)
+        us = rows[US].to_numpy(dtype="int64")
+        ok = hit & rows[OWN].to_numpy(dtype=bool)
+        first = us.copy()
+        for k in range(1, max_fails):
+            before = np.zeros(n, dtype=bool)
+            before[k:] = hit[:n - k]
+            ok &= before
+        if max_fails > 1:
+            lag = max_fails - 1
+            first[lag:] = us[:n - lag] if n > lag else first[lag:]
+            ok &= (us - first) < within_us
+        idx = np.flatnonzero(ok)
+        return pd.DataFrame({"user_id": np.full(len(idx), key[0], dtype="int64"),
+                             "first_fail_ts": first[idx], "last_fail_ts": us[idx]})
+
+    return BucketedJob(keys=("user_id",), carried=(("event_type", "string"),),
+                       width=LOGIN_BUCKET if within_us <= duration_us(LOGIN_BUCKET) else within,
+                       ahead="", finish=finish,
+                       output="user_id long, first_fail_ts long, last_fail_ts long")
+
+
+def login_alert_rows(logins: DataFrame, job: BucketedJob, within: str = "2 seconds") -> DataFrame:
+    """Logins with an account, each in its bucket, the last `within` of a
+    bucket also as context of the next."""
+    events = logins.where(F.col("user_id").isNotNull()).select("user_id", "event_type", "ts")
+    return spread(events, "ts", job.width, before=within)
+
+
+def login_alert_output(finished: DataFrame, message: str = security.ALERT_MESSAGE) -> DataFrame:
+    return finished.select("user_id", F.timestamp_micros("first_fail_ts").alias("first_fail_ts"),
+                           F.timestamp_micros("last_fail_ts").alias("last_fail_ts"),
+                           F.lit(message).alias("message"))
+
+
+def order_timeout_job(within: str = "15 minutes") -> BucketedJob:
+    """Each create 'paid' by the earliest pay of its order at or after it and
+    strictly less than `within` later, else 'timeout'."""
+    within_us = duration_us(within)
+
+    def finish(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        kind = rows["event_type"].to_numpy()
+        us = rows[US].to_numpy(dtype="int64")
+        creates = np.sort(us[(kind == payments.CREATE) & rows[OWN].to_numpy(dtype=bool)])
+        pays = np.sort(us[kind == payments.PAY])
+        nxt = np.searchsorted(pays, creates, side="left")
+        found = nxt < len(pays)
+        pay_us = np.zeros(len(creates), dtype="int64")
+        pay_us[found] = pays[nxt[found]]
+        paid = found & ((pay_us - creates) < within_us)
+        return pd.DataFrame({
+            "order_id": np.full(len(creates), key[0], dtype="int64"),
+            "create_ts": creates,
+            "status": np.where(paid, payments.PAID, payments.TIMEOUT),
+            "pay_ts": pd.Series(pay_us, dtype="Int64").mask(~paid),
+        })
+
+    return BucketedJob(keys=("order_id",), carried=(("event_type", "string"),),
+                       width=ORDER_BUCKET if within_us <= duration_us(ORDER_BUCKET) else within,
+                       ahead=within, finish=finish,
+                       output="order_id long, create_ts long, status string, pay_ts long")
+
+
+def order_timeout_rows(orders: DataFrame, job: BucketedJob, within: str = "15 minutes") -> DataFrame:
+    """Creates in their bucket; pays also as context of the previous bucket
+    when within `within` of their bucket's start."""
+    events = (orders.where(F.col("event_type").isin(payments.CREATE, payments.PAY))
+              .select("order_id", "event_type", "ts"))
+    return spread(events, "ts", job.width, after=within, after_if=F.col("event_type") == F.lit(payments.PAY))
+
+
+def order_timeout_output(finished: DataFrame) -> DataFrame:
+    return finished.select("order_id", F.timestamp_micros("create_ts").alias("create_ts"), "status",
+                           F.timestamp_micros("pay_ts").alias("pay_ts"))
+
+
+def reconcile_job(within: str = "5 seconds") -> BucketedJob:
+    """Pays and receipts of one transaction id pair up when at most `within`
+    apart; every pair is one 'matched' row, and a row of either side with no
+    partner is 'unmatched_pay' or 'unmatched_receipt'."""
+    within_us = duration_us(within)
+
+    def finish(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        is_pay = (rows["side"] == payments.PAY).to_numpy()
+        pays = rows[is_pay].sort_values(US, kind="stable")
+        receipts = rows[~is_pay].sort_values(US, kind="stable")
+        p_us = pays[US].to_numpy(dtype="int64")
+        r_us = receipts[US].to_numpy(dtype="int64")
+        parts = []
+        own_pays = pays[pays[OWN].to_numpy(dtype=bool)]
+        op_us = own_pays[US].to_numpy(dtype="int64")
+        lo = np.searchsorted(r_us, op_us - within_us, side="left")
+        hi = np.searchsorted(r_us, op_us + within_us, side="right")
+        counts = hi - lo
+        pay_rows = np.repeat(np.arange(len(own_pays)), counts)
+        rec_rows = (np.concatenate([np.arange(a, b) for a, b in zip(lo, hi)]).astype("int64")
+                    if counts.sum() else np.array([], dtype="int64"))
+        parts.append(pd.DataFrame({
+            "status": payments.MATCHED,
+            "order_id": own_pays["order_id"].to_numpy()[pay_rows],
+            "pay_ts": op_us[pay_rows],
+            "pay_channel": receipts["pay_channel"].to_numpy()[rec_rows],
+            "receipt_ts": r_us[rec_rows],
+        }))
+        lonely_pay = counts == 0
+        parts.append(pd.DataFrame({
+            "status": payments.UNMATCHED_PAY,
+            "order_id": own_pays["order_id"].to_numpy()[lonely_pay],
+            "pay_ts": op_us[lonely_pay],
+            "pay_channel": None,
+            "receipt_ts": None,
+        }))
+        own_receipts = receipts[receipts[OWN].to_numpy(dtype=bool)]
+        or_us = own_receipts[US].to_numpy(dtype="int64")
+        partners = (np.searchsorted(p_us, or_us + within_us, side="right")
+                    - np.searchsorted(p_us, or_us - within_us, side="left"))
+        lonely_receipt = partners == 0
+        parts.append(pd.DataFrame({
+            "status": payments.UNMATCHED_RECEIPT,
+            "order_id": None,
+            "pay_ts": None,
+            "pay_channel": own_receipts["pay_channel"].to_numpy()[lonely_receipt],
+            "receipt_ts": or_us[lonely_receipt],
+        }))
+        out = pd.concat(parts, ignore_index=True)
+        out.insert(0, "tx_id", key[0])
+        out["order_id"] = out["order_id"].astype("Int64")
+        out["pay_ts"] = out["pay_ts"].astype("Int64")
+        out["receipt_ts"] = out["receipt_ts"].astype("Int64")
+        return out
+
+    return BucketedJob(keys=("tx_id",), carried=(("side", "string"), ("order_id", "long"),
+                                                  ("pay_channel", "string")),
+                       width=RECEIPT_BUCKET if 2 * within_us <= duration_us(RECEIPT_BUCKET)
+                       else f"{2 * within_us} microseconds",
+                       ahead=within, finish=finish,
+                       output="tx_id string, status string, order_id long, pay_ts long, "
+                              "pay_channel string, receipt_ts long")
+
+
+def reconcile_rows(orders: DataFrame, receipts: DataFrame, job: BucketedJob,
+                   within: str = "5 seconds") -> DataFrame:
+    """Pays (order rows with a non-empty tx_id) and receipts as one stream,
+    each row also context of a neighbouring bucket when within `within` of
+    the edge."""
+    pays = (orders.where(F.col("tx_id").isNotNull() & (F.col("tx_id") != F.lit("")))
+            .select("tx_id", "ts", F.lit(payments.PAY).alias("side"), "order_id",
+                    F.lit(None).cast("string").alias("pay_channel")))
+    receipt_rows = receipts.select("tx_id", "ts", F.lit("receipt").alias("side"),
+                                   F.lit(None).cast("bigint").alias("order_id"), "pay_channel")
+    return spread(pays.unionByName(receipt_rows), "ts", job.width, before=within, after=within)
+
+
+def reconcile_output(finished: DataFrame) -> DataFrame:
+    return finished.select("tx_id", "status", "order_id", F.timestamp_micros("pay_ts").alias("pay_ts"),
+                           "pay_channel", F.timestamp_micros("receipt_ts").alias("receipt_ts"))
