@@ -86,7 +86,8 @@ def unique_visitors(behavior: DataFrame, size: str = "1 hour") -> DataFrame:
     return exact_distinct(views, ["window_end"], F.col("user_id"), "uv_count")
 
 
-def _positions(behavior: DataFrame, size: str, bits: int, seed: int) -> DataFrame:
+def positions(behavior: DataFrame, size: str, bits: int = DEFAULT_BITS, seed: int = DEFAULT_SEED) -> DataFrame:
+    """Page views with a visitor, with their window_end and hashed bit_position."""
     views = page_view_rows(behavior).where(F.col("user_id").isNotNull())
     return (views.withColumn("window_end", window_end_of("ts", size))
             .withColumn("bit_position", bit_position(F.col("user_id"), seed, bits)))
@@ -98,7 +99,7 @@ def approx_unique_visitors(behavior: DataFrame, size: str = "1 hour", bits: int
 
     Colliding users count once, so the count never exceeds the exact one.
     """
-    pos = _positions(behavior, size, bits, seed)
+    pos = positions(behavior, size, bits, seed)
     return distinct_positions(pos, ["window_end"], F.col("bit_position"), "uv_count")
 
 
@@ -118,7 +119,7 @@ def repeat_visits(behavior: DataFrame, size: str = "1 hour", bits: int = DEFAULT
     views at that same instant are. running_uv counts the positions first
     seen at or before the view's ts.
     """
-    pos = _positions(behavior, size, bits, seed)
+    pos = positions(behavior, size, bits, seed)
     per_instant = pos.groupBy("window_end", "bit_position", "ts").agg(F.count(F.lit(1)).alias("_n"))
     first_seen = pos.groupBy("window_end", "bit_position").agg(F.min("ts").alias("_first"))
     repeats = (per_instant.join(first_seen, ["window_end", "bit_position"])

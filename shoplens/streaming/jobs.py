@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.session import configure, job_folder, ship_package
 from shoplens.sources import ingest
 from shoplens.streaming import behavior as stream_behavior
-from shoplens.streaming import bucketed, patterns, windowed
+from shoplens.streaming import bucketed, incremental, patterns, runner, windowed
 from shoplens.streaming.bucketed import BucketedJob
 from shoplens.streaming.runner import table_stream
 
@@ -144,3 +144,61 @@ def reconcile_payments_stream(spark: SparkSession, root: str, files_per_trigger:
     return _pattern(spark, root, "reconcile_payments_stream", job,
                     patterns.reconcile_rows(orders, receipts, job),
                     patterns.reconcile_output, ["status"], trigger)
+
+
+def approx_unique_visitors_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None,
+                                  trigger: dict | None = None) -> DataFrame:
+    """window_end, uv_count: hashed hourly visitor counts refreshed with
+    every micro-batch; a row arriving once the watermark (1 ms) has reached
+    its hour's end is left out of that hour. Returns the latest counts."""
+    configure(spark)
+    stream = table_stream(spark, root, "user_behavior", files_per_trigger)
+    return incremental.visitor_counts(spark, stream, job_folder(spark, "approx_unique_visitors_stream", root),
+                                      drop_late=True, trigger=trigger)
+
+
+def visitor_count_table(spark: SparkSession, root: str, files_per_trigger: int | None = None,
+                        trigger: dict | None = None) -> DataFrame:
+    """window_end, uv_count: a durable table with the latest hashed visitor
+    count per hour over all input processed so far; every run (or restart)
+    upserts the hours its new input touched."""
+    configure(spark)
+    stream = table_stream(spark, root, "user_behavior", files_per_trigger)
+    return incremental.visitor_counts(spark, stream, job_folder(spark, "visitor_count_table", root),
+                                      drop_late=False, trigger=trigger)
+
+
+def url_traffic_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None,
+                       trigger: dict | None = None) -> DataFrame:
+    """url, window_end, view_count: requests per URL per 10-minute window
+    sliding by 5 s, counts corrected for lines up to 60 s late (watermark
+    1 s). Returns the latest count of every window."""
+    configure(spark)
+    folder = job_folder(spark, "url_traffic_stream", root)
+    incremental.url_traffic_updates(spark, table_stream(spark, root, "access_log", files_per_trigger),
+                                    folder, trigger=trigger)
+    return incremental.url_traffic_totals(spark, folder)
+
+
+def url_traffic_corrections(spark: SparkSession, root: str, files_per_trigger: int | None = None,
+                            trigger: dict | None = None) -> DataFrame:
+    """batch_id, url, window_end, view_count: the early and corrected counts
+    the URL-traffic job emitted, one row per changed window per micro-batch."""
+    configure(spark)
+    folder = job_folder(spark, "url_traffic_stream", root)
+    incremental.url_traffic_updates(spark, table_stream(spark, root, "access_log", files_per_trigger),
+                                    folder, trigger=trigger)
+    return incremental.url_traffic_emitted(spark, folder)
+
+
+def ingest_feed_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None,
+                       trigger: dict | None = None) -> DataFrame:
+    """Land the raw four-feed line stream into typed behaviour, login, order
+    and receipt tables (malformed lines dropped, each line once even across
+    restarts); returns the behaviour table."""
+    configure(spark)
+    folder = job_folder(spark, "ingest_feed_stream", root)
+    tables = incremental.land_feed(spark, table_stream(spark, root, "log_lines", files_per_trigger),
+                                   folder, trigger=trigger)
+    schema = ingest.parse_behavior(spark.createDataFrame([], "line_id long, source string, value string")).schema
+    return runner.read_batches(spark, tables["behavior"], schema).drop(runner.BATCH_COL)
