@@ -240,6 +240,34 @@ def reconcile_summary(spark: SparkSession, root: str) -> DataFrame:
     return payments.reconcile_summary(reconciled)
 
 
+# Message topic ----------------------------------------------------------
+
+# Session setting naming the message brokers; without it, messages land in
+# a folder topic under the job's folder.
+TOPIC_SERVERS_CONF = "spark.shoplens.topic.servers"
+TOPIC_NAME_CONF = "spark.shoplens.topic.name"
+
+
+def feed_publish(spark: SparkSession, root: str, source: str | None = None) -> DataFrame:
+    """value: publish the raw feed lines (of one source, or all) as one
+    unkeyed message per line, text unchanged; returns the messages sent.
+
+    With `spark.shoplens.topic.servers` set, messages go to the Kafka topic
+    named by `spark.shoplens.topic.name` (default 'shop-feed'); otherwise they
+    land as (key, value) rows in a folder topic under the job's folder.
+    """
+    from shoplens.sources import topic
+
+    lines = _read(spark, root, "log_lines")
+    if source is not None:
+        lines = ingest.lines_of(lines, source)
+    servers = spark.conf.get(TOPIC_SERVERS_CONF, None)
+    if servers:
+        return topic.publish(lines, servers, spark.conf.get(TOPIC_NAME_CONF, "shop-feed"))
+    folder = f"{job_folder(spark, 'feed_publish', root)}/{source or 'all'}"
+    return save_and_reload(topic.to_messages(lines), folder).select("value")
+
+
 # Reference SQL (DuckDB) for the tests: the end-to-end jobs over the raw feed
 # are the table jobs run over the parsed lines.
 HOT_ITEMS_FROM_FEED_SQL = ingest.over_parsed(behavior.HOT_ITEMS_SQL, user_behavior=ingest.INGEST_BEHAVIOR_SQL)
@@ -251,6 +279,7 @@ APPROX_UNIQUE_VISITORS_FROM_FEED_SQL = ingest.over_parsed(behavior.APPROX_UNIQUE
 LOGIN_FAIL_ALERTS_FROM_FEED_SQL = ingest.over_parsed(security.LOGIN_FAIL_ALERTS_SQL,
                                                      login_events=ingest.INGEST_LOGINS_SQL)
 ORDER_TIMEOUTS_FROM_FEED_SQL = ingest.over_parsed(payments.ORDER_TIMEOUTS_SQL, order_events=ingest.INGEST_ORDERS_SQL)
+FEED_PUBLISH_SQL = "SELECT value FROM log_lines"
 RECONCILE_PAYMENTS_FROM_FEED_SQL = ingest.over_parsed(payments.RECONCILE_PAYMENTS_SQL,
                                                       order_events=ingest.INGEST_ORDERS_SQL,
                                                       receipt_events=ingest.INGEST_RECEIPTS_SQL)

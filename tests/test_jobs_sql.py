@@ -53,6 +53,7 @@ CASES = {
     "reconcile_payments_from_feed": (jobs.reconcile_payments_from_feed, jobs.RECONCILE_PAYMENTS_FROM_FEED_SQL),
     "reconcile_receipt_first": (jobs.reconcile_receipt_first, payments.RECONCILE_RECEIPT_FIRST_SQL),
     "reconcile_summary": (jobs.reconcile_summary, payments.RECONCILE_SUMMARY_SQL),
+    "feed_publish": (jobs.feed_publish, jobs.FEED_PUBLISH_SQL),
 }
 
 
