@@ -165,3 +165,62 @@ def land_feed(spark: SparkSession, lines: DataFrame, folder: str, trigger: dict
 
     runner.run(lines.select("line_id", "source", "value"), f"{folder}/checkpoint", step, "append", trigger)
     return {source: f"{folder}/{source}" for source in FEED_SOURCES}
+
+
+# High-overlap sliding counts, emitted as windows close -------------------
+
+def _window_hour(col: str = "window_end") -> F.Column:
+    return F.floor(F.unix_micros(F.col(col)) / F.lit(3_600_000_000)).cast("bigint")
+
+
+def sliding_counts(spark: SparkSession, stream: DataFrame, folder: str, ts: str, size: str, slide: str,
+                   keys: list[str], name: str = "count", delay: str = "1 millisecond",
+                   trigger: dict | None = None) -> DataFrame:
+    """keys..., window_start, window_end, name: counts per sliding window,
+    each window emitted once the watermark reaches its end.
+
+    For windows that overlap heavily (1 h sliding by 10 s puts a row in 360
+    of them) a streaming `window()` aggregate keeps one state row per
+    (window, key) for every row's windows. Here each micro-batch counts its
+    rows once per slide-wide pane, derives the windows from running totals
+    (`operators.windows.sliding_count`), and stores those partial counts by
+    window hour and batch id. A row is left out of the windows whose end the
+    batch's watermark has already reached. The windows a batch closes are
+    summed from the stored parts and written to `out/batch_id=<n>`.
+
+    Returns every window's count so far, closed or not; once the watermark
+    has passed every window this is the final result.
+    """
+    def step(batch: DataFrame, batch_id: int) -> None:
+        record_progress(batch, ts, folder, batch_id)
+        before = batch_watermark(spark, folder, batch_id, delay)
+        after = batch_watermark(spark, folder, batch_id + 1, delay)
+        parts = sliding_count(batch, ts, size, slide, keys=keys, name=name)
+        if before is not None:
+            parts = parts.where(F.unix_micros("window_end") > F.lit(before))
+        (parts.withColumn("_hour", _window_hour()).withColumn(runner.BATCH_COL, F.lit(batch_id).cast("bigint"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("_hour", runner.BATCH_COL).parquet(f"{folder}/parts"))
+        if after is None:
+            return
+        stored = spark.read.parquet(f"{folder}/parts")
+        closing = stored.where((F.col("_hour") <= F.lit(after // 3_600_000_000))
+                               & (F.col(runner.BATCH_COL) <= F.lit(batch_id))
+                               & (F.unix_micros("window_end") <= F.lit(after)))
+        if before is not None:
+            # Windows the previous batch had already closed were emitted then.
+            closing = closing.where((F.col("_hour") >= F.lit(before // 3_600_000_000))
+                                    & (F.unix_micros("window_end") > F.lit(before)))
+        (closing.groupBy(*keys, "window_start", "window_end")
+         .agg(F.sum(name).cast("bigint").alias(name))
+         .write.mode("overwrite").parquet(f"{folder}/out/{runner.BATCH_COL}={batch_id}"))
+
+    runner.run(stream, f"{folder}/checkpoint", step, "append", trigger)
+    try:
+        stored = spark.read.parquet(f"{folder}/parts")
+    except Exception:
+        schema = sliding_count(stream.sparkSession.createDataFrame([], stream.schema), ts, size, slide,
+                               keys=keys, name=name).schema
+        return spark.createDataFrame([], schema)
+    return (stored.groupBy(*keys, "window_start", "window_end")
+            .agg(F.sum(name).cast("bigint").alias(name)))

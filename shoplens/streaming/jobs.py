@@ -15,7 +15,9 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shoplens.plans.marketing import TOTAL_BEHAVIOR, TOTAL_CHANNEL
 from shoplens.session import configure, job_folder, ship_package
 from shoplens.sources import ingest
 from shoplens.streaming import behavior as stream_behavior
@@ -84,18 +86,28 @@ def hot_items_from_topic(spark: SparkSession, root: str, files_per_trigger: int
 
 def marketing_total_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None,
                            trigger: dict | None = None) -> DataFrame:
-    """Marketing actions except uninstalls per 1 h window sliding by 10 s."""
-    return _windowed(spark, root, "marketing_total_stream", "marketing_events",
-                     stream_behavior.counted_marketing_stream, stream_behavior.marketing_total_job(),
-                     files_per_trigger, trigger)
+    """Marketing actions except uninstalls per 1 h window sliding by 10 s,
+    each window emitted once the watermark (1 ms) reaches its end."""
+    configure(spark)
+    events = stream_behavior.counted_marketing_stream(
+        table_stream(spark, root, "marketing_events", files_per_trigger)).select("ts")
+    counts = incremental.sliding_counts(spark, events, job_folder(spark, "marketing_total_stream", root),
+                                        "ts", "1 hour", "10 seconds", [], "event_count", trigger=trigger)
+    return counts.select("window_start", "window_end", F.lit(TOTAL_CHANNEL).alias("channel"),
+                         F.lit(TOTAL_BEHAVIOR).alias("behavior"), "event_count")
 
 
 def marketing_by_channel_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None,
                                 trigger: dict | None = None) -> DataFrame:
-    """Marketing actions per channel and action per 1 h window sliding by 10 s."""
-    return _windowed(spark, root, "marketing_by_channel_stream", "marketing_events",
-                     stream_behavior.counted_marketing_stream, stream_behavior.marketing_by_channel_job(),
-                     files_per_trigger, trigger)
+    """Marketing actions per channel and action per 1 h window sliding by
+    10 s, each window emitted once the watermark (1 ms) reaches its end."""
+    configure(spark)
+    events = stream_behavior.counted_marketing_stream(
+        table_stream(spark, root, "marketing_events", files_per_trigger)).select("channel", "behavior", "ts")
+    counts = incremental.sliding_counts(spark, events, job_folder(spark, "marketing_by_channel_stream", root),
+                                        "ts", "1 hour", "10 seconds", ["channel", "behavior"], "event_count",
+                                        trigger=trigger)
+    return counts.select("window_start", "window_end", "channel", "behavior", "event_count")
 
 
 def _pattern(spark: SparkSession, root: str, name: str, job: BucketedJob, rows: DataFrame,

@@ -12,6 +12,8 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from pyspark.sql import functions as F
+
 from shoplens.plans import behavior, marketing, payments, security, web
 from shoplens.sources import ingest
 from shoplens.streaming import jobs as streams
@@ -116,3 +118,29 @@ def test_url_corrections_end_at_the_final_counts(spark, data_dir, tmp_path):
     totals = final.toPandas().set_index(["url", "window_end"])["view_count"].sort_index()
     assert latest.equals(totals)
     assert emitted.select("batch_id").distinct().count() == 3
+
+
+def test_marketing_windows_over_several_batches(spark, data_dir, tmp_path):
+    events = pq.read_table(f"{data_dir}/sf0.001/marketing_events.parquet")
+    parts = 3
+    root = _split(events, parts, str(tmp_path), "marketing_events")
+    got = streams.marketing_by_channel_stream(spark, root, files_per_trigger=1)
+    # Brute force: every counted row in each of its 360 windows, left out of
+    # the windows whose end its batch's watermark (1 ms) has reached.
+    step = -(-events.num_rows // parts)
+    want, seen = {}, None
+    for i in range(parts):
+        part = events.slice(i * step, step).to_pylist()
+        for row in part:
+            if row["behavior"] == "UNINSTALL":
+                continue
+            us = int(row["ts"].timestamp() * 1_000_000)
+            for k in range(1, 361):
+                end = (us // 10_000_000 + k) * 10_000_000
+                if seen is None or end > seen - 1_000:
+                    key = (row["channel"], row["behavior"], end)
+                    want[key] = want.get(key, 0) + 1
+        top = max(int(r["ts"].timestamp() * 1_000_000) for r in part)
+        seen = top if seen is None else max(seen, top)
+    rows = got.select("channel", "behavior", F.unix_micros("window_end").alias("e"), "event_count").collect()
+    assert {(r.channel, r.behavior, r.e): r.event_count for r in rows} == want
