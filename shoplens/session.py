@@ -59,34 +59,3 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
     digest = hashlib.sha1(source.encode("utf-8")).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/shoplens/{job}/{digest}"
 
-
-_SHIPPED: set[str] = set()
-
-
-def ship_package(spark: SparkSession) -> None:
-    """Make this package importable in executor Python workers.
-
-    Jobs that run pandas functions on executors pickle them by reference to
-    this package. Executors receive it the way `--py-files` ships code: the
-    driver zips the package once per application and `addPyFile` distributes
-    the archive with the application's files.
-    """
-    import os
-    import tempfile
-    import zipfile
-
-    app = spark.sparkContext.applicationId
-    if app in _SHIPPED:
-        return
-    package_dir = os.path.dirname(os.path.abspath(__file__))
-    parent = os.path.dirname(package_dir)
-    handle, archive = tempfile.mkstemp(prefix="shoplens-", suffix=".zip")
-    os.close(handle)
-    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
-        for folder, _, files in os.walk(package_dir):
-            for name in files:
-                if name.endswith(".py"):
-                    path = os.path.join(folder, name)
-                    zf.write(path, os.path.relpath(path, parent))
-    spark.sparkContext.addPyFile(archive)
-    _SHIPPED.add(app)

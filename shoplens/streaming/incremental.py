@@ -224,3 +224,102 @@ def sliding_counts(spark: SparkSession, stream: DataFrame, folder: str, ts: str,
         return spark.createDataFrame([], schema)
     return (stored.groupBy(*keys, "window_start", "window_end")
             .agg(F.sum(name).cast("bigint").alias(name)))
+
+
+# Event-time patterns finalized slice by slice -----------------------------
+
+HOUR_US = 3_600_000_000
+
+
+def _hour(us: F.Column) -> F.Column:
+    return F.floor(us / F.lit(HOUR_US)).cast("bigint")
+
+
+def _side_watermark(spark: SparkSession, folder: str, batch_id: int, sides: list[str], delay: str) -> int | None:
+    """The job's watermark before `batch_id`: per input side the largest ts
+    of earlier batches minus `delay`, the smallest over sides with data."""
+    marks = []
+    for side in sides:
+        mark = batch_watermark(spark, f"{folder}/{side}", batch_id, delay)
+        if mark is not None:
+            marks.append(mark)
+    return min(marks) if marks else None
+
+
+def finalized_slices(spark: SparkSession, inputs: dict[str, DataFrame], folder: str, delay: str,
+                     back: str, ahead: str, analyse, anchor: F.Column,
+                     partition_by: list[str] | None = None, trigger: dict | None = None) -> DataFrame:
+    """Run a batch pattern analysis on a stream, one finalized time slice per micro-batch.
+
+    `inputs` are streams with a `ts` column, by side name; every micro-batch
+    carries a `_side` column naming the side of each row. A row whose ts is
+    below the job's watermark on arrival is dropped; the others are stored by
+    side, hour and batch id. `analyse(rows by side)` is the batch analysis;
+    a result is final once the watermark is past its `anchor` time plus
+    `ahead`, because no row it depends on can still arrive. Each batch
+    emits, under `out/batch_id=<n>`, the results whose anchor it finalizes,
+    computed from the stored rows of that slice widened by `back` before and
+    `ahead` after. Returns what was emitted plus the results not yet final
+    (what later event time would emit).
+    """
+    sides = list(inputs)
+    back_us, ahead_us = duration_us(back), duration_us(ahead)
+
+    def stored_range(lo: int | None, hi: int | None) -> dict[str, DataFrame]:
+        out = {}
+        for side in sides:
+            rows = spark.read.parquet(f"{folder}/{side}/rows")
+            us = F.unix_micros("ts")
+            if lo is not None:
+                rows = rows.where((F.col("_hour") >= F.lit(lo // HOUR_US)) & (us >= F.lit(lo)))
+            if hi is not None:
+                rows = rows.where((F.col("_hour") <= F.lit(hi // HOUR_US)) & (us < F.lit(hi)))
+            out[side] = rows.drop("_hour", runner.BATCH_COL)
+        return out
+
+    def finished(lo: int | None, hi: int | None) -> DataFrame:
+        low = None if lo is None else lo - ahead_us - back_us
+        result = analyse(stored_range(low, hi))
+        a = F.unix_micros(anchor)
+        if lo is not None:
+            result = result.where(a >= F.lit(lo - ahead_us))
+        if hi is not None:
+            result = result.where(a < F.lit(hi - ahead_us))
+        return result
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        before = _side_watermark(spark, folder, batch_id, sides, delay)
+        for side in sides:
+            rows = batch.where(F.col("_side") == F.lit(side)).select(*inputs[side].columns)
+            record_progress(rows, "ts", f"{folder}/{side}", batch_id)
+            if before is not None:
+                rows = rows.where(F.unix_micros("ts") >= F.lit(before))
+            (rows.withColumn("_hour", _hour(F.unix_micros("ts")))
+             .withColumn(runner.BATCH_COL, F.lit(batch_id).cast("bigint"))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("_hour", runner.BATCH_COL).parquet(f"{folder}/{side}/rows"))
+        batch.unpersist()
+        after = _side_watermark(spark, folder, batch_id + 1, sides, delay)
+        if after is None:
+            return
+        writer = finished(before, after).write.mode("overwrite")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(f"{folder}/out/{runner.BATCH_COL}={batch_id}")
+
+    tagged = [df.withColumn("_side", F.lit(side)) for side, df in inputs.items()]
+    union = tagged[0]
+    for other in tagged[1:]:
+        union = union.unionByName(other, allowMissingColumns=True)
+    runner.run(union, f"{folder}/checkpoint", step, "append", trigger)
+
+    progress = runner.read_batches(spark, f"{folder}/{sides[0]}/progress", PROGRESS_SCHEMA)
+    last = progress.agg(F.max(runner.BATCH_COL)).first()[0]
+    if last is None:
+        empty = {side: spark.createDataFrame([], df.schema) for side, df in inputs.items()}
+        return analyse(empty)
+    closed = _side_watermark(spark, folder, int(last) + 1, sides, delay)
+    pending = finished(closed, None)
+    emitted = runner.read_batches(spark, f"{folder}/out", pending.schema).select(*pending.columns)
+    return emitted.unionByName(pending)

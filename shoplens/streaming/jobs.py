@@ -17,12 +17,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.plans import payments, security
 from shoplens.plans.marketing import TOTAL_BEHAVIOR, TOTAL_CHANNEL
-from shoplens.session import configure, job_folder, ship_package
+from shoplens.session import configure, job_folder
 from shoplens.sources import ingest
 from shoplens.streaming import behavior as stream_behavior
-from shoplens.streaming import bucketed, incremental, patterns, runner, windowed
-from shoplens.streaming.bucketed import BucketedJob
+from shoplens.streaming import incremental, runner, windowed
 from shoplens.streaming.runner import table_stream
 
 
@@ -110,52 +110,50 @@ def marketing_by_channel_stream(spark: SparkSession, root: str, files_per_trigge
     return counts.select("window_start", "window_end", "channel", "behavior", "event_count")
 
 
-def _pattern(spark: SparkSession, root: str, name: str, job: BucketedJob, rows: DataFrame,
-             output: Callable[[DataFrame], DataFrame], partition_by: list[str] | None,
-             trigger: dict | None) -> DataFrame:
-    ship_package(spark)
-    folder = job_folder(spark, name, root)
-    bucketed.start(job, rows, folder, output, partition_by, trigger)
-    return bucketed.final_result(spark, job, folder, output)
-
-
 def login_fail_alerts_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None,
                              trigger: dict | None = None) -> DataFrame:
     """user_id, first_fail_ts, last_fail_ts, message: repeated-failure alerts
-    over out-of-order logins (watermark 5 s), each emitted once the
-    watermark has closed the minute of its account it falls in."""
+    over out-of-order logins (watermark 5 s); each micro-batch emits the
+    alerts whose last failure the watermark has now passed."""
     configure(spark)
-    job = patterns.login_alert_job()
-    logins = table_stream(spark, root, "login_events", files_per_trigger).withWatermark("ts", "5 seconds")
-    return _pattern(spark, root, "login_fail_alerts_stream", job, patterns.login_alert_rows(logins, job),
-                    patterns.login_alert_output, None, trigger)
+    logins = table_stream(spark, root, "login_events", files_per_trigger).select("user_id", "event_type", "ts")
+    return incremental.finalized_slices(
+        spark, {"logins": logins}, job_folder(spark, "login_fail_alerts_stream", root), "5 seconds",
+        back="2 seconds", ahead="0 seconds",
+        analyse=lambda rows: security.login_fail_alerts(rows["logins"]), anchor=F.col("last_fail_ts"),
+        trigger=trigger)
 
 
 def order_timeouts_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None,
                           trigger: dict | None = None) -> DataFrame:
-    """order_id, create_ts, status, pay_ts: each create's status, emitted
-    once the watermark (1 ms) has closed its order's hour plus 15 minutes;
+    """order_id, create_ts, status, pay_ts: each create's status, emitted by
+    the micro-batch whose watermark (1 ms) passes create_ts + 15 minutes;
     paid and timed-out orders land in separate folders."""
     configure(spark)
-    job = patterns.order_timeout_job()
-    orders = table_stream(spark, root, "order_events", files_per_trigger).withWatermark("ts", "1 millisecond")
-    return _pattern(spark, root, "order_timeouts_stream", job, patterns.order_timeout_rows(orders, job),
-                    patterns.order_timeout_output, ["status"], trigger)
+    orders = table_stream(spark, root, "order_events", files_per_trigger).select("order_id", "event_type", "ts")
+    return incremental.finalized_slices(
+        spark, {"orders": orders}, job_folder(spark, "order_timeouts_stream", root), "1 millisecond",
+        back="0 seconds", ahead="15 minutes",
+        analyse=lambda rows: payments.order_timeouts(rows["orders"]), anchor=F.col("create_ts"),
+        partition_by=["status"], trigger=trigger)
 
 
 def reconcile_payments_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None,
                               trigger: dict | None = None) -> DataFrame:
     """tx_id, status, order_id, pay_ts, pay_channel, receipt_ts: pays and
     receipts of both streams paired within 5 s. The job's watermark is the
-    smaller of the two streams' (each 1 ms); every status lands in its own
-    folder."""
+    smaller of the two streams' (each 1 ms); a pay's rows are emitted once
+    the watermark passes pay_ts + 5 s, a lone receipt once it passes
+    receipt_ts + 5 s. Every status lands in its own folder."""
     configure(spark)
-    job = patterns.reconcile_job()
-    orders = table_stream(spark, root, "order_events", files_per_trigger).withWatermark("ts", "1 millisecond")
-    receipts = table_stream(spark, root, "receipt_events", files_per_trigger).withWatermark("ts", "1 millisecond")
-    return _pattern(spark, root, "reconcile_payments_stream", job,
-                    patterns.reconcile_rows(orders, receipts, job),
-                    patterns.reconcile_output, ["status"], trigger)
+    orders = table_stream(spark, root, "order_events", files_per_trigger).select("order_id", "event_type",
+                                                                                  "tx_id", "ts")
+    receipts = table_stream(spark, root, "receipt_events", files_per_trigger).select("tx_id", "pay_channel", "ts")
+    return incremental.finalized_slices(
+        spark, {"orders": orders, "receipts": receipts}, job_folder(spark, "reconcile_payments_stream", root),
+        "1 millisecond", back="5 seconds", ahead="5 seconds",
+        analyse=lambda rows: payments.reconcile_payments(rows["orders"], rows["receipts"]),
+        anchor=F.coalesce(F.col("pay_ts"), F.col("receipt_ts")), partition_by=["status"], trigger=trigger)
 
 
 def approx_unique_visitors_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None,
