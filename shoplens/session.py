@@ -52,7 +52,9 @@ def job_folder(spark: SparkSession, job: str, source: str) -> str:
 
     Keyed by the job name and a digest of the input location, so reruns over
     the same input reuse (and resume from) the same folder while jobs over
-    other inputs never mix with it.
+    other inputs never mix with it. A streaming job names its storage layout
+    in `job` (for example 'name/panes'), so a job whose layout changes never
+    resumes from a checkpoint of another layout.
     """
     import hashlib
 

@@ -91,7 +91,7 @@ def marketing_total_stream(spark: SparkSession, root: str, files_per_trigger: in
     configure(spark)
     events = stream_behavior.counted_marketing_stream(
         table_stream(spark, root, "marketing_events", files_per_trigger)).select("ts")
-    counts = incremental.sliding_counts(spark, events, job_folder(spark, "marketing_total_stream", root),
+    counts = incremental.sliding_counts(spark, events, job_folder(spark, "marketing_total_stream/panes", root),
                                         "ts", "1 hour", "10 seconds", [], "event_count", trigger=trigger)
     return counts.select("window_start", "window_end", F.lit(TOTAL_CHANNEL).alias("channel"),
                          F.lit(TOTAL_BEHAVIOR).alias("behavior"), "event_count")
@@ -104,7 +104,7 @@ def marketing_by_channel_stream(spark: SparkSession, root: str, files_per_trigge
     configure(spark)
     events = stream_behavior.counted_marketing_stream(
         table_stream(spark, root, "marketing_events", files_per_trigger)).select("channel", "behavior", "ts")
-    counts = incremental.sliding_counts(spark, events, job_folder(spark, "marketing_by_channel_stream", root),
+    counts = incremental.sliding_counts(spark, events, job_folder(spark, "marketing_by_channel_stream/panes", root),
                                         "ts", "1 hour", "10 seconds", ["channel", "behavior"], "event_count",
                                         trigger=trigger)
     return counts.select("window_start", "window_end", "channel", "behavior", "event_count")
@@ -118,7 +118,7 @@ def login_fail_alerts_stream(spark: SparkSession, root: str, files_per_trigger:
     configure(spark)
     logins = table_stream(spark, root, "login_events", files_per_trigger).select("user_id", "event_type", "ts")
     return incremental.finalized_slices(
-        spark, {"logins": logins}, job_folder(spark, "login_fail_alerts_stream", root), "5 seconds",
+        spark, {"logins": logins}, job_folder(spark, "login_fail_alerts_stream/slices", root), "5 seconds",
         back="2 seconds", ahead="0 seconds",
         analyse=lambda rows: security.login_fail_alerts(rows["logins"]), anchor=F.col("last_fail_ts"),
         trigger=trigger)
@@ -132,7 +132,7 @@ def order_timeouts_stream(spark: SparkSession, root: str, files_per_trigger: int
     configure(spark)
     orders = table_stream(spark, root, "order_events", files_per_trigger).select("order_id", "event_type", "ts")
     return incremental.finalized_slices(
-        spark, {"orders": orders}, job_folder(spark, "order_timeouts_stream", root), "1 millisecond",
+        spark, {"orders": orders}, job_folder(spark, "order_timeouts_stream/slices", root), "1 millisecond",
         back="0 seconds", ahead="15 minutes",
         analyse=lambda rows: payments.order_timeouts(rows["orders"]), anchor=F.col("create_ts"),
         partition_by=["status"], trigger=trigger)
@@ -150,7 +150,7 @@ def reconcile_payments_stream(spark: SparkSession, root: str, files_per_trigger:
                                                                                   "tx_id", "ts")
     receipts = table_stream(spark, root, "receipt_events", files_per_trigger).select("tx_id", "pay_channel", "ts")
     return incremental.finalized_slices(
-        spark, {"orders": orders, "receipts": receipts}, job_folder(spark, "reconcile_payments_stream", root),
+        spark, {"orders": orders, "receipts": receipts}, job_folder(spark, "reconcile_payments_stream/slices", root),
         "1 millisecond", back="5 seconds", ahead="5 seconds",
         analyse=lambda rows: payments.reconcile_payments(rows["orders"], rows["receipts"]),
         anchor=F.coalesce(F.col("pay_ts"), F.col("receipt_ts")), partition_by=["status"], trigger=trigger)
