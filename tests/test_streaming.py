@@ -144,3 +144,115 @@ def test_marketing_windows_over_several_batches(spark, data_dir, tmp_path):
         seen = top if seen is None else max(seen, top)
     rows = got.select("channel", "behavior", F.unix_micros("window_end").alias("e"), "event_count").collect()
     assert {(r.channel, r.behavior, r.e): r.event_count for r in rows} == want
+
+
+def test_reconcile_over_several_batches_of_both_streams(spark, data_dir, tmp_path):
+    orders = pq.read_table(f"{data_dir}/sf0.001/order_events.parquet")
+    receipts = pq.read_table(f"{data_dir}/sf0.001/receipt_events.parquet")
+    parts = 3
+    root = str(tmp_path)
+    _split(orders, parts, root, "order_events")
+    _split(receipts, parts, root, "receipt_events")
+    got = streams.reconcile_payments_stream(spark, root, files_per_trigger=1)
+    # Each micro-batch takes one part of each table; the job's watermark is
+    # the smaller of the two tables' largest earlier ts, minus 1 ms.
+    kept = {"order_events": [], "receipt_events": []}
+    tops: dict[str, int] = {}
+    for i in range(parts):
+        mark = min(tops.values()) - 1_000 if tops else None
+        for name, table in (("order_events", orders), ("receipt_events", receipts)):
+            step = -(-table.num_rows // parts)
+            part = table.slice(i * step, step)
+            us = pc.cast(part["ts"], pa.timestamp("us")).cast(pa.int64())
+            kept[name].append(part if mark is None else part.filter(pc.greater_equal(us, mark)))
+            top = pc.max(us).as_py()
+            if top is not None:
+                tops[name] = max(tops.get(name, top), top)
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for name, tables in kept.items():
+        con.register(name, pa.concat_tables(tables))
+    assert_matches_sql(got, con, payments.RECONCILE_PAYMENTS_SQL)
+
+
+def _late_slice_first(table: pa.Table, parts: int = 3) -> pa.Table:
+    """Rows by ts in `parts` slices, arriving as slice 1, slice 0, then the
+    rest, so most of slice 0 is behind the watermark when it arrives."""
+    ordered = table.sort_by("ts")
+    step = -(-ordered.num_rows // parts)
+    slices = [ordered.slice(i * step, step) for i in range(parts)]
+    return pa.concat_tables([slices[1], slices[0], *slices[2:]])
+
+
+def test_login_alerts_drop_a_late_slice(spark, data_dir, tmp_path):
+    logins = _late_slice_first(pq.read_table(f"{data_dir}/sf0.001/login_events.parquet"))
+    root = _split(logins, 3, str(tmp_path), "login_events")
+    kept = _kept(logins, 3, 5_000_000)
+    assert kept.num_rows < logins.num_rows
+    got = streams.login_fail_alerts_stream(spark, root, files_per_trigger=1)
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    con.register("login_events", kept)
+    assert_matches_sql(got, con, security.LOGIN_FAIL_ALERTS_SQL)
+
+
+def test_reconcile_drops_a_late_slice_of_both_streams(spark, data_dir, tmp_path):
+    orders = _late_slice_first(pq.read_table(f"{data_dir}/sf0.001/order_events.parquet"))
+    receipts = _late_slice_first(pq.read_table(f"{data_dir}/sf0.001/receipt_events.parquet"))
+    root = str(tmp_path)
+    _split(orders, 3, root, "order_events")
+    _split(receipts, 3, root, "receipt_events")
+    got = streams.reconcile_payments_stream(spark, root, files_per_trigger=1)
+    # One slice of each table per micro-batch; the job's watermark is the
+    # smaller of the two tables' largest earlier ts, minus 1 ms.
+    kept = {"order_events": [], "receipt_events": []}
+    tops: dict[str, int] = {}
+    for i in range(3):
+        mark = min(tops.values()) - 1_000 if tops else None
+        for name, table in (("order_events", orders), ("receipt_events", receipts)):
+            step = -(-table.num_rows // 3)
+            part = table.slice(i * step, step)
+            us = pc.cast(part["ts"], pa.timestamp("us")).cast(pa.int64())
+            kept[name].append(part if mark is None else part.filter(pc.greater_equal(us, mark)))
+            tops[name] = max(tops.get(name, 0), pc.max(us).as_py())
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for name, tables in kept.items():
+        con.register(name, pa.concat_tables(tables))
+    assert sum(t.num_rows for t in kept["order_events"]) < orders.num_rows
+    assert_matches_sql(got, con, payments.RECONCILE_PAYMENTS_SQL)
+
+
+def test_order_timeouts_drop_a_late_slice(spark, data_dir, tmp_path):
+    orders = _late_slice_first(pq.read_table(f"{data_dir}/sf0.001/order_events.parquet"))
+    root = _split(orders, 3, str(tmp_path), "order_events")
+    kept = _kept(orders, 3, 1_000)
+    assert kept.num_rows < orders.num_rows
+    got = streams.order_timeouts_stream(spark, root, files_per_trigger=1)
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    con.register("order_events", kept)
+    assert_matches_sql(got, con, payments.ORDER_TIMEOUTS_SQL)
+
+
+def test_hashed_visitors_leave_late_rows_out_of_closed_hours(spark, data_dir, tmp_path):
+    views = _late_slice_first(pq.read_table(f"{data_dir}/sf0.001/user_behavior.parquet"))
+    root = _split(views, 3, str(tmp_path), "user_behavior")
+    got = streams.approx_unique_visitors_stream(spark, root, files_per_trigger=1)
+    # A row is left out of its hour when its batch's watermark (largest
+    # earlier ts minus 1 ms) is at or past the hour's end.
+    step = -(-views.num_rows // 3)
+    kept, seen = [], None
+    for i in range(3):
+        part = views.slice(i * step, step)
+        us = pc.cast(part["ts"], pa.timestamp("us")).cast(pa.int64())
+        end = pc.multiply(pc.add(pc.divide(us, 3_600_000_000), 1), 3_600_000_000)
+        kept.append(part if seen is None else part.filter(pc.greater(end, seen - 1_000)))
+        top = pc.max(us).as_py()
+        seen = top if seen is None else max(seen, top)
+    kept = pa.concat_tables(kept)
+    assert kept.num_rows < views.num_rows
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    con.register("user_behavior", kept)
+    assert_matches_sql(got, con, behavior.APPROX_UNIQUE_VISITORS_SQL)
