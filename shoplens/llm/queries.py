@@ -8,7 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.llm import exact_dedup, mixing, secret_scan, sharding, url_filter, warc
+from shoplens.llm import (
+    decontaminate, exact_dedup, mixing, near_copies, quality, secret_scan, sharding, url_filter, warc,
+)
 from shoplens.llm.workspace import Workspace
 from shoplens.sources.tables import table_path
 
@@ -42,6 +44,16 @@ def with_domain(docs: DataFrame) -> DataFrame:
     return docs.withColumn("domain", domain)
 
 
+def trusted_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Ids of the documents that are labelled as good text."""
+    return _table(spark, root, "labels").where("quality = 1").select("doc_id")
+
+
+def decontaminate_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Every copy of a benchmark item in the corpus."""
+    return decontaminate.find_benchmark_items(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+
+
 def warc_round_trip(spark: SparkSession, root: str) -> DataFrame:
     """Archive all pages and read every record back."""
     path = Workspace(spark, "warc").folder("archives")
@@ -90,3 +102,13 @@ def filter_urls(spark: SparkSession, root: str) -> DataFrame:
     labelled = by_rule.select("host", "path", (F.col("verdict") == "block").cast("int").alias("blocked"))
     judged = url_filter.judge(pages, URL_RULES, url_filter.train(labelled))
     return judged.select("page_id", "host", "path", "rule", "verdict", "score")
+
+
+def classify_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Perplexity of every document under a model of the text labelled as good."""
+    return quality.classify(_table(spark, root, "documents"), trusted_ids(spark, root))
+
+
+def join_near_copies(spark: SparkSession, root: str) -> DataFrame:
+    """Classes of documents that share 90 % of their 3-word runs."""
+    return near_copies.join_near_copies(_table(spark, root, "documents"), words=3, percent=90)
