@@ -17,10 +17,6 @@ from shoplens.llm.workspace import Workspace
 # ASCII white space: space, tab, line feed, vertical tab, form feed, return.
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 
-# A digest's rows are aggregated and joined in this many slots, so that a text
-# that makes up a large part of the corpus is spread over as many tasks.
-SLOTS = 64
-
 
 def text_digest(text: F.Column) -> F.Column:
     """SHA-256 (binary) of the text without its white space; null counts as empty."""
@@ -32,12 +28,14 @@ class DigestIndex:
     """Digests seen so far and the id of the document kept for each.
 
     `path` must be a folder that all executors share. Opening the same path
-    again continues the index. Columns: digest, keep_id.
+    again continues the index and needs the same number of buckets: by default
+    the session's shuffle partitions, so that a batch meets the index, and is
+    appended to it, as its aggregation leaves it. Columns: digest, keep_id.
     """
 
-    def __init__(self, spark: SparkSession, path: str, id_type: str = "bigint", buckets: int = 64):
+    def __init__(self, spark: SparkSession, path: str, id_type: str = "bigint", buckets: int | None = None):
         self.spark = spark
-        self.buckets = buckets
+        buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.name = "digest_index_" + hashlib.md5(path.encode()).hexdigest()
         location = path.replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"""
@@ -52,11 +50,7 @@ class DigestIndex:
     def append_unseen(self, keepers: DataFrame) -> None:
         """Add the rows of (digest, keep_id) whose digest the index lacks."""
         unseen = keepers.join(self.table().select("digest").hint("merge"), "digest", "left_anti")
-        # Land first: a table can't be read and appended to in one job.
-        work = Workspace(self.spark, "digest-batch")
-        batch = work.land(unseen.select("digest", "keep_id"), "unseen")
-        batch.repartition(self.buckets, "digest").write.insertInto(self.name)
-        work.drop("unseen")
+        unseen.select("digest", "keep_id").write.insertInto(self.name)
 
 
 def deduplicate(docs: DataFrame, index: DigestIndex, *, id_col: str = "doc_id",
@@ -77,17 +71,14 @@ def deduplicate(docs: DataFrame, index: DigestIndex, *, id_col: str = "doc_id",
         F.col(id_col).alias("id"),
         text_digest(F.col(text_col)).alias("digest"),
         F.coalesce(F.char_length(F.col(text_col)), F.lit(0)).alias("points"),
-        F.pmod(F.xxhash64(F.col(id_col)), F.lit(SLOTS)).cast("int").alias("slot"),
     ), "digests")
 
-    best = F.min(F.struct(-F.col("points"), F.col("id").isNull(), F.col("id"))).alias("best")
-    slots = rows.groupBy("digest", "slot").agg(best, F.count("*").alias("n"))
-    groups = slots.groupBy("digest").agg(F.min("best").alias("best"), F.sum("n").alias("group_size"))
-    groups = work.land(groups.select("digest", F.col("best.id").alias("keep_id"), "group_size"), "groups")
-
-    index.append_unseen(groups.select("digest", "keep_id"))
-    decided = groups.drop("keep_id").join(index.table().hint("merge"), "digest")
-    by_slot = rows.select("digest", "slot").distinct().join(decided, "digest")
-    return rows.join(by_slot, ["digest", "slot"]).select(
+    # Each task first reduces its rows to one per digest, however many copies there are.
+    best = F.min(F.struct(-F.col("points"), F.col("id").isNull(), F.col("id")))["id"]
+    groups = rows.groupBy("digest").agg(best.alias("keep_id"), F.count("*").alias("group_size"))
+    index.append_unseen(groups)
+    # Landed, so that the join below can split the rows of a text with very many copies.
+    decided = work.land(groups.drop("keep_id").join(index.table().hint("merge"), "digest"), "decided")
+    return rows.join(decided, "digest").select(
         F.col("id").alias(id_col), "keep_id", "group_size",
         F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"), "digest")
