@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import (
-    decontaminate, exact_dedup, mixing, near_copies, quality, secret_scan, sharding, url_filter, warc,
+    decontaminate, exact_dedup, mixing, near_copies, passages, quality, secret_scan, sharding, url_filter, warc,
 )
 from shoplens.llm.workspace import Workspace
 from shoplens.sources.tables import table_path
@@ -87,6 +87,12 @@ def shard_documents(spark: SparkSession, root: str) -> DataFrame:
         sharding.shard_of(sharding.with_new_shard(tree, 8), F.col("doc_id")).alias("grown_shard"))
 
 
+def remove_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of each document without 50-word passages that an earlier one has."""
+    cut = passages.remove_repeated_passages(_table(spark, root, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def scan_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Credentials in all documents; a source is an owner and holds a repository per language."""
     found = secret_scan.scan(_table(spark, root, "documents"), owner=F.col("source"),
