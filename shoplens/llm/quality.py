@@ -158,14 +158,16 @@ def classify(docs: DataFrame, trusted: DataFrame, *, quantile: float = 0.99, sla
     Returns id, language, perplexity, threshold and kept.
     """
     work = Workspace(docs.sparkSession, "quality")
-    names = trusted.select(F.col(id_col)).distinct()
+    # The trusted ids grow with the corpus, so they are never broadcast.
+    names = trusted.select(F.col(id_col)).distinct().hint("merge")
     model = train(docs.join(names, id_col, "left_semi"), text_col)
     costs = work.land(add_cost(docs, model, id_col=id_col, text_col=text_col, keep=(lang_col,)), "costs")
     known = costs.join(names, id_col, "left_semi")
     limit = F.percentile_approx("cost", quantile, 10_000).alias("_limit")
+    # One row per language, however many documents there are.
     by_lang = known.where(F.col(lang_col).isNotNull()).groupBy(lang_col).agg(limit)
     overall = known.agg(limit).first()[0]
     limit = F.coalesce("_limit", F.lit(overall).cast("double")) + float(np.log(slack))
-    judged = costs.join(by_lang, lang_col, "left").withColumn("_limit", limit)
+    judged = costs.join(F.broadcast(by_lang), lang_col, "left").withColumn("_limit", limit)
     return judged.select(id_col, lang_col, F.exp("cost").alias("perplexity"), F.exp("_limit").alias("threshold"),
                          (F.col("cost").isNotNull() & (F.col("_limit").isNull() | (F.col("cost") <= F.col("_limit")))).alias("kept"))
