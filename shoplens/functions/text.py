@@ -16,9 +16,9 @@ EDGE_WHITESPACE = "[ \\t\\r\\n]"
 # An optionally signed run of decimal digits, nothing else.
 INTEGER_PATTERN = "^[+-]?[0-9]+$"
 
-# Seconds since the epoch that a Spark timestamp can hold (years 1 to 9999).
-MIN_EPOCH_SECONDS = -62135596800
-MAX_EPOCH_SECONDS = 253402300799
+# Seconds since the epoch that a Spark timestamp can hold: a 64-bit count of microseconds.
+MAX_EPOCH_SECONDS = (2 ** 63 - 1) // 1_000_000
+MIN_EPOCH_SECONDS = -MAX_EPOCH_SECONDS
 
 
 def trim_edges(col: Column) -> Column:

@@ -13,11 +13,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.plans import behavior, marketing, payments, security, web
+from shoplens.plans import behavior, marketing, operations, payments, security, shoppers, web
 from shoplens.session import configure, job_folder
 from shoplens.sources import ingest
 from shoplens.sources.sinks import save_and_reload
-from shoplens.sources.tables import read_table
+from shoplens.sources.tables import read_lines, read_table
 
 
 def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -41,8 +41,9 @@ def ingest_behavior(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_behavior_strict(spark: SparkSession, root: str) -> DataFrame:
-    """Fails with an error naming the first malformed line found, if any."""
-    return ingest.parse_behavior(_read(spark, root, "log_lines"), on_malformed="fail")
+    """Fails with an error naming a malformed line, before any row is returned."""
+    return _land(spark, "ingest_behavior_strict", root,
+                 ingest.parse_behavior(_read(spark, root, "log_lines"), on_malformed="fail"))
 
 
 def ingest_access_log(spark: SparkSession, root: str) -> DataFrame:
@@ -61,6 +62,11 @@ def ingest_receipts(spark: SparkSession, root: str) -> DataFrame:
     return ingest.parse_receipts(_read(spark, root, "log_lines"))
 
 
+def feed_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """The lines that ingestion drops, kept with the reason so that they can be repaired."""
+    return _land(spark, "feed_rejects", root, ingest.feed_rejects(_read(spark, root, "log_lines")))
+
+
 # Trending items and traffic -------------------------------------------
 
 def hot_items(spark: SparkSession, root: str) -> DataFrame:
@@ -143,6 +149,14 @@ def cart_then_buy(spark: SparkSession, root: str) -> DataFrame:
     return behavior.cart_then_buy(_read(spark, root, "user_behavior"))
 
 
+def visitor_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return shoppers.visitor_sessions(_read(spark, root, "user_behavior"))
+
+
+def also_bought(spark: SparkSession, root: str) -> DataFrame:
+    return shoppers.also_bought(_read(spark, root, "user_behavior"))
+
+
 def url_traffic(spark: SparkSession, root: str) -> DataFrame:
     requests = ingest.parse_access_log(_read(spark, root, "access_log"))
     return _land(spark, "url_traffic", root, web.url_traffic(requests))
@@ -166,6 +180,10 @@ def marketing_by_channel(spark: SparkSession, root: str) -> DataFrame:
                  marketing.marketing_by_channel(_read(spark, root, "marketing_events")))
 
 
+def channel_funnel(spark: SparkSession, root: str) -> DataFrame:
+    return marketing.channel_funnel(_read(spark, root, "marketing_events"))
+
+
 # Login security ---------------------------------------------------------
 
 def login_fail_alerts(spark: SparkSession, root: str) -> DataFrame:
@@ -240,6 +258,15 @@ def reconcile_summary(spark: SparkSession, root: str) -> DataFrame:
     return payments.reconcile_summary(reconciled)
 
 
+def hourly_operations_report(spark: SparkSession, logs: str) -> DataFrame:
+    """The hourly report over four plain text logs: `<logs>/behavior`, `login`, `order` and `receipt`."""
+    configure(spark)
+    report = operations.hourly_operations_report(
+        ingest.parse_behavior(read_lines(spark, f"{logs}/behavior")), ingest.parse_logins(read_lines(spark, f"{logs}/login")),
+        ingest.parse_orders(read_lines(spark, f"{logs}/order")), ingest.parse_receipts(read_lines(spark, f"{logs}/receipt")))
+    return _land(spark, "hourly_operations_report", logs, report)
+
+
 # Message topic ----------------------------------------------------------
 
 # Session setting naming the message brokers; without it, messages land in
@@ -283,9 +310,3 @@ FEED_PUBLISH_SQL = "SELECT value FROM log_lines"
 RECONCILE_PAYMENTS_FROM_FEED_SQL = ingest.over_parsed(payments.RECONCILE_PAYMENTS_SQL,
                                                       order_events=ingest.INGEST_ORDERS_SQL,
                                                       receipt_events=ingest.INGEST_RECEIPTS_SQL)
-
-
-__all__ = [name for name in dir() if not name.startswith("_")
-           and name not in ("DataFrame", "SparkSession", "F", "annotations", "behavior", "marketing",
-                            "payments", "security", "web", "configure", "job_folder", "ingest",
-                            "save_and_reload", "read_table")]

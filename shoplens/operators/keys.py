@@ -17,8 +17,6 @@ def join_on(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inne
         *[F.col(k).alias(f"_rk_{k}") for k in keys],
         *[c for c in right.columns if c not in keys],
     )
-    if not keys:
-        return left.crossJoin(renamed) if how == "inner" else left.join(renamed, F.lit(True), how)
     cond = reduce(lambda a, b: a & b,
                   [left[k].eqNullSafe(renamed[f"_rk_{k}"]) for k in keys])
     joined = left.join(renamed, cond, how)

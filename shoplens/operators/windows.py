@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.timebins import bin_start, duration_us, from_us, to_us
-from shoplens.operators.keys import join_on
 from shoplens.operators.prefix import running_total
 
 # Above this many windows per row, sliding counts use the pane plan.
@@ -108,12 +107,3 @@ def _pane_sliding_count(df: DataFrame, ts: str, size_us: int, slide_us: int,
         from_us(F.col("_end")).alias("window_end"),
         name,
     )
-
-
-def window_totals(counts: DataFrame, keys: list[str], name: str = "count") -> DataFrame:
-    """Sum a keyed windowed count over its keys (one row per window)."""
-    return (counts.groupBy("window_start", "window_end")
-            .agg(F.sum(name).alias(name)))
-
-
-__all__ = ["tumbling_count", "sliding_count", "window_totals", "join_on"]

@@ -99,7 +99,7 @@ def approx_unique_visitors(behavior: DataFrame, size: str = "1 hour", bits: int
 
     Colliding users count once, so the count never exceeds the exact one.
     """
-    pos = positions(behavior, size, bits, seed)
+    pos = positions(behavior, size, bits, seed).select("window_end", "bit_position").distinct()
     return distinct_positions(pos, ["window_end"], F.col("bit_position"), "uv_count")
 
 

@@ -8,7 +8,7 @@ a null forming its own group.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.operators.windows import sliding_count
@@ -50,6 +50,32 @@ def marketing_by_channel(marketing: DataFrame, size: str = "1 hour", slide: str
                          F.col("event_count").cast("bigint"))
 
 
+FUNNEL = ("CLICK", "DOWNLOAD", "INSTALL", "UNINSTALL")
+FUNNEL_COUNTS = ("clicked_users", "downloaded_users", "installed_users", "uninstalled_users")
+
+
+def channel_funnel(marketing: DataFrame) -> DataFrame:
+    """channel and FUNNEL_COUNTS: users who took each step at or after the one before, within one channel.
+
+    Rows with a null user, behaviour or channel are left out. A step counts
+    from the first time it follows a counted step; all steps of a user in a
+    channel are found in one pass over their distinct events.
+    """
+    events = marketing.where(F.col("channel").isNotNull() & F.col("user_id").isNotNull()
+                             & F.col("behavior").isin(*FUNNEL)).select("channel", "user_id", "behavior", "ts").distinct()
+    user = Window.partitionBy("channel", "user_id")
+    after = None
+    for step in FUNNEL:
+        taken = F.col("behavior") == step
+        if after is not None:
+            taken = taken & (F.col("ts") >= F.col(after))
+        events = events.withColumn(f"_{step}", F.min(F.when(taken, F.col("ts"))).over(user))
+        after = f"_{step}"
+    users = events.groupBy("channel", "user_id").agg(*[F.max(f"_{step}").alias(f"_{step}") for step in FUNNEL])
+    return (users.groupBy("channel").agg(*[F.count(f"_{step}").alias(name) for step, name in zip(FUNNEL, FUNNEL_COUNTS)])
+            .where("clicked_users > 0"))
+
+
 # Reference SQL (DuckDB) for the tests.
 MARKETING_TOTAL_SQL = """
 WITH m AS (SELECT epoch_us(ts) AS us FROM marketing_events WHERE behavior IS DISTINCT FROM 'UNINSTALL'),
@@ -67,3 +93,15 @@ SELECT make_timestamp(e - 3600000000) AS window_start, make_timestamp(e) AS wind
        channel, behavior, count(*) AS event_count
 FROM w GROUP BY e, channel, behavior
 """
+
+CHANNEL_FUNNEL_SQL = """
+WITH m AS (SELECT DISTINCT channel, user_id, behavior, ts FROM marketing_events
+           WHERE channel IS NOT NULL AND user_id IS NOT NULL AND behavior IS NOT NULL),
+c AS (SELECT channel, user_id, min(ts) AS t FROM m WHERE behavior = 'CLICK' GROUP BY ALL),
+d AS (SELECT channel, user_id, min(ts) AS t FROM m JOIN c USING (channel, user_id) WHERE behavior = 'DOWNLOAD' AND ts >= t GROUP BY ALL),
+i AS (SELECT channel, user_id, min(ts) AS t FROM m JOIN d USING (channel, user_id) WHERE behavior = 'INSTALL' AND ts >= t GROUP BY ALL),
+u AS (SELECT DISTINCT channel, user_id FROM m JOIN i USING (channel, user_id) WHERE behavior = 'UNINSTALL' AND ts >= t)
+SELECT channel, count(*) AS clicked_users, count(d.t) AS downloaded_users, count(i.t) AS installed_users,
+       count(u.user_id) AS uninstalled_users
+FROM c LEFT JOIN d USING (channel, user_id) LEFT JOIN i USING (channel, user_id) LEFT JOIN u USING (channel, user_id)
+GROUP BY channel"""

@@ -37,7 +37,11 @@ def hot_urls(requests: DataFrame, size: str = "10 minutes", slide: str = "5 seco
     Ties go to the smaller URL in code-point order (Spark compares strings
     by their UTF-8 bytes, which orders code points the same way).
     """
-    counts = url_traffic(requests, size, slide, plan)
+    return rank_urls(url_traffic(requests, size, slide, plan), n)
+
+
+def rank_urls(counts: DataFrame, n: int = 3) -> DataFrame:
+    """window_end, rank, url, view_count: the top n of each window's counts per URL."""
     ranked = top_n(counts, ["window_end"], [F.col("view_count").desc(), F.col("url").asc()], n)
     return ranked.select("window_end", "rank", "url", "view_count")
 

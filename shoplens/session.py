@@ -11,6 +11,9 @@ REQUIRED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # One watermark per micro-batch, for late rows and closed windows alike. With
+    # room for several stateful steps, late rows would be judged one batch behind.
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
 }
 
 
@@ -47,6 +50,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     return str(root).rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on whatever storage the path names."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def job_folder(spark: SparkSession, job: str, source: str) -> str:
     """Durable folder of one job over one input: results, checkpoints, state.
 

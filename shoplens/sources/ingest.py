@@ -3,7 +3,9 @@
 Each feed has a fixed layout. A line becomes one typed row or, when
 malformed, either no row (`on_malformed="drop"`) or a job failure naming the
 line (`on_malformed="fail"`). The same functions work on batch and streaming
-DataFrames because they are plain projections and filters.
+DataFrames because they are plain projections and filters. Lines come with a
+line_id, or without one when they are read from text files or a topic; the
+column source is needed only where several feeds are mixed.
 
 Comma feeds: the value is split at every ',' (trailing empty fields kept) and
 each field is stripped of spaces, tabs, CR and LF. Integers must be an
@@ -65,7 +67,8 @@ def _guard(df: DataFrame, malformed: Column, on_malformed: str, what: str) -> Da
     if on_malformed == "drop":
         return df.where(~malformed)
     if on_malformed == "fail":
-        message = F.concat(F.lit(f"malformed {what} line, line_id="), F.col("line_id").cast("string"))
+        where = F.concat(F.lit(", line_id="), F.col("line_id").cast("string")) if "line_id" in df.columns else F.lit("")
+        message = F.concat(F.lit(f"malformed {what} line"), where)
         return df.where(F.when(malformed, F.raise_error(message)).otherwise(F.lit(True)))
     raise ValueError("on_malformed must be 'drop' or 'fail'")
 
@@ -80,23 +83,38 @@ def _typed(raw: Column, kind: str) -> Column:
 
 def parse_comma_feed(lines: DataFrame, fields: tuple[Field, ...], on_malformed: str = "drop",
                      what: str = "feed") -> DataFrame:
-    """Parse `value` of (line_id, value, ...) rows by a comma layout."""
+    """Parse `value` of (value, ...) rows by a comma layout; a column line_id is kept."""
+    name = [c for c in lines.columns if c == "line_id"]
     parts = F.transform(F.split(F.col("value"), ",", -1), trim_edges)
     min_fields = max(f.position for f in fields)
     typed = [_typed(F.get(F.col("_f"), f.position - 1), f.kind).alias(f.name) for f in fields]
-    parsed = lines.select("line_id", parts.alias("_f")).select(
-        "line_id", F.size("_f").alias("_n"), *typed)
+    parsed = lines.select(*name, parts.alias("_f")).select(
+        *name, F.size("_f").alias("_n"), *typed)
     required = [F.col(f.name).isNull() for f in fields if f.kind != "string"]
     malformed = F.col("_n") < min_fields
     for missing in required:
         malformed = malformed | missing
     return _guard(parsed, malformed, on_malformed, what).select(
-        "line_id", *[f.name for f in fields])
+        *name, *[f.name for f in fields])
+
+
+def feed_rejects(lines: DataFrame) -> DataFrame:
+    """(line_id, source, value) lines that no parser below returns, unchanged, with the reason:
+    'unknown source', 'too few fields' or 'bad number'."""
+    parts = F.transform(F.split(F.col("value"), ",", -1), trim_edges)
+    reason = F.lit("unknown source")
+    for source, fields in FEEDS.items():
+        numbers = [_typed(F.get(F.col("_f"), f.position - 1), f.kind).isNull() for f in fields if f.kind != "string"]
+        fault = (F.when(F.size("_f") < max(f.position for f in fields), F.lit("too few fields"))
+                 .when(F.greatest(*numbers) if len(numbers) > 1 else numbers[0], F.lit("bad number")))
+        reason = F.when(F.col("source") == F.lit(source), fault).otherwise(reason)
+    return (lines.withColumn("_f", parts).withColumn("reason", reason).where(F.col("reason").isNotNull())
+            .select("line_id", "source", "value", "reason"))
 
 
 def lines_of(lines: DataFrame, source: str) -> DataFrame:
-    """Rows of one feed, by exact source name."""
-    return lines.where(F.col("source") == F.lit(source))
+    """Rows of one feed, by exact source name; all rows when there is no column source."""
+    return lines.where(F.col("source") == F.lit(source)) if "source" in lines.columns else lines
 
 
 def parse_behavior(lines: DataFrame, on_malformed: str = "drop") -> DataFrame:
@@ -124,16 +142,17 @@ def parse_receipts(lines: DataFrame, on_malformed: str = "drop") -> DataFrame:
 
 def parse_access_log(lines: DataFrame, on_malformed: str = "drop") -> DataFrame:
     """(line_id, value) web-server lines -> line_id, ip, user_id, ts, method, url."""
+    name = [c for c in lines.columns if c == "line_id"]
     tokens = F.split(trim_edges(F.col("value")), " ", -1)
     stamp = F.get(F.col("_t"), ACCESS_LOG_TOKENS["ts"])
     part = [F.regexp_extract(stamp, ACCESS_LOG_TIME, i).try_cast("int") for i in range(1, 7)]
     day, month, year, hour, minute, second = part
     ts = F.when(
-        stamp.rlike(ACCESS_LOG_TIME),
+        stamp.rlike(ACCESS_LOG_TIME) & (second < 60),  # a 60th second would roll over to the next minute
         F.try_make_timestamp(year, month, day, hour, minute, second, F.lit("UTC")),
     )
-    parsed = lines.select("line_id", tokens.alias("_t")).select(
-        "line_id",
+    parsed = lines.select(*name, tokens.alias("_t")).select(
+        *name,
         F.size("_t").alias("_n"),
         F.get(F.col("_t"), ACCESS_LOG_TOKENS["ip"]).alias("ip"),
         F.get(F.col("_t"), ACCESS_LOG_TOKENS["user_id"]).alias("user_id"),
@@ -143,7 +162,7 @@ def parse_access_log(lines: DataFrame, on_malformed: str = "drop") -> DataFrame:
     )
     malformed = (F.col("_n") < ACCESS_LOG_MIN_TOKENS) | F.col("ts").isNull()
     return _guard(parsed, malformed, on_malformed, "access log").select(
-        "line_id", "ip", "user_id", "ts", "method", "url")
+        *name, "ip", "user_id", "ts", "method", "url")
 
 
 def route_feed(lines: DataFrame, on_malformed: str = "drop") -> dict[str, DataFrame]:
@@ -184,6 +203,15 @@ INGEST_LOGINS_SQL = _comma_feed_sql("login", LOGIN_FIELDS)
 INGEST_ORDERS_SQL = _comma_feed_sql("order", ORDER_FIELDS)
 INGEST_RECEIPTS_SQL = _comma_feed_sql("receipt", RECEIPT_FIELDS)
 
+# Every line that none of the four returns; the reason follows from its fields.
+FEED_REJECTS_SQL = f"""
+WITH kept AS (SELECT line_id FROM ({INGEST_BEHAVIOR_SQL}) UNION ALL SELECT line_id FROM ({INGEST_LOGINS_SQL})
+              UNION ALL SELECT line_id FROM ({INGEST_ORDERS_SQL}) UNION ALL SELECT line_id FROM ({INGEST_RECEIPTS_SQL})),
+need AS (SELECT * FROM (VALUES ('behavior', 5), ('login', 4), ('order', 4), ('receipt', 3)) t(source, fields))
+SELECT line_id, l.source, value, CASE WHEN fields IS NULL THEN 'unknown source'
+       WHEN len(string_split(value, ',')) < fields THEN 'too few fields' ELSE 'bad number' END AS reason
+FROM log_lines l LEFT JOIN need n ON l.source = n.source WHERE line_id NOT IN (SELECT line_id FROM kept)"""
+
 
 def over_parsed(sql: str, **tables: str) -> str:
     """Run `sql` with each named table replaced by the given parsing query."""

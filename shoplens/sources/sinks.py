@@ -1,7 +1,10 @@
-"""Result sinks: plain tables, one output per status, and keyed upserts."""
+"""Result sinks: plain tables and keyed upserts."""
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame
 
 
@@ -14,11 +17,6 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     writer.parquet(path)
 
 
-def write_by_status(df: DataFrame, path: str, status_col: str = "status") -> None:
-    """One output folder per status value (`<path>/status=<value>/`), in one pass."""
-    write_table(df, path, partition_by=[status_col])
-
-
 def upsert_partitions(df: DataFrame, path: str, key: str) -> None:
     """Replace the stored rows of every `key` value present in `df`, keep the rest.
 
@@ -44,16 +42,18 @@ def upsert_by_time(df: DataFrame, path: str, key: str) -> DataFrame:
 
     part = f"_{key}_us"
     upsert_partitions(df.withColumn(part, F.unix_micros(F.col(key))), path, part)
-    stored = df.sparkSession.read.parquet(path)
+    stored = df.sparkSession.read.schema(df.schema).parquet(path)
     return stored.select(*df.columns)
 
 
 def save_and_reload(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write `df` to `path` (replacing it) and return the stored table.
+    """Write `df` to a new folder under `path` and return the stored table.
 
     Reading the written table back cuts the lineage: consumers of the result
     never recompute the job, and a lost executor costs a re-read, not a rerun.
+    A later run writes beside it, so a result in use stays readable.
     """
-    write_table(df, path, partition_by=partition_by)
-    stored = df.sparkSession.read.schema(df.schema).parquet(path)
+    run = f"{path}/run-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    write_table(df, run, partition_by=partition_by)
+    stored = df.sparkSession.read.schema(df.schema).parquet(run)
     return stored.select(*df.columns)

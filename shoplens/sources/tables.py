@@ -76,10 +76,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def read_table_stream(spark: SparkSession, path: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming read of parquet files of table `name` landing in folder `path`."""
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines (value) of a text log: a file, a folder or a glob. Only a line feed ends a line."""
+    return spark.read.text(path, lineSep="\n")
+
+
+def stream_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Lines (value) of the text files in a folder, as they arrive."""
+    return spark.readStream.text(path, lineSep="\n")

@@ -1,4 +1,4 @@
-"""Continuous versions of the behaviour and marketing window jobs.
+"""Continuous versions of the behaviour window jobs.
 
 Each definition pairs the streaming aggregate (what Spark keeps in state per
 window) with the finishing step applied to a window once it closes. The
@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 
 from shoplens.operators.ranking import top_n
 from shoplens.plans.behavior import is_page_view
-from shoplens.plans.marketing import TOTAL_BEHAVIOR, TOTAL_CHANNEL, is_counted
 from shoplens.streaming.windowed import WindowedJob
 
-# Watermark delay of the behaviour and marketing streams: the largest event
+# Watermark delay of the behaviour streams: the largest event
 # time of earlier micro-batches minus this.
 DELAY = "1 millisecond"
 
@@ -30,11 +29,7 @@ def page_views_job(size: str = "1 hour") -> WindowedJob:
         return closed.select(F.col("window.end").alias("window_end"),
                              F.col("_n").cast("bigint").alias("pv_count"))
 
-    return WindowedJob("ts", size, None, DELAY, (), _count(), finish)
-
-
-def page_view_stream(behavior: DataFrame) -> DataFrame:
-    return behavior.where(is_page_view())
+    return WindowedJob("ts", size, None, DELAY, (), _count(), finish, is_page_view())
 
 
 def unique_visitors_job(size: str = "1 hour") -> WindowedJob:
@@ -44,7 +39,7 @@ def unique_visitors_job(size: str = "1 hour") -> WindowedJob:
         return (closed.groupBy(F.col("window.end").alias("window_end"))
                 .agg(F.count("user_id").cast("bigint").alias("uv_count")))
 
-    return WindowedJob("ts", size, None, DELAY, ("user_id",), _count(), finish)
+    return WindowedJob("ts", size, None, DELAY, ("user_id",), _count(), finish, is_page_view())
 
 
 def unique_visitors_hll_job(size: str = "1 hour", lg_k: int = 12) -> WindowedJob:
@@ -55,11 +50,8 @@ def unique_visitors_hll_job(size: str = "1 hour", lg_k: int = 12) -> WindowedJob
                              F.hll_sketch_estimate("_sketch").cast("bigint").alias("uv_estimate"))
 
     sketch = ("_sketch", F.hll_sketch_agg(F.col("user_id"), lg_k), "buf")
-    return WindowedJob("ts", size, None, DELAY, (), sketch, finish)
-
-
-def hll_visitor_stream(behavior: DataFrame) -> DataFrame:
-    return behavior.where(is_page_view() & F.col("user_id").isNotNull())
+    return WindowedJob("ts", size, None, DELAY, (), sketch, finish,
+                       is_page_view() & F.col("user_id").isNotNull())
 
 
 def hot_items_job(size: str = "10 seconds", slide: str = "5 seconds", n: int = 3) -> WindowedJob:
@@ -71,31 +63,5 @@ def hot_items_job(size: str = "10 seconds", slide: str = "5 seconds", n: int = 3
         ranked = top_n(counts, ["window_end"], [F.col("view_count").desc(), F.col("item_id").asc()], n)
         return ranked.select("window_end", "rank", "item_id", "view_count")
 
-    return WindowedJob("ts", size, slide, DELAY, ("item_id",), _count(), finish)
-
-
-def item_view_stream(behavior: DataFrame) -> DataFrame:
-    return behavior.where(is_page_view() & F.col("item_id").isNotNull())
-
-
-def marketing_total_job(size: str = "1 hour", slide: str = "10 seconds") -> WindowedJob:
-    def finish(closed: DataFrame) -> DataFrame:
-        return closed.select(F.col("window.start").alias("window_start"),
-                             F.col("window.end").alias("window_end"),
-                             F.lit(TOTAL_CHANNEL).alias("channel"), F.lit(TOTAL_BEHAVIOR).alias("behavior"),
-                             F.col("_n").cast("bigint").alias("event_count"))
-
-    return WindowedJob("ts", size, slide, DELAY, (), _count(), finish)
-
-
-def marketing_by_channel_job(size: str = "1 hour", slide: str = "10 seconds") -> WindowedJob:
-    def finish(closed: DataFrame) -> DataFrame:
-        return closed.select(F.col("window.start").alias("window_start"),
-                             F.col("window.end").alias("window_end"), "channel", "behavior",
-                             F.col("_n").cast("bigint").alias("event_count"))
-
-    return WindowedJob("ts", size, slide, DELAY, ("channel", "behavior"), _count(), finish)
-
-
-def counted_marketing_stream(marketing: DataFrame) -> DataFrame:
-    return marketing.where(is_counted())
+    return WindowedJob("ts", size, slide, DELAY, ("item_id",), _count(), finish,
+                       is_page_view() & F.col("item_id").isNotNull())

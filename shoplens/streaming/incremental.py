@@ -4,9 +4,9 @@ These jobs emit early counts and correct them as more (or late) rows arrive,
 so they run as `foreachBatch` steps over durable tables under the job's
 folder rather than as append-only windowed aggregates:
 
-- every micro-batch records its largest event time under `progress/`, and
-  the batch's watermark is the largest event time of *earlier* batches
-  minus the job's delay, exactly as Structured Streaming defines it;
+- every micro-batch records the largest event time so far under `progress/`,
+  so the next one reads its watermark (that time minus the job's delay, as
+  Structured Streaming defines it) from one file, however old the stream is;
 - what a batch adds is written under its own batch id (replaying a batch
   after a failure rewrites the same folder), and the refreshed values are
   derived from those stored parts, so output is never lost or counted twice.
@@ -14,6 +14,8 @@ folder rather than as append-only windowed aggregates:
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,6 +24,7 @@ from shoplens.functions.hashing import DEFAULT_BITS, DEFAULT_SEED
 from shoplens.functions.timebins import duration_us
 from shoplens.operators.windows import sliding_count
 from shoplens.plans import behavior as behavior_plans
+from shoplens.session import path_exists
 from shoplens.sources import ingest
 from shoplens.sources.sinks import upsert_by_time
 from shoplens.streaming import runner
@@ -33,19 +36,26 @@ PROGRESS_SCHEMA = T.StructType([T.StructField("max_us", T.LongType())])
 
 
 def record_progress(rows: DataFrame, ts: str, folder: str, batch_id: int) -> None:
-    """Store the largest event time of this micro-batch."""
-    (rows.agg(F.max(F.unix_micros(F.col(ts))).alias("max_us")).coalesce(1)
+    """Store the largest event time of this and all earlier micro-batches."""
+    earlier = _largest_before(rows.sparkSession, folder, batch_id)
+    largest = F.greatest(F.max(F.unix_micros(F.col(ts))), F.lit(earlier).cast("bigint"))
+    (rows.agg(largest.alias("max_us")).coalesce(1)
      .write.mode("overwrite").parquet(f"{folder}/progress/{runner.BATCH_COL}={batch_id}"))
 
 
+def _largest_before(spark: SparkSession, folder: str, batch_id: int) -> int | None:
+    """Largest event time of the micro-batches before `batch_id`; None without any."""
+    if batch_id == 0:
+        return None
+    stored = spark.read.schema(PROGRESS_SCHEMA).parquet(f"{folder}/progress/{runner.BATCH_COL}={batch_id - 1}")
+    return stored.first()[0]
+
+
 def batch_watermark(spark: SparkSession, folder: str, batch_id: int, delay: str) -> int | None:
     """Watermark of a micro-batch in epoch microseconds: the largest event
     time of earlier batches minus `delay`; None before any event time."""
-    progress = runner.read_batches(spark, f"{folder}/progress", PROGRESS_SCHEMA)
-    row = progress.where(F.col(runner.BATCH_COL) < batch_id).agg(F.max("max_us")).first()
-    if row is None or row[0] is None:
-        return None
-    return int(row[0]) - duration_us(delay)
+    largest = _largest_before(spark, folder, batch_id)
+    return None if largest is None else largest - duration_us(delay)
 
 
 # Hashed visitor counts -------------------------------------------------
@@ -74,21 +84,20 @@ def visitor_counts(spark: SparkSession, stream: DataFrame, folder: str, drop_lat
         (touched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("window_us", runner.BATCH_COL).parquet(f"{folder}/positions"))
         windows = touched.select("window_us").distinct()
-        stored = spark.read.parquet(f"{folder}/positions")
+        stored = spark.read.schema(touched.schema).parquet(f"{folder}/positions")
         counts = (stored.join(windows, "window_us", "left_semi")
                   .groupBy("window_us").agg(F.count_distinct("bit_position").cast("bigint").alias("uv_count"))
                   .select(F.timestamp_micros("window_us").alias("window_end"), "uv_count"))
         counts.write.mode("overwrite").parquet(f"{folder}/out/{runner.BATCH_COL}={batch_id}")
-        upsert_by_time(spark.read.parquet(f"{folder}/out/{runner.BATCH_COL}={batch_id}"),
+        upsert_by_time(spark.read.schema(counts.schema).parquet(f"{folder}/out/{runner.BATCH_COL}={batch_id}"),
                        f"{folder}/counts", "window_end")
 
     runner.run(stream.select("user_id", "behavior", "ts"), f"{folder}/checkpoint", step, "append", trigger)
     schema = T.StructType([T.StructField("window_end", T.TimestampType()),
                            T.StructField("uv_count", T.LongType())])
-    try:
-        return spark.read.parquet(f"{folder}/counts").select("window_end", "uv_count")
-    except Exception:
+    if not path_exists(spark, f"{folder}/counts"):
         return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(f"{folder}/counts")
 
 
 # Per-URL traffic with late corrections ---------------------------------
@@ -175,6 +184,7 @@ def _window_hour(col: str = "window_end") -> F.Column:
 
 def sliding_counts(spark: SparkSession, stream: DataFrame, folder: str, ts: str, size: str, slide: str,
                    keys: list[str], name: str = "count", delay: str = "1 millisecond",
+                   counted: F.Column | None = None, finish: Callable[[DataFrame], DataFrame] | None = None,
                    trigger: dict | None = None) -> DataFrame:
     """keys..., window_start, window_end, name: counts per sliding window,
     each window emitted once the watermark reaches its end.
@@ -185,17 +195,24 @@ def sliding_counts(spark: SparkSession, stream: DataFrame, folder: str, ts: str,
     rows once per slide-wide pane, derives the windows from running totals
     (`operators.windows.sliding_count`), and stores those partial counts by
     window hour and batch id. A row is left out of the windows whose end the
-    batch's watermark has already reached. The windows a batch closes are
+    batch's watermark has already reached. Rows outside `counted` only move
+    the watermark. The windows a batch closes are
     summed from the stored parts and written to `out/batch_id=<n>`.
 
     Returns every window's count so far, closed or not; once the watermark
-    has passed every window this is the final result.
+    has passed every window this is the final result. `finish` turns the
+    counts of whole windows into what is emitted and returned.
     """
+    finish = finish or (lambda counts: counts)
+
+    counts_schema = sliding_count(spark.createDataFrame([], stream.schema), ts, size, slide, keys=keys, name=name).schema
+    part_schema = T.StructType([*counts_schema, T.StructField("_hour", T.LongType()), T.StructField(runner.BATCH_COL, T.LongType())])
+
     def step(batch: DataFrame, batch_id: int) -> None:
         record_progress(batch, ts, folder, batch_id)
         before = batch_watermark(spark, folder, batch_id, delay)
         after = batch_watermark(spark, folder, batch_id + 1, delay)
-        parts = sliding_count(batch, ts, size, slide, keys=keys, name=name)
+        parts = sliding_count(batch, ts, size, slide, keys=keys, where=counted, name=name)
         if before is not None:
             parts = parts.where(F.unix_micros("window_end") > F.lit(before))
         (parts.withColumn("_hour", _window_hour()).withColumn(runner.BATCH_COL, F.lit(batch_id).cast("bigint"))
@@ -203,7 +220,7 @@ def sliding_counts(spark: SparkSession, stream: DataFrame, folder: str, ts: str,
          .partitionBy("_hour", runner.BATCH_COL).parquet(f"{folder}/parts"))
         if after is None:
             return
-        stored = spark.read.parquet(f"{folder}/parts")
+        stored = spark.read.schema(part_schema).parquet(f"{folder}/parts")
         closing = stored.where((F.col("_hour") <= F.lit(after // 3_600_000_000))
                                & (F.col(runner.BATCH_COL) <= F.lit(batch_id))
                                & (F.unix_micros("window_end") <= F.lit(after)))
@@ -211,19 +228,14 @@ def sliding_counts(spark: SparkSession, stream: DataFrame, folder: str, ts: str,
             # Windows the previous batch had already closed were emitted then.
             closing = closing.where((F.col("_hour") >= F.lit(before // 3_600_000_000))
                                     & (F.unix_micros("window_end") > F.lit(before)))
-        (closing.groupBy(*keys, "window_start", "window_end")
-         .agg(F.sum(name).cast("bigint").alias(name))
+        (finish(closing.groupBy(*keys, "window_start", "window_end").agg(F.sum(name).cast("bigint").alias(name)))
          .write.mode("overwrite").parquet(f"{folder}/out/{runner.BATCH_COL}={batch_id}"))
 
     runner.run(stream, f"{folder}/checkpoint", step, "append", trigger)
-    try:
-        stored = spark.read.parquet(f"{folder}/parts")
-    except Exception:
-        schema = sliding_count(stream.sparkSession.createDataFrame([], stream.schema), ts, size, slide,
-                               keys=keys, name=name).schema
-        return spark.createDataFrame([], schema)
-    return (stored.groupBy(*keys, "window_start", "window_end")
-            .agg(F.sum(name).cast("bigint").alias(name)))
+    if not path_exists(spark, f"{folder}/parts"):
+        return finish(spark.createDataFrame([], counts_schema))
+    stored = spark.read.schema(part_schema).parquet(f"{folder}/parts")
+    return finish(stored.groupBy(*keys, "window_start", "window_end").agg(F.sum(name).cast("bigint").alias(name)))
 
 
 # Event-time patterns finalized slice by slice -----------------------------
@@ -237,13 +249,10 @@ def _hour(us: F.Column) -> F.Column:
 
 def _side_watermark(spark: SparkSession, folder: str, batch_id: int, sides: list[str], delay: str) -> int | None:
     """The job's watermark before `batch_id`: per input side the largest ts
-    of earlier batches minus `delay`, the smallest over sides with data."""
-    marks = []
-    for side in sides:
-        mark = batch_watermark(spark, f"{folder}/{side}", batch_id, delay)
-        if mark is not None:
-            marks.append(mark)
-    return min(marks) if marks else None
+    of earlier batches minus `delay`, the smallest of them; None until every
+    side has had data."""
+    marks = [batch_watermark(spark, f"{folder}/{side}", batch_id, delay) for side in sides]
+    return None if None in marks else min(marks)
 
 
 def finalized_slices(spark: SparkSession, inputs: dict[str, DataFrame], folder: str, delay: str,
@@ -268,7 +277,9 @@ def finalized_slices(spark: SparkSession, inputs: dict[str, DataFrame], folder:
     def stored_range(lo: int | None, hi: int | None) -> dict[str, DataFrame]:
         out = {}
         for side in sides:
-            rows = spark.read.parquet(f"{folder}/{side}/rows")
+            schema = T.StructType([*inputs[side].schema, T.StructField("_hour", T.LongType()),
+                                   T.StructField(runner.BATCH_COL, T.LongType())])
+            rows = spark.read.schema(schema).parquet(f"{folder}/{side}/rows")
             us = F.unix_micros("ts")
             if lo is not None:
                 rows = rows.where((F.col("_hour") >= F.lit(lo // HOUR_US)) & (us >= F.lit(lo)))

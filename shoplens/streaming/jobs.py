@@ -17,8 +17,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplens.plans import payments, security
-from shoplens.plans.marketing import TOTAL_BEHAVIOR, TOTAL_CHANNEL
+from shoplens.plans import payments, security, web
+from shoplens.plans.marketing import TOTAL_BEHAVIOR, TOTAL_CHANNEL, is_counted
 from shoplens.session import configure, job_folder
 from shoplens.sources import ingest
 from shoplens.streaming import behavior as stream_behavior
@@ -27,25 +27,22 @@ from shoplens.streaming.runner import table_stream
 
 
 def _windowed(spark: SparkSession, root: str, name: str, table: str,
-              prepare: Callable[[DataFrame], DataFrame], job: windowed.WindowedJob,
+              prepare: Callable[[DataFrame], DataFrame] | None, job: windowed.WindowedJob,
               files_per_trigger: int | None, trigger: dict | None) -> DataFrame:
     configure(spark)
-    folder = job_folder(spark, name, root)
-    stream = prepare(table_stream(spark, root, table, files_per_trigger))
+    folder = job_folder(spark, f"{name}/marked", root)
+    stream = table_stream(spark, root, table, files_per_trigger)
+    if prepare:
+        stream = prepare(stream)
     windowed.start(job, stream, folder, trigger)
     return windowed.final_result(spark, job, stream, folder)
 
 
-def _behavior_lines(lines: DataFrame) -> DataFrame:
-    """Behaviour events parsed from raw lines; malformed lines never reach the watermark."""
-    return stream_behavior.item_view_stream(ingest.parse_behavior(lines).drop("line_id"))
-
-
 def page_views_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None,
                       trigger: dict | None = None) -> DataFrame:
     """window_end, pv_count: hourly page views, each hour emitted once it closes."""
     return _windowed(spark, root, "page_views_stream", "user_behavior",
-                     stream_behavior.page_view_stream, stream_behavior.page_views_job(),
+                     None, stream_behavior.page_views_job(),
                      files_per_trigger, trigger)
 
 
@@ -53,7 +50,7 @@ def unique_visitors_stream(spark: SparkSession, root: str, files_per_trigger: in
                            trigger: dict | None = None) -> DataFrame:
     """window_end, uv_count: exact hourly distinct visitors, each hour emitted once it closes."""
     return _windowed(spark, root, "unique_visitors_stream", "user_behavior",
-                     stream_behavior.page_view_stream, stream_behavior.unique_visitors_job(),
+                     None, stream_behavior.unique_visitors_job(),
                      files_per_trigger, trigger)
 
 
@@ -61,7 +58,7 @@ def unique_visitors_hll_stream(spark: SparkSession, root: str, files_per_trigger
                                trigger: dict | None = None) -> DataFrame:
     """window_end, uv_estimate: hourly HyperLogLog visitor estimates from fixed-size state."""
     return _windowed(spark, root, "unique_visitors_hll_stream", "user_behavior",
-                     stream_behavior.hll_visitor_stream, stream_behavior.unique_visitors_hll_job(),
+                     None, stream_behavior.unique_visitors_hll_job(),
                      files_per_trigger, trigger)
 
 
@@ -69,7 +66,7 @@ def hot_items_stream(spark: SparkSession, root: str, files_per_trigger: int | No
                      trigger: dict | None = None) -> DataFrame:
     """window_end, rank, item_id, view_count: top 3 items per 10 s window sliding by 5 s."""
     return _windowed(spark, root, "hot_items_stream", "user_behavior",
-                     stream_behavior.item_view_stream, stream_behavior.hot_items_job(),
+                     None, stream_behavior.hot_items_job(),
                      files_per_trigger, trigger)
 
 
@@ -81,7 +78,7 @@ def hot_items_from_topic(spark: SparkSession, root: str, files_per_trigger: int
     `sources.topic.subscribe` gives the same stream of text lines.
     """
     return _windowed(spark, root, "hot_items_from_topic", "log_lines",
-                     _behavior_lines, stream_behavior.hot_items_job(), files_per_trigger, trigger)
+                     ingest.parse_behavior, stream_behavior.hot_items_job(), files_per_trigger, trigger)
 
 
 def marketing_total_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None,
@@ -89,10 +86,9 @@ def marketing_total_stream(spark: SparkSession, root: str, files_per_trigger: in
     """Marketing actions except uninstalls per 1 h window sliding by 10 s,
     each window emitted once the watermark (1 ms) reaches its end."""
     configure(spark)
-    events = stream_behavior.counted_marketing_stream(
-        table_stream(spark, root, "marketing_events", files_per_trigger)).select("ts")
-    counts = incremental.sliding_counts(spark, events, job_folder(spark, "marketing_total_stream/panes", root),
-                                        "ts", "1 hour", "10 seconds", [], "event_count", trigger=trigger)
+    events = table_stream(spark, root, "marketing_events", files_per_trigger)
+    counts = incremental.sliding_counts(spark, events, job_folder(spark, "marketing_total_stream/counted-panes", root),
+                                        "ts", "1 hour", "10 seconds", [], "event_count", counted=is_counted(), trigger=trigger)
     return counts.select("window_start", "window_end", F.lit(TOTAL_CHANNEL).alias("channel"),
                          F.lit(TOTAL_BEHAVIOR).alias("behavior"), "event_count")
 
@@ -102,11 +98,10 @@ def marketing_by_channel_stream(spark: SparkSession, root: str, files_per_trigge
     """Marketing actions per channel and action per 1 h window sliding by
     10 s, each window emitted once the watermark (1 ms) reaches its end."""
     configure(spark)
-    events = stream_behavior.counted_marketing_stream(
-        table_stream(spark, root, "marketing_events", files_per_trigger)).select("channel", "behavior", "ts")
-    counts = incremental.sliding_counts(spark, events, job_folder(spark, "marketing_by_channel_stream/panes", root),
+    events = table_stream(spark, root, "marketing_events", files_per_trigger)
+    counts = incremental.sliding_counts(spark, events, job_folder(spark, "marketing_by_channel_stream/counted-panes", root),
                                         "ts", "1 hour", "10 seconds", ["channel", "behavior"], "event_count",
-                                        trigger=trigger)
+                                        counted=is_counted(), trigger=trigger)
     return counts.select("window_start", "window_end", "channel", "behavior", "event_count")
 
 
@@ -118,7 +113,7 @@ def login_fail_alerts_stream(spark: SparkSession, root: str, files_per_trigger:
     configure(spark)
     logins = table_stream(spark, root, "login_events", files_per_trigger).select("user_id", "event_type", "ts")
     return incremental.finalized_slices(
-        spark, {"logins": logins}, job_folder(spark, "login_fail_alerts_stream/slices", root), "5 seconds",
+        spark, {"logins": logins}, job_folder(spark, "login_fail_alerts_stream/slices2", root), "5 seconds",
         back="2 seconds", ahead="0 seconds",
         analyse=lambda rows: security.login_fail_alerts(rows["logins"]), anchor=F.col("last_fail_ts"),
         trigger=trigger)
@@ -132,7 +127,7 @@ def order_timeouts_stream(spark: SparkSession, root: str, files_per_trigger: int
     configure(spark)
     orders = table_stream(spark, root, "order_events", files_per_trigger).select("order_id", "event_type", "ts")
     return incremental.finalized_slices(
-        spark, {"orders": orders}, job_folder(spark, "order_timeouts_stream/slices", root), "1 millisecond",
+        spark, {"orders": orders}, job_folder(spark, "order_timeouts_stream/slices2", root), "1 millisecond",
         back="0 seconds", ahead="15 minutes",
         analyse=lambda rows: payments.order_timeouts(rows["orders"]), anchor=F.col("create_ts"),
         partition_by=["status"], trigger=trigger)
@@ -150,7 +145,7 @@ def reconcile_payments_stream(spark: SparkSession, root: str, files_per_trigger:
                                                                                   "tx_id", "ts")
     receipts = table_stream(spark, root, "receipt_events", files_per_trigger).select("tx_id", "pay_channel", "ts")
     return incremental.finalized_slices(
-        spark, {"orders": orders, "receipts": receipts}, job_folder(spark, "reconcile_payments_stream/slices", root),
+        spark, {"orders": orders, "receipts": receipts}, job_folder(spark, "reconcile_payments_stream/slices2", root),
         "1 millisecond", back="5 seconds", ahead="5 seconds",
         analyse=lambda rows: payments.reconcile_payments(rows["orders"], rows["receipts"]),
         anchor=F.coalesce(F.col("pay_ts"), F.col("receipt_ts")), partition_by=["status"], trigger=trigger)
@@ -163,7 +158,7 @@ def approx_unique_visitors_stream(spark: SparkSession, root: str, files_per_trig
     its hour's end is left out of that hour. Returns the latest counts."""
     configure(spark)
     stream = table_stream(spark, root, "user_behavior", files_per_trigger)
-    return incremental.visitor_counts(spark, stream, job_folder(spark, "approx_unique_visitors_stream", root),
+    return incremental.visitor_counts(spark, stream, job_folder(spark, "approx_unique_visitors_stream/positions", root),
                                       drop_late=True, trigger=trigger)
 
 
@@ -174,7 +169,7 @@ def visitor_count_table(spark: SparkSession, root: str, files_per_trigger: int |
     upserts the hours its new input touched."""
     configure(spark)
     stream = table_stream(spark, root, "user_behavior", files_per_trigger)
-    return incremental.visitor_counts(spark, stream, job_folder(spark, "visitor_count_table", root),
+    return incremental.visitor_counts(spark, stream, job_folder(spark, "visitor_count_table/positions", root),
                                       drop_late=False, trigger=trigger)
 
 
@@ -184,7 +179,7 @@ def url_traffic_stream(spark: SparkSession, root: str, files_per_trigger: int |
     sliding by 5 s, counts corrected for lines up to 60 s late (watermark
     1 s). Returns the latest count of every window."""
     configure(spark)
-    folder = job_folder(spark, "url_traffic_stream", root)
+    folder = job_folder(spark, "url_traffic_stream/deltas", root)
     incremental.url_traffic_updates(spark, table_stream(spark, root, "access_log", files_per_trigger),
                                     folder, trigger=trigger)
     return incremental.url_traffic_totals(spark, folder)
@@ -195,12 +190,50 @@ def url_traffic_corrections(spark: SparkSession, root: str, files_per_trigger: i
     """batch_id, url, window_end, view_count: the early and corrected counts
     the URL-traffic job emitted, one row per changed window per micro-batch."""
     configure(spark)
-    folder = job_folder(spark, "url_traffic_stream", root)
+    folder = job_folder(spark, "url_traffic_corrections/deltas", root)
     incremental.url_traffic_updates(spark, table_stream(spark, root, "access_log", files_per_trigger),
                                     folder, trigger=trigger)
     return incremental.url_traffic_emitted(spark, folder)
 
 
+def hot_urls_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None,
+                    trigger: dict | None = None) -> DataFrame:
+    """window_end, rank, url, view_count: top 3 URLs per 10-minute window
+    sliding by 5 s, ranked once the window closes: when the watermark (1 s) is
+    60 s past its end."""
+    configure(spark)
+    requests = ingest.parse_access_log(table_stream(spark, root, "access_log", files_per_trigger)).select("url", "ts")
+    return incremental.sliding_counts(
+        spark, requests, job_folder(spark, "hot_urls_stream", root), "ts", "10 minutes", "5 seconds", ["url"],
+        "view_count", delay="61 seconds", finish=web.rank_urls, trigger=trigger)
+
+
+def login_fail_triple_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None,
+                             trigger: dict | None = None) -> DataFrame:
+    """user_id, first_fail_ts, last_fail_ts, message: alerts for three
+    failures in a row within 2 s over out-of-order logins (watermark 5 s)."""
+    configure(spark)
+    logins = table_stream(spark, root, "login_events", files_per_trigger).select("user_id", "event_type", "ts")
+    return incremental.finalized_slices(
+        spark, {"logins": logins}, job_folder(spark, "login_fail_triple_stream", root), "5 seconds",
+        back="2 seconds", ahead="0 seconds",
+        analyse=lambda rows: security.login_fail_alerts(rows["logins"], max_fails=3), anchor=F.col("last_fail_ts"),
+        trigger=trigger)
+
+
+def order_timeouts_from_topic(spark: SparkSession, root: str, files_per_trigger: int | None = None,
+                              trigger: dict | None = None) -> DataFrame:
+    """Each created order as paid or timed out, from a stream of raw order
+    lines; malformed lines are dropped and don't move the watermark (1 ms)."""
+    configure(spark)
+    lines = table_stream(spark, root, "log_lines", files_per_trigger)
+    return incremental.finalized_slices(
+        spark, {"orders": ingest.parse_orders(lines).select("order_id", "event_type", "ts")},
+        job_folder(spark, "order_timeouts_from_topic", root), "1 millisecond", back="0 seconds", ahead="15 minutes",
+        analyse=lambda rows: payments.order_timeouts(rows["orders"]), anchor=F.col("create_ts"),
+        partition_by=["status"], trigger=trigger)
+
+
 def ingest_feed_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None,
                        trigger: dict | None = None) -> DataFrame:
     """Land the raw four-feed line stream into typed behaviour, login, order

@@ -15,11 +15,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from shoplens.session import path_exists
 from shoplens.sources.tables import SCHEMAS
 
 BATCH_COL = "batch_id"
@@ -69,10 +69,9 @@ def run(query_df: DataFrame, checkpoint: str, write: Callable[[DataFrame, int],
 def read_batches(spark: SparkSession, out: str, schema: T.StructType) -> DataFrame:
     """Every stored micro-batch output, with its batch id; empty before the first."""
     full = T.StructType(list(schema.fields) + [T.StructField(BATCH_COL, T.LongType())])
-    try:
-        return spark.read.schema(full).parquet(out)
-    except AnalysisException:
+    if not path_exists(spark, out):
         return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(out)
 
 
 def open_state(spark: SparkSession, checkpoint: str, operator_id: int = 0) -> DataFrame | None:
@@ -81,11 +80,6 @@ def open_state(spark: SparkSession, checkpoint: str, operator_id: int = 0) -> Da
     Rows are (key struct, value struct) as the operator keeps them. None when
     the query has committed no state yet.
     """
-    try:
-        state = (spark.read.format("statestore")
-                 .option("operatorId", operator_id)
-                 .load(checkpoint))
-        state.schema  # resolves now, so a missing store shows up here
-        return state
-    except Exception:
+    if not path_exists(spark, f"{checkpoint}/state/{operator_id}"):
         return None
+    return spark.read.format("statestore").option("operatorId", operator_id).load(checkpoint)

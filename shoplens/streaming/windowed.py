@@ -30,6 +30,9 @@ class WindowedJob:
     """How one windowed job groups, aggregates and finishes its windows.
 
     group: grouping columns after `window` (names in the stream).
+    counted: which rows count. The others still move the watermark: they share
+        one group per window, which is dropped when the window closes. (Spark
+        pushes a filter below the watermark, where dropped rows don't move it.)
     aggregate: (output column, aggregate expression, name of its buffer in state).
     finish: closed groups (window, group..., output column) -> result rows.
     """
@@ -41,6 +44,7 @@ class WindowedJob:
     group: tuple[str, ...]
     aggregate: tuple[str, Column, str]
     finish: Callable[[DataFrame], DataFrame]
+    counted: Column
 
     def window(self) -> Column:
         if self.slide:
@@ -49,10 +53,16 @@ class WindowedJob:
 
     def aggregated(self, stream: DataFrame) -> DataFrame:
         name, expr, _ = self.aggregate
+        keys = {key: F.when(F.col("_counted"), F.col(key)) for key in self.group}
         return (stream.withWatermark(self.ts, self.delay)
-                .groupBy(self.window(), *self.group)
+                .withColumn("_counted", F.coalesce(self.counted, F.lit(False))).withColumns(keys)
+                .groupBy(self.window(), "_counted", *self.group)
                 .agg(expr.alias(name)))
 
+    def finished(self, closed: DataFrame) -> DataFrame:
+        """Result rows of closed windows."""
+        return self.finish(closed.where("_counted").drop("_counted"))
+
     def from_state(self, state: DataFrame) -> DataFrame:
         """Open groups in the state store, shaped like the aggregated stream."""
         name, _, buffer = self.aggregate
@@ -63,14 +73,14 @@ def start(job: WindowedJob, stream: DataFrame, folder: str,
           trigger: dict | None = None) -> None:
     """Run the job; closed windows land under `<folder>/out`."""
     runner.run(job.aggregated(stream), f"{folder}/checkpoint",
-               runner.batch_writer(f"{folder}/out", job.finish), "append", trigger)
+               runner.batch_writer(f"{folder}/out", job.finished), "append", trigger)
 
 
 def final_result(spark: SparkSession, job: WindowedJob, stream: DataFrame, folder: str) -> DataFrame:
     """Closed windows as stored, plus the still-open windows finished from state."""
-    finished_schema = job.finish(job.aggregated(stream)).schema
+    finished_schema = job.finished(job.aggregated(stream)).schema
     emitted = runner.read_batches(spark, f"{folder}/out", finished_schema).drop(runner.BATCH_COL)
     state = runner.open_state(spark, f"{folder}/checkpoint")
     if state is None:
         return emitted
-    return emitted.unionByName(job.finish(job.from_state(state)))
+    return emitted.unionByName(job.finished(job.from_state(state)))

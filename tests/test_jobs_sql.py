@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from shoplens import jobs
-from shoplens.plans import behavior, marketing, payments, security, web
+from shoplens.plans import behavior, marketing, payments, security, shoppers, web
 from shoplens.sources import ingest
 
 from sqlcheck import assert_matches_sql, connect
@@ -54,6 +54,10 @@ CASES = {
     "reconcile_receipt_first": (jobs.reconcile_receipt_first, payments.RECONCILE_RECEIPT_FIRST_SQL),
     "reconcile_summary": (jobs.reconcile_summary, payments.RECONCILE_SUMMARY_SQL),
     "feed_publish": (jobs.feed_publish, jobs.FEED_PUBLISH_SQL),
+    "feed_rejects": (jobs.feed_rejects, ingest.FEED_REJECTS_SQL),
+    "visitor_sessions": (jobs.visitor_sessions, shoppers.VISITOR_SESSIONS_SQL),
+    "also_bought": (jobs.also_bought, shoppers.ALSO_BOUGHT_SQL),
+    "channel_funnel": (jobs.channel_funnel, marketing.CHANNEL_FUNNEL_SQL),
 }
 
 
@@ -67,4 +71,4 @@ def test_job_matches_sql(spark, data_dir, folder, name):
 
 def test_strict_ingest_fails_on_malformed_lines(spark, data_dir):
     with pytest.raises(Exception, match="(?i)malformed"):
-        jobs.ingest_behavior_strict(spark, f"{data_dir}/odd").collect()
+        jobs.ingest_behavior_strict(spark, f"{data_dir}/odd")  # before any row is returned

@@ -14,6 +14,7 @@ import pytest
 
 from pyspark.sql import functions as F
 
+from shoplens import jobs
 from shoplens.plans import behavior, marketing, payments, security, web
 from shoplens.sources import ingest
 from shoplens.streaming import jobs as streams
@@ -32,6 +33,10 @@ CASES = {
     "approx_unique_visitors_stream": (streams.approx_unique_visitors_stream, behavior.APPROX_UNIQUE_VISITORS_SQL),
     "visitor_count_table": (streams.visitor_count_table, behavior.APPROX_UNIQUE_VISITORS_SQL),
     "url_traffic_stream": (streams.url_traffic_stream, web.URL_TRAFFIC_SQL),
+    "hot_urls_stream": (streams.hot_urls_stream, web.HOT_URLS_SQL),
+    "login_fail_triple_stream": (streams.login_fail_triple_stream, security.LOGIN_FAIL_TRIPLE_SQL),
+    "order_timeouts_from_topic": (streams.order_timeouts_from_topic, jobs.ORDER_TIMEOUTS_FROM_FEED_SQL),
+    "hot_items_from_topic": (streams.hot_items_from_topic, jobs.HOT_ITEMS_FROM_FEED_SQL),
     "ingest_feed_stream": (streams.ingest_feed_stream, ingest.INGEST_BEHAVIOR_SQL),
 }
 
