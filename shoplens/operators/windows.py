@@ -10,9 +10,9 @@ Sliding windows with a high overlap (size / slide, 120 for 10 min / 5 s and
      +n at pane+slide and -n at pane+size+slide;
   3. a running total of those steps per key is the count of every window end
      between two steps; expand each step to the window ends up to the next.
-Nothing is copied before the shuffle, and the expansion happens once per
-output row. Running totals are bucketed by time (operators.prefix), so a hot
-key spreads over many tasks.
+Running totals are cut into time buckets, so a hot key spreads over many tasks:
+a pane whose windows reach into the next bucket enters that one at its start.
+The expansion happens once per output row.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.timebins import bin_start, duration_us, from_us, to_us
-from shoplens.operators.prefix import running_total
 
 # Above this many windows per row, sliding counts use the pane plan.
 PANE_PLAN_MIN_OVERLAP = 5
@@ -80,26 +79,23 @@ def _pane_sliding_count(df: DataFrame, ts: str, size_us: int, slide_us: int,
                         keys: list[str], name: str) -> DataFrame:
     pane = bin_start(to_us(F.col(ts)), slide_us)
     panes = df.groupBy(*keys, pane.alias("_pane")).agg(F.count(F.lit(1)).alias("_n"))
-    steps = panes.select(
-        *keys,
-        F.explode(F.array(
-            F.struct((F.col("_pane") + F.lit(slide_us)).alias("_e"), F.col("_n").alias("_d")),
-            F.struct((F.col("_pane") + F.lit(size_us + slide_us)).alias("_e"), (-F.col("_n")).alias("_d")),
-        )).alias("_s"),
-    ).select(*keys, "_s._e", "_s._d")
-    # Buckets are whole multiples of the slide and at least one window long,
-    # so a window count that is positive at a bucket's start always changes
-    # inside that bucket; a zero step at each bucket start carries it in.
+    # Buckets are whole multiples of the slide and at least one window long, so a pane lives in one or two.
     bucket_us = max(size_us, MIN_PANE_BUCKET_US)
     bucket_us = -(-bucket_us // slide_us) * slide_us
-    starts = (steps.select(*keys, (F.floor(F.col("_e") / F.lit(bucket_us)) * F.lit(bucket_us)).alias("_e"))
-              .distinct().withColumn("_d", F.lit(0).cast("bigint")))
-    totals = running_total(steps.unionByName(starts), keys, "_e", "_d", bucket_us, out="_count")
-    following = Window.partitionBy(*keys, "_bucket").orderBy("_e")
-    segment_end = F.coalesce(F.lead("_e").over(following),
-                             (F.col("_bucket") + F.lit(1)) * F.lit(bucket_us))
-    segments = (totals.withColumn("_until", segment_end)
-                .where(F.col("_count") > 0))
+    enters, leaves = F.col("_pane") + F.lit(slide_us), F.col("_pane") + F.lit(size_us + slide_us)
+    edge = bin_start(leaves, bucket_us)
+
+    def step(at: Column, change: Column) -> Column:
+        return F.struct(at.alias("_e"), change.alias("_d"), bin_start(at, bucket_us).alias("_bucket"))
+
+    steps = panes.select(*keys, F.explode(F.array_compact(F.array(
+        step(enters, F.col("_n")), step(leaves, -F.col("_n")),
+        F.when(edge > enters, step(edge, F.col("_n")))))).alias("_s")).select(*keys, "_s.*")
+    in_order = Window.partitionBy(*keys, "_bucket").orderBy("_e")
+    # The range frame counts all steps at one time together; the last of them carries the segment.
+    segments = (steps.withColumn("_count", F.sum("_d").over(in_order.rangeBetween(Window.unboundedPreceding, 0)))
+                .withColumn("_until", F.coalesce(F.lead("_e").over(in_order), F.col("_bucket") + F.lit(bucket_us)))
+                .where((F.col("_count") > 0) & (F.col("_until") > F.col("_e"))))
     ends = F.explode(F.sequence(F.col("_e"), F.col("_until") - F.lit(slide_us), F.lit(slide_us)))
     return segments.select(*keys, ends.alias("_end"), F.col("_count").alias(name)).select(
         *keys,

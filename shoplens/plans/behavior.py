@@ -8,7 +8,7 @@ result carries the exclusive `window_end`.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.hashing import DEFAULT_BITS, DEFAULT_SEED, bit_position
@@ -121,12 +121,12 @@ def repeat_visits(behavior: DataFrame, size: str = "1 hour", bits: int = DEFAULT
     """
     pos = positions(behavior, size, bits, seed)
     per_instant = pos.groupBy("window_end", "bit_position", "ts").agg(F.count(F.lit(1)).alias("_n"))
-    first_seen = pos.groupBy("window_end", "bit_position").agg(F.min("ts").alias("_first"))
-    repeats = (per_instant.join(first_seen, ["window_end", "bit_position"])
-               .withColumn("_copies", F.when(F.col("ts") > F.col("_first"), F.col("_n"))
-                           .otherwise(F.col("_n") - 1))
+    per_position = Window.partitionBy("window_end", "bit_position")
+    seen = per_instant.withColumn("_first", F.min("ts").over(per_position))
+    repeats = (seen.withColumn("_copies", F.when(F.col("ts") > F.col("_first"), F.col("_n"))
+                               .otherwise(F.col("_n") - 1))
                .where(F.col("_copies") > 0))
-    new_bits = (first_seen.groupBy("window_end", to_us(F.col("_first")).alias("_t"))
+    new_bits = (seen.where(F.col("ts") == F.col("_first")).groupBy("window_end", to_us(F.col("ts")).alias("_t"))
                 .agg(F.count(F.lit(1)).alias("_v")))
     probes = (repeats.select("window_end", to_us(F.col("ts")).alias("_t")).distinct()
               .withColumn("_v", F.lit(0).cast("bigint")))
