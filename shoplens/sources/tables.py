@@ -55,7 +55,24 @@ LOG_LINES = T.StructType([
     T.StructField("value", T.StringType()),
 ])
 
+TOPIC_MESSAGES = T.StructType([
+    T.StructField("offset", T.LongType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.LongType()),
+    T.StructField("value", T.StringType()),
+])
+
+TOPIC_COMMITS = T.StructType([
+    T.StructField("commit_id", T.LongType()),
+    T.StructField("group_id", T.StringType()),
+    T.StructField("topic", T.StringType()),
+    T.StructField("partition", T.LongType()),
+    T.StructField("next_offset", T.LongType()),
+])
+
 SCHEMAS = {
+    "topic_messages": TOPIC_MESSAGES,
+    "topic_commits": TOPIC_COMMITS,
     "user_behavior": USER_BEHAVIOR,
     "access_log": ACCESS_LOG,
     "marketing_events": MARKETING_EVENTS,

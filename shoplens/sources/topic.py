@@ -52,3 +52,23 @@ def from_messages(messages: DataFrame) -> DataFrame:
         F.col("partition"),
         F.col("offset"),
     )
+
+
+def start_positions(messages: DataFrame, commits: DataFrame, group: str) -> DataFrame:
+    """topic, partition, next_offset: where a group of readers starts in a recorded topic.
+
+    The last stored position holds, also one that goes back. Without one, a
+    partition starts behind its newest message.
+    """
+    stored = commits.where(F.col("group_id") == group).groupBy("topic", "partition").agg(
+        F.max_by("next_offset", "commit_id").alias("_stored"))
+    newest = messages.groupBy("topic", "partition").agg((F.max("offset") + 1).alias("_newest"))
+    return newest.join(stored, ["topic", "partition"], "full").select(
+        "topic", "partition", F.coalesce("_stored", "_newest").alias("next_offset"))
+
+
+# Reference SQL (DuckDB) for the tests: what a group finds at its first start.
+FEED_SUBSCRIBE_SQL = """
+WITH p AS (SELECT topic, partition, arg_max(next_offset, commit_id) AS start
+           FROM topic_commits WHERE group_id = 'consumer-group' GROUP BY ALL)
+SELECT m.topic, m.partition, m."offset", m.value FROM topic_messages m JOIN p USING (topic, partition) WHERE m."offset" >= start"""

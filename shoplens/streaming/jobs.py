@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from shoplens.plans import payments, security, web
 from shoplens.plans.marketing import TOTAL_BEHAVIOR, TOTAL_CHANNEL, is_counted
-from shoplens.session import configure, job_folder
-from shoplens.sources import ingest
+from shoplens.session import configure, job_folder, path_exists
+from shoplens.sources import ingest, topic
+from shoplens.sources.tables import read_table
 from shoplens.streaming import behavior as stream_behavior
 from shoplens.streaming import incremental, runner, windowed
 from shoplens.streaming.runner import table_stream
@@ -234,6 +235,26 @@ def order_timeouts_from_topic(spark: SparkSession, root: str, files_per_trigger:
         partition_by=["status"], trigger=trigger)
 
 
+def feed_subscribe(spark: SparkSession, root: str, group: str = "consumer-group", files_per_trigger: int | None = None,
+                   trigger: dict | None = None) -> DataFrame:
+    """topic, partition, offset, value: recorded messages that `group` has not
+    read yet, as a stream of text. Where each partition starts is settled at
+    the first start and kept, so messages that arrive later are all read."""
+    configure(spark)
+    folder = job_folder(spark, f"feed_subscribe/{group}", root)
+    starts = f"{folder}/positions"
+    if not path_exists(spark, f"{starts}/_SUCCESS"):
+        topic.start_positions(read_table(spark, root, "topic_messages"), read_table(spark, root, "topic_commits"),
+                              group).write.mode("overwrite").parquet(starts)
+    positions = spark.read.schema("topic string, partition bigint, next_offset bigint").parquet(starts)
+    messages = table_stream(spark, root, "topic_messages", files_per_trigger)
+    unread = (messages.join(positions, ["topic", "partition"], "left")
+              .where(F.coalesce(F.col("offset") >= F.col("next_offset"), F.lit(True)))
+              .select("topic", "partition", "offset", "value"))
+    runner.run(unread, f"{folder}/checkpoint", runner.batch_writer(f"{folder}/out", lambda batch: batch), "append", trigger)
+    return runner.read_batches(spark, f"{folder}/out", unread.schema).drop(runner.BATCH_COL)
+
+
 def ingest_feed_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None,
                        trigger: dict | None = None) -> DataFrame:
     """Land the raw four-feed line stream into typed behaviour, login, order

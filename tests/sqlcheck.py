@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 TABLES = ["user_behavior", "access_log", "marketing_events", "login_events", "order_events",
-          "receipt_events", "log_lines"]
+          "receipt_events", "log_lines", "topic_messages", "topic_commits"]
 
 
 def connect(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -87,6 +87,16 @@ def test_lines_up_to_a_minute_late_still_count(spark, tmp_path):
             assert [r.view_count for r in got if r.e == int(at(600).timestamp())] == [total]
 
 
+def test_subscription_reads_on_from_stored_positions(spark, tmp_path):
+    message = lambda o, p: {"offset": o, "topic": "t", "partition": p, "value": f"line {o}"}
+    commit = lambda i, group, p, o: {"commit_id": i, "group_id": group, "topic": "t", "partition": p, "next_offset": o}
+    _batches(tmp_path, "topic_commits", [[commit(1, "consumer-group", 0, 9), commit(2, "consumer-group", 0, 3), commit(3, "other", 1, 0)]])
+    root = _batches(tmp_path, "topic_messages", [[message(1, 0), message(3, 0), message(5, 0), message(6, 1)]])
+    assert sorted(r.offset for r in streams.feed_subscribe(spark, root).collect()) == [3, 5]
+    pq.write_table(pa.Table.from_pylist([message(7, 1), message(8, 2)]), f"{root}/topic_messages.parquet/part-001.parquet")
+    assert sorted(r.offset for r in streams.feed_subscribe(spark, root).collect()) == [3, 5, 7, 8]
+
+
 def test_results_stay_readable_after_a_rerun(spark, tmp_path):
     root = _batches(tmp_path, "user_behavior", [[view(1)]])
     first = jobs.page_views(spark, root)
