@@ -2,8 +2,10 @@
 
 N-grams are ordered globally by hash, and the order is cut into fragments.
 Two sets of limited difference can't differ in all fragments, so texts that
-agree in a whole fragment are candidates. Overlaps are counted fragment by
-fragment, each fragment a partition of its own, and summed per pair.
+agree in whole fragments are candidates; those that only share a common passage
+agree in too few of them. For the candidates the order is cut into a few
+larger fragments, what overlaps is found in each apart from the others, and the
+parts are summed per pair.
 
 A large group of near copies isn't compared pair by pair. Each fragment's
 texts are compared with one leader, the most central of them. Two texts that
@@ -17,13 +19,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.llm import bitmap
 from shoplens.llm.components import connected_components
 from shoplens.llm.words import gram_hashes, mix, text_words
 from shoplens.llm.workspace import Workspace
 
+# Fragments in which candidates are compared.
+PARTS = 8
 # Sizes are grouped in classes of this ratio; a class has one number of fragments.
 _CLASS_RATIO = 1.5
 
@@ -32,10 +38,11 @@ def _size_class(n: int) -> int:
     return int(np.log(n) / np.log(_CLASS_RATIO) + 1e-9)
 
 
-def _fragments(size_class: int, percent: int) -> int:
-    """One more fragment than two similar sets of the class can have differences."""
+def _fragments(size_class: int, percent: int) -> tuple[int, int]:
+    """Number of fragments, and in how many two similar sets of the class may differ."""
     largest = int(_CLASS_RATIO ** (size_class + 1)) + 1
-    return 2 * largest * (100 - percent) // (100 + percent) + 1
+    differing = 2 * largest * (100 - percent) // (100 + percent)
+    return differing + differing // 4 + 2, differing
 
 
 def _classes(n: int, percent: int) -> list[int]:
@@ -59,17 +66,23 @@ def _cut(shingles: np.ndarray, fragments: int) -> np.ndarray:
     return np.searchsorted(part, np.arange(fragments + 1, dtype=np.uint64))
 
 
-def _fragment_keys(shingles: np.ndarray, size_class: int, percent: int) -> np.ndarray:
-    """A key for the contents of each fragment."""
-    fragments = _fragments(size_class, percent)
+def _fragment_keys(shingles: np.ndarray, size_class: int, percent: int) -> dict:
+    """A key for the contents of each fragment, and how many of the rarest keys find every similar set.
+
+    All but `differing` keys are shared with a similar set, so the rarest
+    `differing` + 1 keys of the one meet those of the other.
+    """
+    fragments, differing = _fragments(size_class, percent)
     edges = _cut(shingles, fragments)
     total = np.zeros(len(shingles) + 1, dtype=np.uint64)
     np.cumsum(mix(shingles), out=total[1:])
     place = np.uint64(size_class << 32) + np.arange(fragments, dtype=np.uint64)
-    keys = mix((total[edges[1:]] - total[edges[:-1]]) ^ mix(place + np.uint64(1)))
+    keys = mix((total[edges[1:]] - total[edges[:-1]]) ^ mix(place + np.uint64(1))).view(np.int64)
     filled = edges[1:] > edges[:-1]
-    # With fewer filled fragments than two sets may differ in, agreeing empty ones count too.
-    return keys[filled] if filled.sum() >= fragments else keys
+    if filled.sum() > differing:
+        return {"size_class": size_class, "rarest": differing + 1, "keys": keys[filled]}
+    # So few are filled that a similar set may share empty ones only.
+    return {"size_class": size_class, "rarest": fragments, "keys": keys}
 
 
 def _signatures(n: int, percent: int):
@@ -82,32 +95,32 @@ def _signatures(n: int, percent: int):
                     shingles = shingle_set(words.of(i), n)
                     sizes.append(len(shingles))
                     digests.append((int(shingles.sum(dtype=np.uint64)), int(mix(shingles ^ np.uint64(1)).sum(dtype=np.uint64))))
-                    keys.append([{"size_class": c, "keys": _fragment_keys(shingles, c, percent).view(np.int64)}
-                                 for c in _classes(len(shingles), percent)] if len(shingles) else [])
+                    keys.append([_fragment_keys(shingles, c, percent) for c in _classes(len(shingles), percent)]
+                                if len(shingles) else [])
                 digest = np.array(digests, dtype=np.uint64).view(np.int64)
                 yield pa.RecordBatch.from_arrays([
                     ids[row:row + len(sizes)], pa.array(sizes, pa.int64()), pa.array(digest[:, 0]), pa.array(digest[:, 1]),
-                    pa.array(keys, pa.list_(pa.struct([("size_class", pa.int32()), ("keys", pa.list_(pa.int64()))]))),
+                    pa.array(keys, pa.list_(pa.struct([("size_class", pa.int32()), ("rarest", pa.int32()),
+                                                       ("keys", pa.list_(pa.int64()))]))),
                 ], names=["id", "n_shingles", "digest1", "digest2", "classes"])
     return run
 
 
-def _tokens(n: int, percent: int):
-    """Rows (id, size_class, fragment, tokens) with every fragment of each text's set."""
+def _tokens(n: int, wanted: Broadcast):
+    """Rows (id, part, tokens) with every part of each set whose hashed id is in the bitmap."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column(0)
+            batch = batch.take(np.flatnonzero(bitmap.holds(wanted.value, bitmap.place(batch.column(2).to_numpy().view(np.uint64)))))
             for row, words in text_words(batch.column(1), lower=True):
-                for i in range(len(words.first) - 1):
-                    shingles = shingle_set(words.of(i), n)
-                    for c in _classes(len(shingles), percent) if len(shingles) else ():
-                        count = _fragments(c, percent)
-                        tokens = pa.ListArray.from_arrays(
-                            pa.array(_cut(shingles, count), pa.int32()), pa.array(shingles.view(np.int64)))
-                        yield pa.RecordBatch.from_arrays([
-                            pa.array([ids[row + i].as_py()] * count, ids.type), pa.array([c] * count, pa.int32()),
-                            pa.array(range(count), pa.int32()), tokens,
-                        ], names=["id", "size_class", "fragment", "tokens"])
+                sets = [shingle_set(words.of(i), n) for i in range(len(words.first) - 1)]
+                edges = [_cut(shingles, PARTS) for shingles in sets]
+                sizes = np.diff(edges, axis=1).reshape(-1)
+                yield pa.RecordBatch.from_arrays([
+                    batch.column(0).slice(row, len(sets)).take(np.repeat(np.arange(len(sets)), PARTS)),
+                    pa.array(np.tile(np.arange(PARTS, dtype=np.int32), len(sets))),
+                    pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)), pa.int32()),
+                                             pa.array(np.concatenate(sets).view(np.int64))),
+                ], names=["id", "part", "tokens"])
     return run
 
 
@@ -129,75 +142,87 @@ def join_near_copies(docs: DataFrame, *, words: int = 5, percent: int = 80,
     id_type = texts.schema["id"].dataType.simpleString()
     sets = work.land(texts.mapInArrow(_signatures(words, percent), (
         f"id {id_type}, n_shingles bigint, digest1 bigint, digest2 bigint, "
-        "classes array<struct<size_class:int,keys:array<bigint>>>")), "sets")
+        "classes array<struct<size_class:int,rarest:int,keys:array<bigint>>>")), "sets")
 
     # Equal sets are one node, named by its smallest id.
     same = ["n_shingles", "digest1", "digest2"]
-    nodes = sets.where("n_shingles > 0").groupBy(*same).agg(F.min("id").alias("node"), F.any_value("classes").alias("classes"))
-    nodes = work.land(nodes, "nodes")
-    keys = (nodes.select("node", F.explode("classes").alias("c"))
-            .select("node", F.col("c.size_class").alias("size_class"), F.explode("c.keys").alias("key")))
-    links = _links(work, texts, keys, nodes.select("node", "n_shingles"), words, percent, id_type)
+    nodes = work.land(sets.where("n_shingles > 0").groupBy(*same).agg(
+        F.min("id").alias("node"), F.any_value("classes").alias("classes")), "nodes")
+    names = work.land(sets.drop("classes"), "names")
+    work.drop("sets")
+    pairs = _candidates(work, nodes.select("node", F.explode("classes").alias("c")).select("node", "c.*"))
+    nodes = work.land(nodes.drop("classes"), "sizes")
+    work.drop("nodes")
+    links = _links(work, texts, pairs, nodes.select("node", "n_shingles"), words, percent, id_type)
 
     classes = connected_components(links.select(F.col("x").alias("a"), F.col("y").alias("b")))
     named = nodes.select(*same, "node").join(classes, "node", "left").select(
         *same, F.coalesce("component", "node").alias("component_id"))
-    return sets.drop("classes").join(named, same, "left").select(
+    return names.join(named, same, "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component_id", "id").alias("component_id"))
 
 
-def _links(work: Workspace, texts: DataFrame, keys: DataFrame, sizes: DataFrame, words: int, percent: int,
-           id_type: str) -> DataFrame:
-    """Pairs (x, y) of similar nodes that connect all that similarity connects."""
+def _candidates(work: Workspace, classes: DataFrame) -> DataFrame:
+    """Pairs (x, leader): every node that shares one of its rarest fragments, with that fragment's leader."""
+    keys = classes.select("node", "size_class", F.explode("keys").alias("key"))
     shared = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     members = work.land(keys.join(shared, "key"), "members")
-    central = members.groupBy("node").agg(F.sum("members").alias("rank"))
-    leaders = members.join(central, "node").groupBy("key").agg(
-        F.max(F.struct("rank", "node"))["node"].alias("leader"))
-    pairs = members.join(leaders, "key").where("node <> leader").select("size_class", F.col("node").alias("x"), "leader").distinct()
+    # Keys that no other node has are the rarest of all: they take up the first places.
+    own = Window.partitionBy("node", "size_class")
+    place = F.row_number().over(own.orderBy("members", "key")) + F.col("n_keys") - F.count("*").over(own)
+    limits = classes.select("node", "size_class", "rarest", F.size("keys").alias("n_keys"))
+    rarest = work.land(members.join(limits, ["node", "size_class"]).withColumn("place", place)
+                       .where("place <= rarest").select("node", "key", "members"), "rarest")
+    central = rarest.groupBy("node").agg(F.sum("members").alias("rank"))
+    leaders = rarest.join(central, "node").groupBy("key").agg(F.max(F.struct("rank", "node"))["node"].alias("leader"))
+    pairs = rarest.join(leaders, "key").where("node <> leader").select(F.col("node").alias("x"), "leader").distinct()
     pairs = work.land(pairs, "pairs")
+    work.drop("members", "rarest")
+    return pairs
+
 
-    needed = pairs.select(F.col("x").alias("id")).union(pairs.select("leader")).distinct()
-    tokens = work.land(texts.join(needed, "id", "left_semi").mapInArrow(
-        _tokens(words, percent), f"id {id_type}, size_class int, fragment int, tokens array<bigint>"), "tokens")
+def _links(work: Workspace, texts: DataFrame, pairs: DataFrame, sizes: DataFrame, words: int, percent: int,
+           id_type: str) -> DataFrame:
+    """Pairs (x, y) of similar nodes that connect all that similarity connects."""
+    needed = pairs.select(F.col("x").alias("id")).union(pairs.select("leader"))
+    wanted = texts.sparkSession.sparkContext.broadcast(bitmap.build(needed.select(F.xxhash64("id").alias("hash")), "hash"))
+    tokens = work.land(texts.withColumn("hash", F.xxhash64("id")).mapInArrow(
+        _tokens(words, wanted), f"id {id_type}, part int, tokens array<bigint>").dropDuplicates(["id", "part"]), "tokens")
     mine = tokens.withColumnRenamed("id", "x")
-    theirs = tokens.select(F.col("id").alias("leader"), "size_class", "fragment", F.col("tokens").alias("others"))
-    # Each fragment is compared apart from the rest: what differs there, and so how much overlaps.
-    parts = pairs.join(mine, ["x", "size_class"]).join(theirs, ["leader", "size_class", "fragment"]).select(
-        "size_class", "leader", "x", (F.size("tokens") + F.size("others")).alias("both"),
-        F.concat(F.array_except("tokens", "others"), F.array_except("others", "tokens")).alias("apart"))
-    totals = parts.groupBy("size_class", "leader", "x").agg(
-        F.sum(F.size("apart")).alias("apart"), F.sum("both").alias("both"))
-    totals = work.land(totals, "totals")
-    by_leader = totals.where(_similar(F.col("both"), F.col("apart"), percent)).select("x", F.col("leader").alias("y"))
+    theirs = tokens.select(F.col("id").alias("leader"), "part", F.col("tokens").alias("others"))
+    # What a text and its leader don't share, part by part; a pair of nodes differs in one at least.
+    parts = pairs.join(mine, "x").join(theirs, ["leader", "part"]).select("leader", "x", F.concat(
+        F.array_except("tokens", "others"), F.array_except("others", "tokens")).alias("apart"))
+    parts = work.land(parts.where(F.size("apart") > 0), "parts")
+    work.drop("tokens")
+    x_size, leader_size = sizes.toDF("x", "x_size"), sizes.toDF("leader", "leader_size")
+    totals = (parts.groupBy("leader", "x").agg(F.sum(F.size("apart")).alias("n_apart"))
+              .join(x_size, "x").join(leader_size, "leader"))
+    similar = _similar(F.col("x_size") + F.col("leader_size"), F.col("n_apart"), percent)
+    totals = work.land(totals.withColumn("unlike", ~similar), "totals")
+    by_leader = totals.where("not unlike").select("x", F.col("leader").alias("y"))
 
     # What is left: pairs of which one doesn't match the leader. With x unlike the leader and the pair
     # alike, the pair shares at least `least` of y's differences, so one of y's first ones is x's too.
-    x_size, leader_size = sizes.toDF("x", "x_size"), sizes.toDF("leader", "leader_size")
-    family = (totals.join(x_size, "x").join(leader_size, "leader")
-              .withColumn("unlike", ~_similar(F.col("both"), F.col("apart"), percent)))
-    open_leaders = family.groupBy("size_class", "leader").agg(
-        F.count("*").alias("n"), F.max("unlike").alias("any")).where("n > 1 and any").select("size_class", "leader")
-    family = work.land(family.join(open_leaders, ["size_class", "leader"]), "family")
-    same = ["size_class", "leader"]
-    apart = work.land(parts.join(open_leaders, same).select(*same, "x", F.explode("apart").alias("token")), "apart")
-    frequency = apart.groupBy(*same, "token").agg(F.count("*").alias("df")).where("df > 1")
+    open_leaders = totals.groupBy("leader").agg(
+        F.count("*").alias("n"), F.max("unlike").alias("any")).where("n > 1 and any").select("leader")
+    family = totals.join(open_leaders, "leader")
+    apart = work.land(parts.join(open_leaders, "leader").select("leader", "x", F.explode("apart").alias("token")), "apart")
+    frequency = apart.groupBy("leader", "token").agg(F.count("*").alias("df")).where("df > 1")
     # A difference that nobody shares comes first in the order but can't match anyone.
-    ranked = apart.join(frequency, [*same, "token"]).join(
-        family.select(*same, "x", "apart", "x_size", "leader_size", "unlike").withColumnRenamed("apart", "n_apart"),
-        [*same, "x"])
+    ranked = apart.join(frequency, ["leader", "token"]).join(family, ["leader", "x"])
     surplus = F.floor((F.col("leader_size") - F.col("x_size")) * (100 - percent) / F.lit(float(100 + percent))) + 1
     least = F.greatest(F.lit(1), F.ceil((F.col("n_apart") + surplus) / 2))
-    known = F.count("*").over(Window.partitionBy(*same, "x"))
-    place = F.row_number().over(Window.partitionBy(*same, "x").orderBy("df", "token")) + F.col("n_apart") - known
-    ranked = ranked.withColumn("first", place <= F.col("n_apart") - least + 1)
-    index = ranked.where("first").select(*same, "token", F.col("x").alias("y"))
-    probe = ranked.where("unlike").select(*same, "token", "x")
-    found = probe.join(index, [*same, "token"]).where("x <> y").select(*same, "x", "y").distinct()
-
-    differences = apart.groupBy(*same, "x").agg(F.collect_list("token").alias("tokens"))
-    found = (found.join(differences.withColumnRenamed("tokens", "x_apart"), [*same, "x"])
-             .join(differences.select(*same, F.col("x").alias("y"), F.col("tokens").alias("y_apart")), [*same, "y"])
+    own = Window.partitionBy("leader", "x")
+    place = F.row_number().over(own.orderBy("df", "token")) + F.col("n_apart") - F.count("*").over(own)
+    ranked = work.land(ranked.withColumn("first", place <= F.col("n_apart") - least + 1)
+                       .where("first or unlike").select("leader", "token", "x", "first", "unlike"), "ranked")
+    index = ranked.where("first").select("leader", "token", F.col("x").alias("y"))
+    found = (ranked.where("unlike").select("leader", "token", "x").join(index, ["leader", "token"])
+             .where("x <> y").select("leader", "x", "y").distinct())
+
+    differences = apart.groupBy("leader", "x").agg(F.collect_list("token").alias("x_apart"))
+    found = (found.join(differences, ["leader", "x"]).join(differences.toDF("leader", "y", "y_apart"), ["leader", "y"])
              .join(x_size, "x").join(sizes.toDF("y", "y_size"), "y"))
     between = F.size("x_apart") + F.size("y_apart") - 2 * F.size(F.array_intersect("x_apart", "y_apart"))
     direct = found.where(_similar(F.col("x_size") + F.col("y_size"), between, percent)).select("x", "y")
