@@ -11,7 +11,6 @@ executor costs a re-read rather than a rerun.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoplens.plans import behavior, marketing, operations, payments, security, shoppers, web
 from shoplens.session import configure, job_folder

@@ -129,3 +129,15 @@ def test_page_views_from_a_text_file(spark, tmp_path):
     events = ingest.parse_behavior(tables.read_lines(spark, str(path)))
     assert [r.pv_count for r in behavior.page_views(events).collect()] == [1]
     assert events.count() == 2
+
+
+def test_page_views_over_arriving_text_files(spark, tmp_path):
+    from shoplens.streaming import behavior, windowed
+    (tmp_path / "logs").mkdir()
+    job, folder = behavior.page_views_job(size="1 minute"), str(tmp_path / "job")
+    for name, second in (("a.log", 5), ("b.log", 65)):
+        (tmp_path / "logs" / name).write_text(f"1,2,3,pv,{int(at(second).timestamp())}\n,,\n")
+        stream = ingest.parse_behavior(tables.stream_lines(spark, str(tmp_path / "logs")))
+        windowed.start(job, stream, folder)
+    got = windowed.final_result(spark, job, stream, folder).selectExpr("unix_timestamp(window_end) AS e", "pv_count").collect()
+    assert {(r.e, r.pv_count) for r in got} == {(int(at(60).timestamp()), 1), (int(at(120).timestamp()), 1)}
