@@ -216,10 +216,16 @@ def _links(work: Workspace, texts: DataFrame, pairs: DataFrame, sizes: DataFrame
     own = Window.partitionBy("leader", "x")
     place = F.row_number().over(own.orderBy("df", "token")) + F.col("n_apart") - F.count("*").over(own)
     ranked = work.land(ranked.withColumn("first", place <= F.col("n_apart") - least + 1)
-                       .where("first or unlike").select("leader", "token", "x", "first", "unlike"), "ranked")
-    index = ranked.where("first").select("leader", "token", F.col("x").alias("y"))
-    found = (ranked.where("unlike").select("leader", "token", "x").join(index, ["leader", "token"])
-             .where("x <> y").select("leader", "x", "y").distinct())
+                       .withColumn("place", place).where("first or unlike")
+                       .select("leader", "token", "x", "place", "n_apart", "x_size", "first", "unlike"), "ranked")
+    index = ranked.where("first").select("leader", "token", F.col("x").alias("y"), F.col("place").alias("y_place"),
+                                         F.col("n_apart").alias("y_apart"), F.col("x_size").alias("y_size"))
+    # From a pair's first common difference on, both must have enough differences left to share.
+    most = F.floor((F.col("x_size") + F.col("y_size")) * (100 - percent) / F.lit(100 + percent) + 1e-6)
+    left = F.least(F.col("n_apart") - F.col("place"), F.col("y_apart") - F.col("y_place")) + 1
+    found = (ranked.where("unlike").join(index, ["leader", "token"])
+             .where((F.col("x") != F.col("y")) & (2 * left >= F.col("n_apart") + F.col("y_apart") - most))
+             .select("leader", "x", "y").distinct())
 
     differences = apart.groupBy("leader", "x").agg(F.collect_list("token").alias("x_apart"))
     found = (found.join(differences, ["leader", "x"]).join(differences.toDF("leader", "y", "y_apart"), ["leader", "y"])
