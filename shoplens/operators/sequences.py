@@ -30,6 +30,18 @@ def _bucket_width(within_us: int, bucket: str) -> int:
     return max(duration_us(bucket), within_us)
 
 
+def _in_buckets(rows: DataFrame, us: Column, width: int, context: Column, step: int) -> DataFrame:
+    """Place each row in its own time bucket (`_own`), and where `context` holds also in the one `step` away.
+
+    The rows are read once and copied in place.
+    """
+    bucket = F.floor(us / F.lit(width))
+    own = F.struct(bucket.alias("_bucket"), F.lit(True).alias("_own"))
+    near = F.struct((bucket + F.lit(step)).alias("_bucket"), F.lit(False).alias("_own"))
+    placed = rows.withColumn("_at", F.explode(F.when(context, F.array(own, near)).otherwise(F.array(own))))
+    return placed.select(*rows.columns, "_at._bucket", "_at._own")
+
+
 def with_predecessors(events: DataFrame, keys: list[str], ts: str, order: list[str],
                       n: int, within: str, cols: list[str], bucket: str = DEFAULT_BUCKET) -> DataFrame:
     """Add, for every event, columns `_p{i}_{c}` (i = 1..n) holding column c of
@@ -42,12 +54,8 @@ def with_predecessors(events: DataFrame, keys: list[str], ts: str, order: list[s
     within_us = duration_us(within)
     width = _bucket_width(within_us, bucket)
     us = to_us(F.col(ts))
-    own = events.withColumn("_bucket", F.floor(us / F.lit(width))).withColumn("_own", F.lit(True))
     # Rows near the end of a bucket are also context for the next bucket.
-    context = (events.where(F.pmod(us, F.lit(width)) > F.lit(width - within_us))
-               .withColumn("_bucket", F.floor(us / F.lit(width)) + 1)
-               .withColumn("_own", F.lit(False)))
-    both = own.unionByName(context)
+    both = _in_buckets(events, us, width, F.pmod(us, F.lit(width)) > F.lit(width - within_us), 1)
     w = Window.partitionBy(*keys, "_bucket").orderBy(F.col(ts), *[F.col(c) for c in order])
     lagged = both.select(
         "*",
@@ -180,14 +188,11 @@ def followed_by(starts: DataFrame, ends: DataFrame, keys: list[str], ts: str, wi
     us = to_us(F.col(ts))
     start_cols = starts.columns
     a = starts.withColumn("_kind", F.lit(0)).withColumn("_bucket", F.floor(us / F.lit(width)))
-    b_rows = ends.select(*keys, ts).withColumn("_kind", F.lit(1))
-    b_own = b_rows.withColumn("_bucket", F.floor(us / F.lit(width)))
     # Ends early in a bucket may be the answer for starts late in the one before.
-    b_ctx = (b_rows.where(F.pmod(us, F.lit(width)) < F.lit(within_us))
-             .withColumn("_bucket", F.floor(us / F.lit(width)) - 1))
+    b = _in_buckets(ends.select(*keys, ts), us, width, F.pmod(us, F.lit(width)) < F.lit(within_us), -1)
     filler = [F.lit(None).cast(starts.schema[c].dataType).alias(c)
               for c in start_cols if c not in keys and c != ts]
-    b_all = b_own.unionByName(b_ctx).select(*keys, ts, *filler, "_kind", "_bucket")
+    b_all = b.withColumn("_kind", F.lit(1)).select(*keys, ts, *filler, "_kind", "_bucket")
     both = a.select(*keys, ts, *[c for c in start_cols if c not in keys and c != ts], "_kind", "_bucket") \
         .unionByName(b_all)
     # Descending running frame: each row sees every later row, ends before
