@@ -75,14 +75,32 @@ def sliding_count(df: DataFrame, ts: str, size: str, slide: str,
     return _pane_sliding_count(counted, ts, size_us, slide_us, keys, name)
 
 
+def count_panes(df: DataFrame, ts: str, slide: str, keys: list[str]) -> DataFrame:
+    """keys..., _pane (its start in microseconds), _n: rows per key and slide-sized pane."""
+    pane = bin_start(to_us(F.col(ts)), duration_us(slide))
+    return df.groupBy(*keys, pane.alias("_pane")).agg(F.count(F.lit(1)).alias("_n"))
+
+
 def _pane_sliding_count(df: DataFrame, ts: str, size_us: int, slide_us: int,
                         keys: list[str], name: str) -> DataFrame:
-    pane = bin_start(to_us(F.col(ts)), slide_us)
-    panes = df.groupBy(*keys, pane.alias("_pane")).agg(F.count(F.lit(1)).alias("_n"))
+    return windows_of_panes(count_panes(df, ts, f"{slide_us} microseconds", keys), size_us, slide_us, keys, name)
+
+
+def windows_of_panes(panes: DataFrame, size_us: int, slide_us: int, keys: list[str], name: str,
+                     after: str | None = None) -> DataFrame:
+    """keys..., window_start, window_end, name: sliding counts from counted panes.
+
+    A pane counts in every window that holds it; with `after`, a column in
+    microseconds, only in those that end later than that.
+    """
     # Buckets are whole multiples of the slide and at least one window long, so a pane lives in one or two.
     bucket_us = max(size_us, MIN_PANE_BUCKET_US)
     bucket_us = -(-bucket_us // slide_us) * slide_us
     enters, leaves = F.col("_pane") + F.lit(slide_us), F.col("_pane") + F.lit(size_us + slide_us)
+    if after:
+        next_end = bin_start(F.col(after), slide_us) + F.lit(slide_us)
+        enters = F.greatest(enters, next_end)
+        panes = panes.where(F.coalesce(next_end < leaves, F.lit(True)))
     edge = bin_start(leaves, bucket_us)
 
     def step(at: Column, change: Column) -> Column:

@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from shoplens.functions.hashing import DEFAULT_BITS, DEFAULT_SEED
 from shoplens.functions.timebins import duration_us
-from shoplens.operators.windows import sliding_count
+from shoplens.operators.windows import count_panes, sliding_count, windows_of_panes
 from shoplens.plans import behavior as behavior_plans
 from shoplens.session import path_exists
 from shoplens.sources import ingest
@@ -106,6 +106,11 @@ URL_COUNT_SCHEMA = T.StructType([T.StructField("url", T.StringType()),
                                  T.StructField("window_end", T.TimestampType()),
                                  T.StructField("view_count", T.LongType())])
 
+# One row per URL and pane of a micro-batch; the pane counts only in windows that end after `_after`.
+PANE_SCHEMA = T.StructType([T.StructField("url", T.StringType()), T.StructField("_pane", T.LongType()),
+                            T.StructField("_n", T.LongType()), T.StructField("_after", T.LongType()),
+                            T.StructField("_hour", T.LongType())])
+
 
 def url_traffic_updates(spark: SparkSession, lines: DataFrame, folder: str, size: str = "10 minutes",
                         slide: str = "5 seconds", delay: str = "1 second", lateness: str = "60 seconds",
@@ -113,39 +118,46 @@ def url_traffic_updates(spark: SparkSession, lines: DataFrame, folder: str, size
     """Per-URL sliding-window counts, refreshed with every micro-batch.
 
     A batch's parsed lines add to every window holding them whose end plus
-    `lateness` lies after the batch's watermark; those additions are stored
-    as `deltas/batch_id=<n>`. The batch then emits, under `out/`, the
-    corrected total of every window it changed.
+    `lateness` lies after the batch's watermark. They are stored as counts per
+    pane under `panes/_hour=<h>`. The batch then emits, under `out/`, the
+    corrected total of every window it changed, from the panes of the hours
+    that these windows reach back to.
     """
-    lateness_us = duration_us(lateness)
+    size_us, slide_us, lateness_us = duration_us(size), duration_us(slide), duration_us(lateness)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        requests = ingest.parse_access_log(batch).select("url", "ts")
+        requests = ingest.parse_access_log(batch).select("url", "ts").persist()
         record_progress(requests, "ts", folder, batch_id)
         watermark = batch_watermark(spark, folder, batch_id, delay)
-        deltas = sliding_count(requests, "ts", size, slide, keys=["url"], name="view_count")
-        if watermark is not None:
-            deltas = deltas.where(F.unix_micros("window_end") + F.lit(lateness_us) > F.lit(watermark))
-        (deltas.select("url", "window_end", F.col("view_count").cast("bigint"))
-         .write.mode("overwrite").parquet(f"{folder}/deltas/{runner.BATCH_COL}={batch_id}"))
-        stored = runner.read_batches(spark, f"{folder}/deltas", URL_COUNT_SCHEMA)
-        changed = stored.where(F.col(runner.BATCH_COL) == batch_id).select("url", "window_end")
-        if watermark is not None:
-            # Windows closed before this batch can no longer change.
-            stored = stored.where(F.unix_micros("window_end") + F.lit(lateness_us) > F.lit(watermark))
-        totals = (stored.where(F.col(runner.BATCH_COL) <= batch_id)
-                  .join(changed, ["url", "window_end"], "left_semi")
-                  .groupBy("url", "window_end").agg(F.sum("view_count").cast("bigint").alias("view_count")))
-        totals.write.mode("overwrite").parquet(f"{folder}/out/{runner.BATCH_COL}={batch_id}")
+        closed = None if watermark is None else watermark - lateness_us
+        panes = count_panes(requests, "ts", slide, ["url"]).select(
+            "url", "_pane", "_n", F.lit(closed).cast("bigint").alias("_after"), _hour(F.col("_pane")).alias("_hour"),
+            F.lit(batch_id).cast("bigint").alias(runner.BATCH_COL))
+        (panes.repartition("_hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("_hour", runner.BATCH_COL).parquet(f"{folder}/panes"))
+        stored = _stored_panes(spark, folder).where(F.col(runner.BATCH_COL) <= batch_id)
+        if closed is not None:
+            # Windows still open reach back one window length behind the last closed end.
+            stored = stored.where(F.col("_hour") >= F.lit((closed - size_us) // HOUR_US))
+        own = stored.where(F.col(runner.BATCH_COL) == batch_id)
+        changed = windows_of_panes(own, size_us, slide_us, ["url"], "_n", "_after").select("url", "window_end")
+        totals = windows_of_panes(stored, size_us, slide_us, ["url"], "view_count", "_after")
+        (totals.join(changed, ["url", "window_end"], "left_semi").select("url", "window_end", "view_count")
+         .write.mode("overwrite").parquet(f"{folder}/out/{runner.BATCH_COL}={batch_id}"))
+        requests.unpersist()
 
     runner.run(lines.select("line_id", "value"), f"{folder}/checkpoint", step, "append", trigger)
 
 
-def url_traffic_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """url, window_end, view_count: the latest emitted count of every window."""
-    stored = runner.read_batches(spark, f"{folder}/deltas", URL_COUNT_SCHEMA)
-    return (stored.groupBy("url", "window_end")
-            .agg(F.sum("view_count").cast("bigint").alias("view_count")))
+def _stored_panes(spark: SparkSession, folder: str) -> DataFrame:
+    return runner.read_batches(spark, f"{folder}/panes", PANE_SCHEMA)
+
+
+def url_traffic_totals(spark: SparkSession, folder: str, size: str = "10 minutes", slide: str = "5 seconds") -> DataFrame:
+    """url, window_end, view_count: the latest count of every window."""
+    counts = windows_of_panes(_stored_panes(spark, folder), duration_us(size), duration_us(slide), ["url"],
+                              "view_count", "_after")
+    return counts.select("url", "window_end", F.col("view_count").cast("bigint"))
 
 
 def url_traffic_emitted(spark: SparkSession, folder: str) -> DataFrame:

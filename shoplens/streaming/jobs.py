@@ -180,7 +180,7 @@ def url_traffic_stream(spark: SparkSession, root: str, files_per_trigger: int |
     sliding by 5 s, counts corrected for lines up to 60 s late (watermark
     1 s). Returns the latest count of every window."""
     configure(spark)
-    folder = job_folder(spark, "url_traffic_stream/deltas", root)
+    folder = job_folder(spark, "url_traffic_stream/panes", root)
     incremental.url_traffic_updates(spark, table_stream(spark, root, "access_log", files_per_trigger),
                                     folder, trigger=trigger)
     return incremental.url_traffic_totals(spark, folder)
@@ -191,7 +191,7 @@ def url_traffic_corrections(spark: SparkSession, root: str, files_per_trigger: i
     """batch_id, url, window_end, view_count: the early and corrected counts
     the URL-traffic job emitted, one row per changed window per micro-batch."""
     configure(spark)
-    folder = job_folder(spark, "url_traffic_corrections/deltas", root)
+    folder = job_folder(spark, "url_traffic_corrections/panes", root)
     incremental.url_traffic_updates(spark, table_stream(spark, root, "access_log", files_per_trigger),
                                     folder, trigger=trigger)
     return incremental.url_traffic_emitted(spark, folder)
