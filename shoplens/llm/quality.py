@@ -1,173 +1,186 @@
 """Judge text quality by perplexity under an n-gram model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model over symbols: small
-letters, and classes for all else, among them one for the start of a word that
-repeats the word before. With 36 symbols and n-grams of 4 its table has a fixed size, so
-every task can hold it, whatever the size of the corpus it was counted on.
+The model is an interpolated modified Kneser-Ney model over words. Its tables
+grow with the text, so no task holds them: n-grams are counted, discounted and
+looked up by joins on their hashes. Each n-gram of the model has one value, by
+which it raises or lowers the log probability of a text that has it, so a text's
+probability is a plain sum over its n-grams, and unknown ones add nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.llm.words import Words, text_words
+from shoplens.llm.words import Words, mix, text_words
 from shoplens.llm.workspace import Workspace
 
 ORDER = 4
-SYMBOLS = 36
-REPEATED = 31
-
-# Symbol of each byte: 0 white space, 1 to 26 letters, 27 capitals, 28 digits,
-# 29 full stop and comma, 30 other signs, 32 to 35 bytes of other characters.
-_SYMBOL = np.full(256, 30, dtype=np.uint32)
-_SYMBOL[[0x20, *range(0x09, 0x0E)]] = 0
-_SYMBOL[ord("a"):ord("z") + 1] = np.arange(1, 27)
-_SYMBOL[ord("A"):ord("Z") + 1] = 27
-_SYMBOL[ord("0"):ord("9") + 1] = 28
-_SYMBOL[[ord("."), ord(",")]] = 29
-_SYMBOL[0x80:0xC0] = 33 + np.arange(0x40) % 3
-_SYMBOL[0xC0:] = 32
-
-
-@dataclass(frozen=True)
-class Model:
-    """Cost (negative log probability) of each n-gram's last symbol, and the mean over trusted text."""
-
-    cost: np.ndarray
-    mean_cost: float
-
-
-def _grams(data: np.ndarray, words: Words, offsets: np.ndarray) -> np.ndarray:
-    """Number of the n-gram that ends at each byte; texts start after white space."""
-    symbols = _SYMBOL[data]
-    again = np.zeros(len(words.hashes), dtype=bool)
-    again[1:] = words.hashes[1:] == words.hashes[:-1]
-    firsts = words.first[:-1]
-    again[firsts[firsts < len(again)]] = False
-    symbols[words.starts[again]] = REPEATED
-
-    grams = symbols.copy()
-    for back in range(1, ORDER):
-        earlier = np.zeros_like(symbols)
-        earlier[back:] = symbols[:-back]
-        for k in range(back):  # what stands before a text isn't part of it
-            at = offsets[:-1] + k
-            earlier[at[at < offsets[1:]]] = 0
-        grams += earlier * np.uint32(SYMBOLS ** back)
-    return grams
-
-
-def _slices(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """(row of the first text, offsets, n-grams) of consecutive texts."""
-    for row, words in text_words(texts):
-        yield row, words.offsets, _grams(words.data, words, words.offsets)
+# One in so many trusted documents isn't counted but sets the thresholds: a
+# model knows the text it was counted on too well.
+HELD_OUT = 10
 
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros(SYMBOLS ** ORDER, dtype=np.int64)
-    for batch in batches:
-        for _, _, grams in _slices(batch.column(0)):
-            counts += np.bincount(grams, minlength=len(counts))
-    seen = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(counts[seen])], names=["gram", "n"])
+# Stand for what precedes and what ends a text.
+_START, _END = np.uint64(1), np.uint64(2)
+# Stands for any word, in place of an n-gram's hash.
+_ANY = 0
 
 
-def kneser_ney(counts: np.ndarray) -> np.ndarray:
-    """Probability of each n-gram's last symbol given the others.
+def _grams(words: Words) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """(text, place, n-grams by length) of every word, with ORDER starts before each text and an end behind it.
 
-    `counts` has one axis per position. Each order takes discounts for counts
-    of 1, 2 and more from its own counts of counts; lower orders count the
-    distinct symbols that an n-gram follows.
-    """
-    levels = [counts.astype(float)]
-    while levels[-1].ndim > 1:
-        levels.append((levels[-1] > 0).sum(axis=0).astype(float))
-    lower = np.full(counts.shape[-1], 1 / counts.shape[-1])
-    for level in reversed(levels):
-        of = [int((level == c).sum()) for c in range(1, 5)]
-        # With too few n-grams to estimate from, discounts fall back to a half of the least count.
-        y = of[0] / (of[0] + 2 * of[1]) if all(of) else 0
-        discounts = [min(c, max(0.0, c - (c + 1) * y * of[c] / of[c - 1])) if y else c / 2 for c in (1, 2, 3)]
-        taken = np.array([0.0, *discounts])[np.minimum(level, 3).astype(int)]
-        total = level.sum(axis=-1, keepdims=True)
-        freed = taken.sum(axis=-1, keepdims=True)
-        lower = np.where(total > 0, (level - taken + freed * lower) / np.maximum(total, 1), lower)
-    return lower
-
-
-def train(trusted: DataFrame, text_col: str = "text") -> Model:
-    """Count all of `trusted` and fit the model. Null texts count as empty.
-
-    Tasks count their part of the text; the counts meet by n-gram. Without any
-    text all symbols are equally likely.
+    Places count from 0 at a text's first start. Texts without words are left out.
     """
-    parts = trusted.select(F.col(text_col).cast("string")).mapInArrow(_count, "gram int, n bigint")
-    rows = parts.groupBy("gram").agg(F.sum("n").alias("n")).toArrow()  # at most SYMBOLS ** ORDER rows
-    counts = np.zeros(SYMBOLS ** ORDER, dtype=np.int64)
-    counts[rows["gram"].to_numpy()] = rows["n"].to_numpy()
-    cost = -np.log(np.maximum(kneser_ney(counts.reshape([SYMBOLS] * ORDER)).reshape(-1), 1e-9))
-    return Model(cost.astype(np.float32), float((cost * counts).sum() / max(1, counts.sum())) if counts.any() else float(cost.mean()))
+    sizes = np.diff(words.first)
+    texts = np.flatnonzero(sizes)
+    sizes = sizes[texts]
+    lengths = sizes + ORDER + 1
+    ends = np.cumsum(lengths)
+    padded = np.full(int(lengths.sum()), _START)
+    padded[ends - 1] = _END
+    padded[np.arange(len(words.hashes)) + np.repeat(ends - 1 - np.cumsum(sizes), sizes)] = words.hashes
+    grams = [padded]
+    for back in range(1, ORDER):
+        earlier = np.full_like(padded, _START)
+        earlier[back:] = padded[:-back]
+        grams.append(mix(grams[-1] * np.uint64(3) + earlier))
+    place = np.arange(len(padded)) - np.repeat(ends - lengths, lengths)
+    return np.repeat(texts, lengths), place, grams
+
 
+def _positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each word, the n-grams g1, g2... that end with it and c1, c2... that end before it."""
+    for batch in batches:
+        for _, words in text_words(batch.column(0)):
+            _, place, grams = _grams(words)
+            at = np.flatnonzero(place >= ORDER)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(g[at].view(np.int64)) for g in grams] + [pa.array(g[at - 1].view(np.int64)) for g in grams[:-1]],
+                names=[f"g{k}" for k in range(1, ORDER + 1)] + [f"c{k}" for k in range(1, ORDER)])
 
-def add_cost(docs: DataFrame, model: Model, *, prior: int = 20, id_col: str = "doc_id",
-             text_col: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
-    """Mean cost per symbol of each text, as (id, columns of `keep`..., cost).
 
-    Each text is joined by `prior` symbols of average cost, so that a few
-    words are no ground for a verdict. A text without any word has a null cost.
+def _by_gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each n-gram of many texts once, with the ids of the texts and how many times each has it."""
+    for batch in batches:
+        for row, words in text_words(batch.column(1)):
+            text, place, grams = _grams(words)
+            if not len(text):
+                continue
+            at = np.flatnonzero(place >= ORDER - 1)  # the last start too: it precedes the first word
+            worded = text[place >= ORDER]
+            gram = np.concatenate([np.full(len(worded), _ANY, dtype=np.uint64), *[g[at] for g in grams]])
+            owner = np.concatenate([worded, *[text[at]] * ORDER])
+            order = np.argsort(gram, kind="stable")  # texts stay in order within an n-gram
+            gram, owner = gram[order], owner[order]
+            new_gram = np.append(True, gram[1:] != gram[:-1])
+            pairs = np.flatnonzero(new_gram | np.append(True, owner[1:] != owner[:-1]))
+            lists = pa.array(np.append(np.flatnonzero(new_gram[pairs]), len(pairs)), pa.int32())
+            yield pa.RecordBatch.from_arrays([
+                pa.array(gram[new_gram].view(np.int64)),
+                pa.ListArray.from_arrays(lists, batch.column(0).take(pa.array(row + owner[pairs]))),
+                pa.ListArray.from_arrays(lists, pa.array(np.diff(np.append(pairs, len(gram))), pa.int32())),
+            ], names=["gram", "ids", "times"])
+
+
+def _discount(level: DataFrame) -> Column:
+    """What modified Kneser-Ney smoothing takes from a count `n` of this table."""
+    of = dict(map(tuple, level.where("n <= 4").groupBy("n").count().collect()))
+    # With too few n-grams to estimate from, discounts fall back to a half of the least count.
+    y = of[1] / (of[1] + 2 * of[2]) if len(of) == 4 else 0
+    # Something is always left for unknown words.
+    taken = [min(c, max(0.01, c - (c + 1) * y * of[c + 1] / of[c])) if y else c / 2 for c in (1, 2, 3)]
+    return F.when(F.col("n") == 1, taken[0]).when(F.col("n") == 2, taken[1]).otherwise(taken[2])
+
+
+def train(trusted: DataFrame, work: Workspace, text_col: str = "text") -> DataFrame:
+    """Count all of `trusted` and fit the model: (gram, value), one row per n-gram.
+
+    The values of all n-grams of a text, and that of _ANY for each word and the
+    end, add up to its log probability. The highest order counts n-grams; lower
+    ones count the distinct words that an n-gram follows. A word that was never
+    counted is as likely as any other such word.
+    """
+    counted = trusted.select(F.col(text_col).cast("string")).mapInArrow(_positions, ", ".join(
+        [f"g{k} bigint" for k in range(1, ORDER + 1)] + [f"c{k} bigint" for k in range(1, ORDER)]))
+    levels = {}
+    for k in range(ORDER, 0, -1):
+        rest = [F.any_value(c).alias(c) for j in range(1, k) for c in (f"g{j}", f"c{j}")]
+        counted = levels[k] = work.land(counted.groupBy(f"g{k}").agg(F.count("*").alias("n"), *rest), f"level{k}")
+
+    words = levels[1].withColumn("taken", _discount(levels[1]))
+    total, freed, known = words.agg(F.sum("n"), F.sum("taken"), F.count("*")).first()
+    unknown = freed / total / (known + 1) if total else 1.0
+    lower = words.select(F.col("g1").alias("gram"), ((F.col("n") - F.col("taken")) / F.lit(total) + unknown).alias("p"))
+    any_word = work.spark.range(1).select(F.lit(_ANY).cast("bigint").alias("gram"), F.lit(float(np.log(unknown))).alias("value"))
+    values = any_word.union(lower.select("gram", F.log(F.col("p") / unknown)))
+    for k in range(2, ORDER + 1):
+        level = levels[k].select(f"g{k}", f"g{k - 1}", f"c{k - 1}", "n", _discount(levels[k]).alias("taken"))
+        # The tables grow with the text, so none is ever broadcast.
+        before = level.groupBy(f"c{k - 1}").agg(F.sum("n").alias("total"), (F.sum("taken") / F.sum("n")).alias("back"))
+        joined = (level.join(before.hint("merge"), f"c{k - 1}")
+                  .join(lower.withColumnRenamed("gram", f"g{k - 1}").hint("merge"), f"g{k - 1}"))
+        backed = F.col("back") * F.col("p")
+        p = (F.col("n") - F.col("taken")) / F.col("total") + backed
+        lower = work.land(joined.select(F.col(f"g{k}").alias("gram"), p.alias("p"), F.log(p / backed).alias("value")), f"order{k}")
+        values = values.union(lower.select("gram", "value")).union(before.select(f"c{k - 1}", F.log("back")))
+        lower = lower.select("gram", "p")
+    model = work.land(values.groupBy("gram").agg(F.sum("value").alias("value")), "model")
+    work.drop(*[f"level{k}" for k in levels], *[f"order{k}" for k in range(2, ORDER + 1)])
+    return model
+
+
+def add_cost(docs: DataFrame, model: DataFrame, *, id_col: str = "doc_id", text_col: str = "text",
+             keep: tuple[str, ...] = ()) -> DataFrame:
+    """Negative log probability of each text, as (id, columns of `keep`..., total, size).
+
+    `size` counts its words and its end. Rows with equal ids count as one text.
+    A text without any word has nulls.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cost, mean = shared.value.cost, shared.value.mean_cost
-        for batch in batches:
-            costs = [np.empty(0)]
-            for _, offsets, grams in _slices(batch.column(0)):
-                total = np.zeros(len(grams) + 1)
-                np.cumsum(cost[grams], dtype=np.float64, out=total[1:])
-                worded = np.zeros(len(grams) + 1, dtype=np.int64)
-                np.cumsum(grams % SYMBOLS > 0, out=worded[1:])
-                sizes = np.diff(offsets)
-                mean_costs = (total[offsets[1:]] - total[offsets[:-1]] + prior * mean) / (sizes + prior)
-                costs.append(np.where(worded[offsets[1:]] > worded[offsets[:-1]], mean_costs, np.nan))
-            values = np.concatenate(costs)
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(values, mask=np.isnan(values))], schema=pa.schema(
-                [*[batch.schema.field(i) for i in range(1, batch.num_columns)], pa.field("cost", pa.float64())]))
-
-    rows = docs.select(F.col(text_col).cast("string").alias("_text"), id_col, *keep)
-    kinds = ", ".join(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in (id_col, *keep))
-    return rows.mapInArrow(run, f"{kinds}, cost double")
-
-
-def classify(docs: DataFrame, trusted: DataFrame, *, quantile: float = 0.99, slack: float = 1.3,
+    rows = docs.select(F.col(id_col).alias("_id"), F.col(text_col).cast("string"))
+    id_type = rows.schema["_id"].dataType.simpleString()
+    grams = rows.mapInArrow(_by_gram, f"gram bigint, ids array<{id_type}>, times array<int>")
+    each = grams.join(model.hint("merge"), "gram").select("gram", "value", F.explode(F.arrays_zip("ids", "times")).alias("of"))
+    costs = each.groupBy(F.col("of.ids").alias("_id")).agg(
+        (-F.sum(F.col("value") * F.col("of.times"))).alias("total"),
+        F.sum(F.when(F.col("gram") == _ANY, F.col("of.times"))).alias("size"))
+    named = docs.select(F.col(id_col), *[F.col(c) for c in keep])
+    return named.join(costs.hint("merge"), F.col(id_col).eqNullSafe(F.col("_id")), "left").drop("_id")
+
+
+def classify(docs: DataFrame, trusted: DataFrame, *, quantile: float = 0.99, slack: float = 1.3, prior: int = 20,
              id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Accept texts that read like those of the documents named in `trusted` (id).
 
-    The model is trained on all trusted documents. A language's threshold is
-    the `quantile` of its trusted documents' perplexity, times `slack`; a
-    language without trusted documents, or a null one, takes the threshold of
-    all. A text without words is rejected. If no document is trusted, every
-    text with words is accepted. Repeated rows are judged alike.
+    The model is trained on the trusted documents but for one in HELD_OUT. A
+    language's threshold is the `quantile` of these others' perplexity, times
+    `slack`; a language without any, or a null one, takes the threshold of all.
+    Each text is joined by `prior` words of average cost, so that a few words
+    are no ground for a verdict. A text without words is rejected. If no document
+    is trusted, every text with words is accepted. Repeated rows are judged alike.
 
     Returns id, language, perplexity, threshold and kept.
     """
     work = Workspace(docs.sparkSession, "quality")
     # The trusted ids grow with the corpus, so they are never broadcast.
-    names = trusted.select(F.col(id_col)).distinct().hint("merge")
-    model = train(docs.join(names, id_col, "left_semi"), text_col)
-    costs = work.land(add_cost(docs, model, id_col=id_col, text_col=text_col, keep=(lang_col,)), "costs")
-    known = costs.join(names, id_col, "left_semi")
-    limit = F.percentile_approx("cost", quantile, 10_000).alias("_limit")
+    names = trusted.select(F.col(id_col)).distinct().withColumn("_held", F.pmod(F.xxhash64(id_col), F.lit(HELD_OUT)) == 0)
+    model = train(docs.join(names.where("not _held").hint("merge"), id_col, "left_semi"), work, text_col)
+    costs = work.land(add_cost(docs, model, id_col=id_col, text_col=text_col, keep=(lang_col,))
+                      .select(id_col, F.col(lang_col).alias("_lang"), "total", "size"), "costs")
+    work.drop("model")
+    known = costs.join(names.hint("merge"), id_col).where("size > 0")
+    # So few may be trusted that none is held out.
+    held = known.where("_held") if known.where("_held").limit(1).count() else known
+    mean = held.agg(F.sum("total") / F.sum("size")).first()[0] or 0.0
+    cost = (F.col("total") + prior * mean) / (F.col("size") + prior)
+    limit = F.percentile_approx(cost, quantile, 10_000).alias("_limit")
     # One row per language, however many documents there are.
-    by_lang = known.where(F.col(lang_col).isNotNull()).groupBy(lang_col).agg(limit)
-    overall = known.agg(limit).first()[0]
+    by_lang = held.where("_lang is not null").groupBy("_lang").agg(limit)
+    overall = held.agg(limit).first()[0]
     limit = F.coalesce("_limit", F.lit(overall).cast("double")) + float(np.log(slack))
-    judged = costs.join(F.broadcast(by_lang), lang_col, "left").withColumn("_limit", limit)
-    return judged.select(id_col, lang_col, F.exp("cost").alias("perplexity"), F.exp("_limit").alias("threshold"),
-                         (F.col("cost").isNotNull() & (F.col("_limit").isNull() | (F.col("cost") <= F.col("_limit")))).alias("kept"))
+    judged = costs.join(F.broadcast(by_lang), "_lang", "left").withColumn("_cost", cost).withColumn("_limit", limit)
+    return judged.select(id_col, F.col("_lang").alias(lang_col), F.exp("_cost").alias("perplexity"), F.exp("_limit").alias("threshold"),
+                         (F.col("_cost").isNotNull() & (F.col("_limit").isNull() | (F.col("_cost") <= F.col("_limit")))).alias("kept"))

@@ -2,37 +2,69 @@
 
 from __future__ import annotations
 
-import itertools
+import math
+import random
+from collections import Counter, defaultdict
 
-import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
-from shoplens.llm.quality import classify, kneser_ney
+from shoplens.llm.quality import ORDER, add_cost, classify, train
+from shoplens.llm.workspace import Workspace
 
 
-def test_probabilities_sum_to_one_and_follow_the_definition():
-    rng = np.random.default_rng(1)
-    counts = rng.poisson(0.7, (5, 5, 5))
-    counts[2, 3] = 0
-    got = kneser_ney(counts)
-    assert np.allclose(got.sum(axis=-1), 1)
+def _model(texts):
+    """Probability of a word after others, by the definition of modified Kneser-Ney smoothing."""
+    levels = {ORDER: Counter()}
+    for text in texts:
+        words = ["<s>"] * ORDER + text.split() + ["</s>"]
+        levels[ORDER].update(tuple(words[i - ORDER + 1:i + 1]) for i in range(ORDER, len(words)))
+    for k in range(ORDER - 1, 0, -1):
+        levels[k] = Counter(gram[1:] for gram in levels[k + 1])
+    rows, discounts = {}, {}
+    for k, level in levels.items():
+        n = Counter(level.values())
+        y = n[1] / (n[1] + 2 * n[2]) if all(n[c] for c in range(1, 5)) else None
+        discounts[k] = [0] + [min(c, max(0.01, c - (c + 1) * y * n[c + 1] / n[c])) if y else c / 2 for c in (1, 2, 3)]
+        rows[k] = defaultdict(dict)
+        for gram, count in level.items():
+            rows[k][gram[:-1]][gram[-1]] = count
 
-    def estimate(levels, gram):
-        level = levels[0]
-        n = [np.sum(level == c) for c in range(1, 5)]
-        y = n[0] / (n[0] + 2 * n[1]) if all(n) else None
-        discount = [0] + [min(c, max(0, c - (c + 1) * y * n[c] / n[c - 1])) if y else c / 2 for c in (1, 2, 3)]
-        lower = estimate(levels[1:], gram[1:]) if len(gram) > 1 else 1 / 5
-        row = level[gram[:-1]]
-        if not row.sum():
+    def estimate(before, word):
+        k = len(before) + 1
+        lower = estimate(before[1:], word) if before else 1 / (len(levels[1]) + 1)
+        row = rows[k].get(before)
+        if not row:
             return lower
-        free = sum(discount[min(c, 3)] for c in row)
-        return (row[gram[-1]] - discount[min(row[gram[-1]], 3)] + free * lower) / row.sum()
+        taken = discounts[k]
+        count = row.get(word, 0)
+        return (count - taken[min(count, 3)] + sum(taken[min(c, 3)] for c in row.values()) * lower) / sum(row.values())
 
-    pairs = (counts > 0).sum(axis=0)
-    levels = [counts, pairs, (pairs > 0).sum(axis=0)]
-    for gram in itertools.product(range(5), repeat=3):
-        assert np.isclose(got[gram], estimate(levels, gram))
+    return estimate, {gram[0] for gram in levels[1]}
+
+
+def test_costs_follow_the_definition_over_words(spark):
+    rng = random.Random(1)
+    text = lambda names, n: " ".join(names[min(rng.randrange(len(names)), rng.randrange(len(names)))] for _ in range(n))
+    known = [f"w{i}" for i in range(40)]
+    trusted = [text(known, rng.randrange(1, 40)) for _ in range(120)]
+    estimate, words = _model(trusted)
+    for before in (("w0", "w1", "w0"), ("<s>",) * 3, ("new", "w0", "w2")):
+        assert sum(estimate(before, w) for w in [*words, "new"]) == pytest.approx(1)
+
+    others = [text([*known, "new", "newer"], rng.randrange(1, 30)) for _ in range(60)]
+    others += ["w0 " * 50, trusted[0], trusted[0], "new", "", None]
+    frame = lambda texts: spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    model = train(frame([*trusted, "", None]), Workspace(spark, "quality-test"))
+    got = {r.doc_id: r for r in add_cost(frame(others), model).collect()}
+    assert len(got) == len(others)
+    for i, other in enumerate(others):
+        if not other:
+            assert got[i].total is None
+            continue
+        padded = ["<s>"] * ORDER + other.split() + ["</s>"]
+        expected = -sum(math.log(estimate(tuple(padded[k - ORDER + 1:k]), padded[k])) for k in range(ORDER, len(padded)))
+        assert got[i].total == pytest.approx(expected) and got[i].size == len(padded) - ORDER
 
 
 def test_held_out_accuracy(spark, data_dir):
