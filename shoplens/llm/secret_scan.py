@@ -2,9 +2,10 @@
 
 Three patterns report every match. Beyond them, generic key-like strings are
 candidates. All found strings are hashed and counted over the corpus by
-distinct owner and repository: one that stays with a single owner looks live,
-one that many owners hold is an example that people copy. Only live-looking
-generic candidates are reported.
+distinct owner and repository: one that stays with one or two owners looks live,
+one that more owners hold is an example that people copy. Copies of one text
+count once, so a leaked key stays live however often its page is mirrored. Only
+live-looking generic candidates are reported.
 """
 
 from __future__ import annotations
@@ -57,7 +58,7 @@ def _render(spans: Column) -> Column:
         ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
 
 
-def scan(docs: DataFrame, *, owner: Column, repository: Column, max_owners: int = 1,
+def scan(docs: DataFrame, *, owner: Column, repository: Column, max_owners: int = 2,
          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Report the credentials of every row of `docs`.
 
@@ -65,7 +66,8 @@ def scan(docs: DataFrame, *, owner: Column, repository: Column, max_owners: int
     n_access, n_hex), `base` (their spans) and `spans` (those and the generic
     ones found with at most `max_owners` owners), both as kind:start:end by
     start and comma-joined; and how many of the reported spans look live
-    (n_live) or are copied examples (n_example). Places are code points, the
+    (n_live) or are copied examples (n_example). A text that several owners
+    hold counts for the first of them by name. Places are code points, the
     end exclusive. A null text is empty; a null owner or repository counts as
     one. Rows with equal ids are reported each. Generic strings that overlap
     a base match aren't candidates. An empty table gives no rows.
@@ -76,17 +78,19 @@ def scan(docs: DataFrame, *, owner: Column, repository: Column, max_owners: int
     found = docs.select(
         F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"),
         F.coalesce(owner.cast("string"), F.lit("")).alias("owner"),
-        F.coalesce(repository.cast("string"), F.lit("")).alias("repository"),
+        F.coalesce(repository.cast("string"), F.lit("")).alias("repository"), F.xxhash64(text).alias("text"),
         base.alias("base"), _spans(text, len(BASE), *GENERIC).alias("generic"))
     key_like = F.filter("generic", lambda g: g["secret"].rlike("[0-9]") & g["secret"].rlike("[a-z]")
                         & g["secret"].rlike("[A-Z]")
                         & ~F.exists("base", lambda b: (b["start"] < g["end"]) & (g["start"] < b["end"])))
     hashed = F.transform(F.concat("base", key_like), lambda s: s.withField("secret", F.sha2(s["secret"], 256)))
     # Only digests of the secrets are stored, and each text is searched once.
-    found = work.land(found.select("row", "id", "owner", "repository", hashed.alias("all")), "found")
+    found = work.land(found.select("row", "id", "owner", "repository", "text", hashed.alias("all")), "found")
 
-    each = found.select("row", "owner", "repository", F.explode("all").alias("span"))
-    owners = (each.select(F.col("span.secret").alias("secret"), "owner", "repository").distinct()
+    each = found.select("row", "owner", "repository", "text", F.explode("all").alias("span"))
+    holders = each.groupBy(F.col("span.secret").alias("secret"), "text").agg(
+        F.min(F.struct("owner", "repository")).alias("first"))
+    owners = (holders.select("secret", "first.owner", "first.repository").distinct()
               .groupBy("secret", "owner").agg(F.count("*").alias("repositories"))
               .groupBy("secret").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")))
     judged = each.withColumn("secret", F.col("span.secret")).join(owners, "secret")
