@@ -90,8 +90,8 @@ def mix(docs: DataFrame, weights: Mapping[str, Mapping[str, float]], *, budget_s
     The budget is `budget_share` of the tokens in `docs`. Returns the columns
     of `docs` plus `epoch`, from 0: one row for each time a document is taken.
     In its last epoch a leaf takes documents in seeded order up to the first
-    that would exceed its budget; documents with equal ids stand or fall
-    together. Null level values form nodes of their own; documents without
+    that would exceed its budget, and that one too if the leaf then comes closer
+    to its budget; documents with equal ids stand or fall together. Null level values form nodes of their own; documents without
     words go with any prefix that reaches them. An empty table stays empty. A column of `docs` named
     epoch is replaced.
     """
@@ -121,17 +121,19 @@ def mix(docs: DataFrame, weights: Mapping[str, Mapping[str, float]], *, budget_s
     in_edge = _null_safe_join(placed, edge, levels).where("_range = _edge_range")
     one_place = in_edge.groupBy(*levels, "_at", "rest", "_start").agg(F.sum("tokens").alias("_sum"))
     running = F.col("_start") + F.sum("_sum").over(Window.partitionBy(*levels).orderBy("_at"))
+    # Whether the place that crosses the budget exceeds it by less than what is missing without it.
+    closer = F.col("_end") - F.col("rest") < F.col("rest") - (F.col("_end") - F.col("_sum"))
     cut = (one_place.withColumn("_end", running).where("_end > rest")
-           .groupBy(*levels).agg(F.min("_at").alias("_cut")))
+           .groupBy(*levels).agg(F.min(F.struct("_at", closer.alias("_closer"))).alias("_first"))
+           .select(*levels, F.col("_first._at").alias("_cut"), F.col("_first._closer").alias("_closer")))
     cut = work.land(cut, "cuts")
 
-    ends = leaves.join(cut.select(*[F.col(k).alias(f"_c_{k}") for k in levels], "_cut"),
+    ends = leaves.join(cut.select(*[F.col(k).alias(f"_c_{k}") for k in levels], "_cut", "_closer"),
                        [F.col(k).eqNullSafe(F.col(f"_c_{k}")) for k in levels], "left")
-    ends = work.land(ends.select(*levels, "full_epochs", "_cut"), "ends")
-    taken = F.col("full_epochs") + F.when(
-        F.col("_cut").isNotNull() & (order_hash(seed, F.col("full_epochs"), F.col(id_col)) < F.col("_cut")), 1
-    ).otherwise(0)
+    ends = work.land(ends.select(*levels, "full_epochs", "_cut", "_closer"), "ends")
+    at = order_hash(seed, F.col("full_epochs"), F.col(id_col))
+    taken = F.col("full_epochs") + F.when((at < F.col("_cut")) | (F.col("_closer") & (at == F.col("_cut"))), 1).otherwise(0)
     return (_null_safe_join(docs.drop("epoch"), ends, levels)
             .withColumn("_times", taken).where("_times > 0")
             .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("_times") - 1)))
-            .drop("full_epochs", "_cut", "_times"))
+            .drop("full_epochs", "_cut", "_closer", "_times"))

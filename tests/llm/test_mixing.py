@@ -57,6 +57,14 @@ def test_shortages_go_to_siblings_before_ancestors(spark, budget, epochs, weight
     assert got == {k: pytest.approx(v, abs=1e-6) for k, v in expected.items()}
 
 
+def test_a_long_document_is_taken_when_it_brings_the_leaf_closer(spark):
+    # One document has most of the leaf's words, so stopping before it would miss most of the budget.
+    rows = [(i, "w " * (900 if i == 7 else 10), "web", "en", "s") for i in range(11)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, domain string, lang string, source string")
+    for seed in range(4):
+        assert 7 in {r.doc_id for r in mix(docs, {}, budget_share=0.8, seed=seed).collect()}
+
+
 def test_selection_fills_each_leaf(spark):
     rows = [(i, "w " * (1 + i % 7), ("web", "books")[i % 10 == 0], "en", f"s{i % 3}", 9) for i in range(600)]
     rows += [(1000, None, "web", None, None, 9), (1001, "", "web", "en", "s0", 9)]
@@ -71,7 +79,7 @@ def test_selection_fills_each_leaf(spark):
         times[r.doc_id].append(r.epoch)
     expected = _budgets(dict(supply), {"domain": {"books": 1.0, "web": 1.0}}, sum(supply.values()), 3)
     for leaf, budget in expected.items():
-        assert budget - 8 < used[leaf] <= budget + 1
+        assert abs(used[leaf] - budget) <= 4  # half of the longest document
     # An epoch starts only when the one before it is complete.
     assert all(sorted(t) == list(range(len(t))) for t in times.values())
     assert mix(docs.limit(0), {}).count() == 0
