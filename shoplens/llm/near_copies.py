@@ -46,11 +46,11 @@ def _fragments(size_class: int, percent: int) -> tuple[int, int]:
 
 
 def _classes(n: int, percent: int) -> list[int]:
-    """The classes in which a set of n meets every similar set: its own, and that of larger ones."""
+    """The classes in which a set of n meets every similar set: its own, and those up to its largest match."""
     largest_match = n * 100 // percent
     if (n + largest_match) * (100 - percent) < 100 + percent:
         return []  # only an equal set is that similar
-    return sorted({_size_class(n), _size_class(largest_match)})
+    return list(range(_size_class(n), _size_class(largest_match) + 1))
 
 
 def shingle_set(words: np.ndarray, n: int) -> np.ndarray:

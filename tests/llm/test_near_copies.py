@@ -67,6 +67,15 @@ def test_matches_comparison_of_all_pairs(spark, words, percent):
     assert got == _brute_force(rows, words, percent)
 
 
+def test_low_similarity_joins_sets_of_unlike_sizes(spark):
+    # Pairs of texts, the first of each within the second.
+    rows = [(100 * size + k, " ".join(f"t{size}x{i}" for i in range(n)))
+            for size in range(2, 12) for k, n in enumerate((size, 2 * size - 1))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in join_near_copies(docs, words=1, percent=50).collect()}
+    assert got == _brute_force(rows, 1, 50)
+
+
 def test_empty_table_and_extra_columns(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, node long, key string, component_id int")
     result = join_near_copies(docs)
