@@ -171,8 +171,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, *, edit_rate: fl
     """Every copy of a benchmark item in `docs`: (id, item id, start, end, edits).
 
     Letters and digits count, in lower case; a copy may differ in up to
-    `edit_rate` of the item's bytes. Places are characters of the lower-cased
-    text, the end exclusive. Items with fewer than Q such bytes, null ones
+    `edit_rate` of the item's bytes, but in no more than size // Q - 1 of them: at
+    the default rate, some items of fewer than 32 bytes are allowed one edit less.
+    Places are characters of the lower-cased text, the end exclusive. Items with fewer than Q such bytes, null ones
     included, are too short to find; null texts hold nothing. Overlapping
     copies of one item are one. Repeated documents or items are reported each.
 
