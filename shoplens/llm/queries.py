@@ -5,11 +5,13 @@ Each function takes the session and the folder that holds `<table>.parquet`.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.llm import (
-    decontaminate, exact_dedup, mixing, near_copies, passages, quality, secret_scan, sharding, url_filter, warc,
+    bpe, decontaminate, exact_dedup, importance, mixing, near_copies, passages, quality, secret_scan, sharding, url_filter, warc,
 )
 from shoplens.llm.workspace import Workspace
 from shoplens.sources.tables import table_path
@@ -118,3 +120,21 @@ def classify_quality(spark: SparkSession, root: str) -> DataFrame:
 def join_near_copies(spark: SparkSession, root: str) -> DataFrame:
     """Classes of documents that share 90 % of their 3-word runs."""
     return near_copies.join_near_copies(_table(spark, root, "documents"), words=3, percent=90)
+
+
+def tokenize_documents(spark: SparkSession, root: str, ranks_file: str | None = None) -> DataFrame:
+    """Every document as token ids, and the bytes that these ids give back.
+
+    `ranks_file` lies on the driver; by default it is the vocabulary for many languages in TOKENIZER_DIR.
+    """
+    ranks = bpe.read_ranks(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"))
+    tokens = bpe.decode(bpe.encode(_table(spark, root, "documents"), ranks), ranks)
+    return tokens.select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
+def resample_to_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """A quarter of the documents, drawn to read like the benchmark's texts."""
+    return importance.resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
