@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shoplens.plans import behavior, marketing, operations, payments, security, shoppers, web
 from shoplens.session import configure, job_folder
 from shoplens.sources import ingest
-from shoplens.sources.sinks import save_and_reload
+from shoplens.sources.sinks import KeyedTable, save_and_reload
 from shoplens.sources.tables import read_lines, read_table
 
 
@@ -125,11 +125,9 @@ def approx_unique_visitors(spark: SparkSession, root: str) -> DataFrame:
 def approx_unique_visitors_from_feed(spark: SparkSession, root: str) -> DataFrame:
     """Hashed hourly counts from the raw feed, kept in a durable table with
     one row per window that a newer count replaces."""
-    from shoplens.sources.sinks import upsert_by_time
-
     counts = behavior.approx_unique_visitors(_behavior_feed(spark, root))
-    path = f"{job_folder(spark, 'approx_unique_visitors_from_feed', root)}/counts"
-    return upsert_by_time(counts, path, "window_end")
+    path = f"{job_folder(spark, 'approx_unique_visitors_from_feed/versions', root)}/counts"
+    return KeyedTable(spark, path, counts.schema).upsert(counts, "window_end")
 
 
 def unique_visitors_hll(spark: SparkSession, root: str) -> DataFrame:

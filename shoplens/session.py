@@ -50,10 +50,28 @@ def checkpoint_root(spark: SparkSession) -> str:
     return str(root).rstrip("/")
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists, on whatever storage the path names."""
+def _located(spark: SparkSession, path: str):
+    """(file system, path) of a location, on whatever storage it names."""
     target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), target
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists."""
+    files, target = _located(spark, path)
+    return files.exists(target)
+
+
+def list_folder(spark: SparkSession, path: str) -> list[str]:
+    """Paths of what a folder holds; nothing if it doesn't exist."""
+    files, target = _located(spark, path)
+    return [entry.getPath().toString() for entry in files.listStatus(target)] if files.exists(target) else []
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller made itself."""
+    files, target = _located(spark, path)
+    files.delete(target, True)
 
 
 def job_folder(spark: SparkSession, job: str, source: str) -> str:

@@ -1,11 +1,14 @@
-"""Result sinks: plain tables and keyed upserts."""
+"""Result sinks: plain tables, and keyed tables with upserts."""
 
 from __future__ import annotations
 
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from shoplens.session import delete_folder, list_folder, path_exists
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite",
@@ -17,33 +20,42 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
     writer.parquet(path)
 
 
-def upsert_partitions(df: DataFrame, path: str, key: str) -> None:
-    """Replace the stored rows of every `key` value present in `df`, keep the rest.
+class KeyedTable:
+    """A small durable table with one row per key, such as the latest count of every hour.
 
-    The table is partitioned by `key`; dynamic partition overwrite rewrites
-    only the touched partitions, so a rerun with the same rows is idempotent
-    and a newer value replaces the stored one.
+    An upsert writes the whole table as a new version beside the old one, and
+    readers take the newest complete version. So a result in use stays readable
+    whatever later runs do. Of the versions that one run makes, the last two stay.
     """
-    (df.write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(key)
-       .parquet(path))
 
+    def __init__(self, spark: SparkSession, path: str, schema: T.StructType):
+        self.spark, self.path, self.schema = spark, path, schema
+        self._made: list[str] = []
 
-def upsert_by_time(df: DataFrame, path: str, key: str) -> DataFrame:
-    """Keyed upsert of a table with one row per timestamp `key`; returns the table.
+    def _newest(self) -> str | None:
+        versions = [v for v in list_folder(self.spark, self.path) if path_exists(self.spark, f"{v}/_SUCCESS")]
+        return max(versions, default=None)
 
-    The table is partitioned by the key as epoch microseconds (a stable,
-    zone-free folder name). Writing replaces exactly the partitions of the
-    keys present, so a newer row replaces the stored one and a rerun adds
-    no duplicates.
-    """
-    from pyspark.sql import functions as F
+    def read(self) -> DataFrame:
+        newest = self._newest()
+        return self.spark.read.schema(self.schema).parquet(newest) if newest else self.spark.createDataFrame([], self.schema)
 
-    part = f"_{key}_us"
-    upsert_partitions(df.withColumn(part, F.unix_micros(F.col(key))), path, part)
-    stored = df.sparkSession.read.schema(df.schema).parquet(path)
-    return stored.select(*df.columns)
+    def upsert(self, rows: DataFrame, key: str) -> DataFrame:
+        """Replace or add the rows of every key in `rows`, keep the others; returns the table."""
+        rows = rows.select(*self.schema.names).persist()
+        merged = self.read().join(rows.select(key), key, "left_anti").select(*self.schema.names).unionAll(rows)
+        version = _new_folder(self.path, "version")
+        merged.coalesce(1).write.parquet(version)
+        rows.unpersist()
+        self._made.append(version)
+        if len(self._made) > 2:
+            delete_folder(self.spark, self._made.pop(0))
+        return self.read()
+
+
+def _new_folder(path: str, kind: str) -> str:
+    """A new name under `path` that sorts after earlier ones."""
+    return f"{path}/{kind}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
 def save_and_reload(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -53,7 +65,7 @@ def save_and_reload(df: DataFrame, path: str, partition_by: list[str] | None = N
     never recompute the job, and a lost executor costs a re-read, not a rerun.
     A later run writes beside it, so a result in use stays readable.
     """
-    run = f"{path}/run-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    run = _new_folder(path, "run")
     write_table(df, run, partition_by=partition_by)
     stored = df.sparkSession.read.schema(df.schema).parquet(run)
     return stored.select(*df.columns)

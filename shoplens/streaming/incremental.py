@@ -1,15 +1,16 @@
-"""Continuous jobs that refresh results with every micro-batch.
-
-These jobs emit early counts and correct them as more (or late) rows arrive,
-so they run as `foreachBatch` steps over durable tables under the job's
-folder rather than as append-only windowed aggregates:
-
-- every micro-batch records the largest event time so far under `progress/`,
-  so the next one reads its watermark (that time minus the job's delay, as
-  Structured Streaming defines it) from one file, however old the stream is;
-- what a batch adds is written under its own batch id (replaying a batch
-  after a failure rewrites the same folder), and the refreshed values are
-  derived from those stored parts, so output is never lost or counted twice.
+"""Continuous jobs that refresh or finalize results with every micro-batch.
+
+They run as `foreachBatch` steps over durable tables under the job's folder
+rather than as append-only windowed aggregates:
+
+- what later batches still need is carried from batch to batch
+  (`streaming.carried`), so a batch reads no more on an old stream than on a
+  young one, and rows behind the watermark expire;
+- results are written under the batch's own id (replaying a batch after a
+  failure rewrites the same folder), so output is never lost or counted twice.
+
+A returned result never reads what is carried, so it stays readable while a
+later run goes on.
 """
 
 from __future__ import annotations
@@ -22,82 +23,85 @@ from pyspark.sql import types as T
 
 from shoplens.functions.hashing import DEFAULT_BITS, DEFAULT_SEED
 from shoplens.functions.timebins import duration_us
-from shoplens.operators.windows import count_panes, sliding_count, windows_of_panes
+from shoplens.operators.windows import count_panes, windows_of_panes
 from shoplens.plans import behavior as behavior_plans
-from shoplens.session import path_exists
 from shoplens.sources import ingest
-from shoplens.sources.sinks import upsert_by_time
+from shoplens.sources.sinks import KeyedTable, save_and_reload
 from shoplens.streaming import runner
+from shoplens.streaming.carried import CarriedRows, EventClock
 
 # Sources of the raw four-feed line stream, one typed table each.
 FEED_SOURCES = ("behavior", "login", "order", "receipt")
 
-PROGRESS_SCHEMA = T.StructType([T.StructField("max_us", T.LongType())])
-
-
-def record_progress(rows: DataFrame, ts: str, folder: str, batch_id: int) -> None:
-    """Store the largest event time of this and all earlier micro-batches."""
-    earlier = _largest_before(rows.sparkSession, folder, batch_id)
-    largest = F.greatest(F.max(F.unix_micros(F.col(ts))), F.lit(earlier).cast("bigint"))
-    (rows.agg(largest.alias("max_us")).coalesce(1)
-     .write.mode("overwrite").parquet(f"{folder}/progress/{runner.BATCH_COL}={batch_id}"))
-
-
-def _largest_before(spark: SparkSession, folder: str, batch_id: int) -> int | None:
-    """Largest event time of the micro-batches before `batch_id`; None without any."""
-    if batch_id == 0:
-        return None
-    stored = spark.read.schema(PROGRESS_SCHEMA).parquet(f"{folder}/progress/{runner.BATCH_COL}={batch_id - 1}")
-    return stored.first()[0]
 
+# Hashed visitor counts -------------------------------------------------
 
-def batch_watermark(spark: SparkSession, folder: str, batch_id: int, delay: str) -> int | None:
-    """Watermark of a micro-batch in epoch microseconds: the largest event
-    time of earlier batches minus `delay`; None before any event time."""
-    largest = _largest_before(spark, folder, batch_id)
-    return None if largest is None else largest - duration_us(delay)
+VISITOR_COUNTS = T.StructType([T.StructField("window_end", T.TimestampType()), T.StructField("uv_count", T.LongType())])
+POSITIONS = T.StructType([T.StructField("window_us", T.LongType()), T.StructField("bit_position", T.LongType())])
 
 
-# Hashed visitor counts -------------------------------------------------
-
 def visitor_counts(spark: SparkSession, stream: DataFrame, folder: str, drop_late: bool,
                    size: str = "1 hour", bits: int = DEFAULT_BITS, seed: int = DEFAULT_SEED,
                    delay: str = "1 millisecond", trigger: dict | None = None) -> DataFrame:
     """Keep `<folder>/counts`: one row per window_end with the number of
     distinct hashed visitor positions seen so far.
 
-    Each batch stores its distinct (window, position) pairs under
-    `positions/window_us=<w>/batch_id=<n>`, then recounts only the windows it
-    touched and upserts them. With `drop_late`, a row is left out of its
-    window when the batch's watermark is already at or past the window's end.
+    Each batch recounts the windows it touched, and replaces their rows. With
+    `drop_late`, a row is left out of its window when the batch's watermark is
+    already at or past the window's end, and a window's positions expire then.
+    Without, any window may still grow, so all positions are kept, by window.
     Returns the count table.
     """
+    clock = EventClock(spark, folder, delay)
+    open_positions = CarriedRows(spark, f"{folder}/open", POSITIONS)
+    counts = KeyedTable(spark, f"{folder}/counts", VISITOR_COUNTS)
+
     def step(batch: DataFrame, batch_id: int) -> None:
-        record_progress(batch, "ts", folder, batch_id)
-        rows = behavior_plans.positions(batch, size, bits, seed)
+        batch = batch.persist()
+        clock.record(batch_id, "ts", rows=batch)
+        touched = (behavior_plans.positions(batch, size, bits, seed)
+                   .select(F.unix_micros("window_end").alias("window_us"), "bit_position").distinct())
         if drop_late:
-            watermark = batch_watermark(spark, folder, batch_id, delay)
-            if watermark is not None:
-                rows = rows.where(F.unix_micros("window_end") > F.lit(watermark))
-        touched = (rows.select(F.unix_micros("window_end").alias("window_us"), "bit_position").distinct()
-                   .withColumn(runner.BATCH_COL, F.lit(batch_id).cast("bigint")))
-        (touched.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("window_us", runner.BATCH_COL).parquet(f"{folder}/positions"))
-        windows = touched.select("window_us").distinct()
-        stored = spark.read.schema(touched.schema).parquet(f"{folder}/positions")
-        counts = (stored.join(windows, "window_us", "left_semi")
-                  .groupBy("window_us").agg(F.count_distinct("bit_position").cast("bigint").alias("uv_count"))
-                  .select(F.timestamp_micros("window_us").alias("window_end"), "uv_count"))
-        counts.write.mode("overwrite").parquet(f"{folder}/out/{runner.BATCH_COL}={batch_id}")
-        upsert_by_time(spark.read.schema(counts.schema).parquet(f"{folder}/out/{runner.BATCH_COL}={batch_id}"),
-                       f"{folder}/counts", "window_end")
+            known = _known_while_open(touched, batch_id)
+        else:
+            known = _known_by_window(touched, batch_id)
+        now = (known.groupBy("window_us").agg(F.count_distinct("bit_position").alias("uv_count"))
+               .select(F.timestamp_micros("window_us").alias("window_end"), "uv_count"))
+        counts.upsert(now, "window_end")
+        batch.unpersist()
+
+    def _known_while_open(touched: DataFrame, batch_id: int) -> DataFrame:
+        before, after = clock.watermark(batch_id), clock.watermark(batch_id + 1)
+        if before is not None:
+            touched = touched.where(F.col("window_us") > F.lit(before))
+        known = open_positions.left_by(batch_id - 1).union(touched.select(*POSITIONS.names)).distinct()
+        open_positions.store(known if after is None else known.where(F.col("window_us") > F.lit(after)), batch_id)
+        return known.join(touched.select("window_us").distinct(), "window_us", "left_semi")
+
+    def _known_by_window(touched: DataFrame, batch_id: int) -> DataFrame:
+        (touched.withColumn(runner.BATCH_COL, F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("window_us", runner.BATCH_COL).parquet(f"{folder}/positions"))
+        stored = runner.read_batches(spark, f"{folder}/positions", POSITIONS)
+        return stored.join(touched.select("window_us").distinct(), "window_us", "left_semi")
 
     runner.run(stream.select("user_id", "behavior", "ts"), f"{folder}/checkpoint", step, "append", trigger)
-    schema = T.StructType([T.StructField("window_end", T.TimestampType()),
-                           T.StructField("uv_count", T.LongType())])
-    if not path_exists(spark, f"{folder}/counts"):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(f"{folder}/counts")
+    return counts.read()
+
+
+# Sliding counts kept as panes --------------------------------------------
+
+def _pane_schema(stream: T.StructType, keys: list[str]) -> T.StructType:
+    """One row per key and slide-wide pane of a micro-batch; it counts only in windows that end after `_after`."""
+    return T.StructType([*[stream[k] for k in keys], *[T.StructField(c, T.LongType()) for c in ("_pane", "_n", "_after")]])
+
+
+def _new_panes(rows: DataFrame, ts: str, slide: str, keys: list[str], closed: int | None) -> DataFrame:
+    return count_panes(rows, ts, slide, keys).select(*keys, "_pane", "_n", F.lit(closed).cast("bigint").alias("_after"))
+
+
+def _reaches(end_us: int | None, size_us: int) -> F.Column:
+    """Whether a pane lies in a window that ends after `end_us`."""
+    return F.lit(True) if end_us is None else F.col("_pane") + F.lit(size_us) > F.lit(end_us)
 
 
 # Per-URL traffic with late corrections ---------------------------------
@@ -105,11 +109,7 @@ def visitor_counts(spark: SparkSession, stream: DataFrame, folder: str, drop_lat
 URL_COUNT_SCHEMA = T.StructType([T.StructField("url", T.StringType()),
                                  T.StructField("window_end", T.TimestampType()),
                                  T.StructField("view_count", T.LongType())])
-
-# One row per URL and pane of a micro-batch; the pane counts only in windows that end after `_after`.
-PANE_SCHEMA = T.StructType([T.StructField("url", T.StringType()), T.StructField("_pane", T.LongType()),
-                            T.StructField("_n", T.LongType()), T.StructField("_after", T.LongType()),
-                            T.StructField("_hour", T.LongType())])
+URL_PANES = _pane_schema(T.StructType([URL_COUNT_SCHEMA["url"]]), ["url"])
 
 
 def url_traffic_updates(spark: SparkSession, lines: DataFrame, folder: str, size: str = "10 minutes",
@@ -118,45 +118,39 @@ def url_traffic_updates(spark: SparkSession, lines: DataFrame, folder: str, size
     """Per-URL sliding-window counts, refreshed with every micro-batch.
 
     A batch's parsed lines add to every window holding them whose end plus
-    `lateness` lies after the batch's watermark. They are stored as counts per
-    pane under `panes/_hour=<h>`. The batch then emits, under `out/`, the
-    corrected total of every window it changed, from the panes of the hours
-    that these windows reach back to.
+    `lateness` lies after the batch's watermark. The batch emits, under `out/`,
+    the corrected total of every window it changed, from its own panes and those
+    carried for windows that are still open. A pane whose windows have all
+    closed moves to `closed/`, which no batch reads.
     """
-    size_us, slide_us, lateness_us = duration_us(size), duration_us(slide), duration_us(lateness)
+    size_us, slide_us = duration_us(size), duration_us(slide)
+    clock = EventClock(spark, folder, f"{duration_us(delay) + duration_us(lateness)} microseconds")
+    carried = CarriedRows(spark, f"{folder}/open", URL_PANES)
 
     def step(batch: DataFrame, batch_id: int) -> None:
         requests = ingest.parse_access_log(batch).select("url", "ts").persist()
-        record_progress(requests, "ts", folder, batch_id)
-        watermark = batch_watermark(spark, folder, batch_id, delay)
-        closed = None if watermark is None else watermark - lateness_us
-        panes = count_panes(requests, "ts", slide, ["url"]).select(
-            "url", "_pane", "_n", F.lit(closed).cast("bigint").alias("_after"), _hour(F.col("_pane")).alias("_hour"),
-            F.lit(batch_id).cast("bigint").alias(runner.BATCH_COL))
-        (panes.repartition("_hour").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_hour", runner.BATCH_COL).parquet(f"{folder}/panes"))
-        stored = _stored_panes(spark, folder).where(F.col(runner.BATCH_COL) <= batch_id)
-        if closed is not None:
-            # Windows still open reach back one window length behind the last closed end.
-            stored = stored.where(F.col("_hour") >= F.lit((closed - size_us) // HOUR_US))
-        own = stored.where(F.col(runner.BATCH_COL) == batch_id)
+        clock.record(batch_id, "ts", rows=requests)
+        closed, closing = clock.watermark(batch_id), clock.watermark(batch_id + 1)
+        own = _new_panes(requests, "ts", slide, ["url"], closed).persist()
+        panes = carried.left_by(batch_id - 1).unionByName(own)
         changed = windows_of_panes(own, size_us, slide_us, ["url"], "_n", "_after").select("url", "window_end")
-        totals = windows_of_panes(stored, size_us, slide_us, ["url"], "view_count", "_after")
+        totals = windows_of_panes(panes, size_us, slide_us, ["url"], "view_count", "_after")
         (totals.join(changed, ["url", "window_end"], "left_semi").select("url", "window_end", "view_count")
          .write.mode("overwrite").parquet(f"{folder}/out/{runner.BATCH_COL}={batch_id}"))
+        panes.where(~_reaches(closing, size_us)).write.mode("overwrite").parquet(f"{folder}/closed/{runner.BATCH_COL}={batch_id}")
+        carried.store(panes.where(_reaches(closing, size_us)), batch_id)
+        own.unpersist()
         requests.unpersist()
 
     runner.run(lines.select("line_id", "value"), f"{folder}/checkpoint", step, "append", trigger)
 
 
-def _stored_panes(spark: SparkSession, folder: str) -> DataFrame:
-    return runner.read_batches(spark, f"{folder}/panes", PANE_SCHEMA)
-
-
 def url_traffic_totals(spark: SparkSession, folder: str, size: str = "10 minutes", slide: str = "5 seconds") -> DataFrame:
     """url, window_end, view_count: the latest count of every window."""
-    counts = windows_of_panes(_stored_panes(spark, folder), duration_us(size), duration_us(slide), ["url"],
-                              "view_count", "_after")
+    last = EventClock(spark, folder, "0 seconds").last_batch()
+    still_open = save_and_reload(CarriedRows(spark, f"{folder}/open", URL_PANES).left_by(last), f"{folder}/open-at-end")
+    closed = runner.read_batches(spark, f"{folder}/closed", URL_PANES).drop(runner.BATCH_COL)
+    counts = windows_of_panes(closed.unionByName(still_open), duration_us(size), duration_us(slide), ["url"], "view_count", "_after")
     return counts.select("url", "window_end", F.col("view_count").cast("bigint"))
 
 
@@ -169,8 +163,6 @@ def url_traffic_emitted(spark: SparkSession, folder: str) -> DataFrame:
 
 # Landing the raw feed --------------------------------------------------
 
-
-
 def land_feed(spark: SparkSession, lines: DataFrame, folder: str, trigger: dict | None = None) -> dict[str, str]:
     """Parse each micro-batch of raw feed lines into four typed tables.
 
@@ -190,10 +182,6 @@ def land_feed(spark: SparkSession, lines: DataFrame, folder: str, trigger: dict
 
 # High-overlap sliding counts, emitted as windows close -------------------
 
-def _window_hour(col: str = "window_end") -> F.Column:
-    return F.floor(F.unix_micros(F.col(col)) / F.lit(3_600_000_000)).cast("bigint")
-
-
 def sliding_counts(spark: SparkSession, stream: DataFrame, folder: str, ts: str, size: str, slide: str,
                    keys: list[str], name: str = "count", delay: str = "1 millisecond",
                    counted: F.Column | None = None, finish: Callable[[DataFrame], DataFrame] | None = None,
@@ -204,132 +192,95 @@ def sliding_counts(spark: SparkSession, stream: DataFrame, folder: str, ts: str,
     For windows that overlap heavily (1 h sliding by 10 s puts a row in 360
     of them) a streaming `window()` aggregate keeps one state row per
     (window, key) for every row's windows. Here each micro-batch counts its
-    rows once per slide-wide pane, derives the windows from running totals
-    (`operators.windows.sliding_count`), and stores those partial counts by
-    window hour and batch id. A row is left out of the windows whose end the
-    batch's watermark has already reached. Rows outside `counted` only move
-    the watermark. The windows a batch closes are
-    summed from the stored parts and written to `out/batch_id=<n>`.
-
-    Returns every window's count so far, closed or not; once the watermark
-    has passed every window this is the final result. `finish` turns the
-    counts of whole windows into what is emitted and returned.
+    rows once per slide-wide pane, and carries the panes of open windows; only
+    windows that close are derived from them, and written to
+    `out/batch_id=<n>`. A row is left out of the windows whose end the batch's
+    watermark has already reached. Rows outside `counted` only move the
+    watermark.
+
+    Returns what was emitted plus the windows still open, which is the final
+    result once the watermark has passed them all. `finish` turns the counts of
+    whole windows into what is emitted and returned.
     """
     finish = finish or (lambda counts: counts)
+    size_us, slide_us = duration_us(size), duration_us(slide)
+    clock = EventClock(spark, folder, delay)
+    carried = CarriedRows(spark, f"{folder}/open", _pane_schema(stream.schema, keys))
 
-    counts_schema = sliding_count(spark.createDataFrame([], stream.schema), ts, size, slide, keys=keys, name=name).schema
-    part_schema = T.StructType([*counts_schema, T.StructField("_hour", T.LongType()), T.StructField(runner.BATCH_COL, T.LongType())])
+    def windows(panes: DataFrame, after: int | None, until: int | None = None) -> DataFrame:
+        counts = windows_of_panes(panes, size_us, slide_us, keys, name, "_after").withColumn(name, F.col(name).cast("bigint"))
+        end = F.unix_micros("window_end")
+        if after is not None:
+            counts = counts.where(end > F.lit(after))
+        return finish(counts if until is None else counts.where(end <= F.lit(until)))
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        record_progress(batch, ts, folder, batch_id)
-        before = batch_watermark(spark, folder, batch_id, delay)
-        after = batch_watermark(spark, folder, batch_id + 1, delay)
-        parts = sliding_count(batch, ts, size, slide, keys=keys, where=counted, name=name)
-        if before is not None:
-            parts = parts.where(F.unix_micros("window_end") > F.lit(before))
-        (parts.withColumn("_hour", _window_hour()).withColumn(runner.BATCH_COL, F.lit(batch_id).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("_hour", runner.BATCH_COL).parquet(f"{folder}/parts"))
-        if after is None:
-            return
-        stored = spark.read.schema(part_schema).parquet(f"{folder}/parts")
-        closing = stored.where((F.col("_hour") <= F.lit(after // 3_600_000_000))
-                               & (F.col(runner.BATCH_COL) <= F.lit(batch_id))
-                               & (F.unix_micros("window_end") <= F.lit(after)))
-        if before is not None:
-            # Windows the previous batch had already closed were emitted then.
-            closing = closing.where((F.col("_hour") >= F.lit(before // 3_600_000_000))
-                                    & (F.unix_micros("window_end") > F.lit(before)))
-        (finish(closing.groupBy(*keys, "window_start", "window_end").agg(F.sum(name).cast("bigint").alias(name)))
-         .write.mode("overwrite").parquet(f"{folder}/out/{runner.BATCH_COL}={batch_id}"))
+        batch = batch.persist()
+        clock.record(batch_id, ts, rows=batch)
+        before, after = clock.watermark(batch_id), clock.watermark(batch_id + 1)
+        own = _new_panes(batch if counted is None else batch.where(counted), ts, slide, keys, before)
+        panes = carried.left_by(batch_id - 1).unionByName(own).persist()
+        if after is not None:
+            windows(panes, before, after).write.mode("overwrite").parquet(f"{folder}/out/{runner.BATCH_COL}={batch_id}")
+        carried.store(panes.where(_reaches(after, size_us)), batch_id)
+        panes.unpersist()
+        batch.unpersist()
 
     runner.run(stream, f"{folder}/checkpoint", step, "append", trigger)
-    if not path_exists(spark, f"{folder}/parts"):
-        return finish(spark.createDataFrame([], counts_schema))
-    stored = spark.read.schema(part_schema).parquet(f"{folder}/parts")
-    return finish(stored.groupBy(*keys, "window_start", "window_end").agg(F.sum(name).cast("bigint").alias(name)))
+    last = clock.last_batch()
+    pending = save_and_reload(windows(carried.left_by(last), clock.watermark(last + 1)), f"{folder}/pending")
+    return runner.read_batches(spark, f"{folder}/out", pending.schema).select(*pending.columns).unionByName(pending)
 
 
 # Event-time patterns finalized slice by slice -----------------------------
 
-HOUR_US = 3_600_000_000
-
-
-def _hour(us: F.Column) -> F.Column:
-    return F.floor(us / F.lit(HOUR_US)).cast("bigint")
-
-
-def _side_watermark(spark: SparkSession, folder: str, batch_id: int, sides: list[str], delay: str) -> int | None:
-    """The job's watermark before `batch_id`: per input side the largest ts
-    of earlier batches minus `delay`, the smallest of them; None until every
-    side has had data."""
-    marks = [batch_watermark(spark, f"{folder}/{side}", batch_id, delay) for side in sides]
-    return None if None in marks else min(marks)
-
-
 def finalized_slices(spark: SparkSession, inputs: dict[str, DataFrame], folder: str, delay: str,
                      back: str, ahead: str, analyse, anchor: F.Column,
-                     partition_by: list[str] | None = None, trigger: dict | None = None) -> DataFrame:
+                     partition_by: list[str] | None = None, idle_batches: int | None = None,
+                     trigger: dict | None = None) -> DataFrame:
     """Run a batch pattern analysis on a stream, one finalized time slice per micro-batch.
 
     `inputs` are streams with a `ts` column, by side name; every micro-batch
     carries a `_side` column naming the side of each row. A row whose ts is
-    below the job's watermark on arrival is dropped; the others are stored by
-    side, hour and batch id. `analyse(rows by side)` is the batch analysis;
-    a result is final once the watermark is past its `anchor` time plus
-    `ahead`, because no row it depends on can still arrive. Each batch
-    emits, under `out/batch_id=<n>`, the results whose anchor it finalizes,
-    computed from the stored rows of that slice widened by `back` before and
-    `ahead` after. Returns what was emitted plus the results not yet final
-    (what later event time would emit).
+    below the job's watermark on arrival is dropped. `analyse(rows by side)` is
+    the batch analysis; a result is final once the watermark is past its
+    `anchor` time plus `ahead`, because no row it depends on can still arrive.
+    Each batch emits, under `out/batch_id=<n>`, the results whose anchor it
+    finalizes. It carries on only the rows that a later result can depend on:
+    those from `ahead` plus `back` behind the watermark.
+
+    The watermark is the smallest of all sides'. With `idle_batches`, a side
+    that falls silent for so many batches no longer holds it back.
+
+    Returns what was emitted plus the results not yet final (what later event
+    time would emit).
     """
-    sides = list(inputs)
     back_us, ahead_us = duration_us(back), duration_us(ahead)
+    clock = EventClock(spark, folder, delay, tuple(inputs), idle_batches)
+    carried = {side: CarriedRows(spark, f"{folder}/open/{side}", df.schema) for side, df in inputs.items()}
 
-    def stored_range(lo: int | None, hi: int | None) -> dict[str, DataFrame]:
-        out = {}
-        for side in sides:
-            schema = T.StructType([*inputs[side].schema, T.StructField("_hour", T.LongType()),
-                                   T.StructField(runner.BATCH_COL, T.LongType())])
-            rows = spark.read.schema(schema).parquet(f"{folder}/{side}/rows")
-            us = F.unix_micros("ts")
-            if lo is not None:
-                rows = rows.where((F.col("_hour") >= F.lit(lo // HOUR_US)) & (us >= F.lit(lo)))
-            if hi is not None:
-                rows = rows.where((F.col("_hour") <= F.lit(hi // HOUR_US)) & (us < F.lit(hi)))
-            out[side] = rows.drop("_hour", runner.BATCH_COL)
-        return out
-
-    def finished(lo: int | None, hi: int | None) -> DataFrame:
-        low = None if lo is None else lo - ahead_us - back_us
-        result = analyse(stored_range(low, hi))
-        a = F.unix_micros(anchor)
+    def finished(rows: dict[str, DataFrame], lo: int | None, hi: int | None) -> DataFrame:
+        """Results that become final between these watermarks."""
+        result, at = analyse(rows), F.unix_micros(anchor)
         if lo is not None:
-            result = result.where(a >= F.lit(lo - ahead_us))
-        if hi is not None:
-            result = result.where(a < F.lit(hi - ahead_us))
-        return result
+            result = result.where(at >= F.lit(lo - ahead_us))
+        return result if hi is None else result.where(at < F.lit(hi - ahead_us))
 
     def step(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        before = _side_watermark(spark, folder, batch_id, sides, delay)
-        for side in sides:
-            rows = batch.where(F.col("_side") == F.lit(side)).select(*inputs[side].columns)
-            record_progress(rows, "ts", f"{folder}/{side}", batch_id)
-            if before is not None:
-                rows = rows.where(F.unix_micros("ts") >= F.lit(before))
-            (rows.withColumn("_hour", _hour(F.unix_micros("ts")))
-             .withColumn(runner.BATCH_COL, F.lit(batch_id).cast("bigint"))
-             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("_hour", runner.BATCH_COL).parquet(f"{folder}/{side}/rows"))
+        arrived = {side: batch.where(F.col("_side") == F.lit(side)).select(*df.columns) for side, df in inputs.items()}
+        clock.record(batch_id, "ts", **arrived)
+        before, after = clock.watermark(batch_id), clock.watermark(batch_id + 1)
+        at, rows = F.unix_micros("ts"), {}
+        for side, new in arrived.items():
+            in_time = new if before is None else new.where(at >= F.lit(before))
+            rows[side] = carried[side].left_by(batch_id - 1).unionByName(in_time)
+        if after is not None:
+            writer = finished(rows, before, after).write.mode("overwrite")
+            (writer.partitionBy(*partition_by) if partition_by else writer).parquet(f"{folder}/out/{runner.BATCH_COL}={batch_id}")
+        for side, known in rows.items():
+            carried[side].store(known if after is None else known.where(at >= F.lit(after - ahead_us - back_us)), batch_id)
         batch.unpersist()
-        after = _side_watermark(spark, folder, batch_id + 1, sides, delay)
-        if after is None:
-            return
-        writer = finished(before, after).write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(f"{folder}/out/{runner.BATCH_COL}={batch_id}")
 
     tagged = [df.withColumn("_side", F.lit(side)) for side, df in inputs.items()]
     union = tagged[0]
@@ -337,12 +288,8 @@ def finalized_slices(spark: SparkSession, inputs: dict[str, DataFrame], folder:
         union = union.unionByName(other, allowMissingColumns=True)
     runner.run(union, f"{folder}/checkpoint", step, "append", trigger)
 
-    progress = runner.read_batches(spark, f"{folder}/{sides[0]}/progress", PROGRESS_SCHEMA)
-    last = progress.agg(F.max(runner.BATCH_COL)).first()[0]
-    if last is None:
-        empty = {side: spark.createDataFrame([], df.schema) for side, df in inputs.items()}
-        return analyse(empty)
-    closed = _side_watermark(spark, folder, int(last) + 1, sides, delay)
-    pending = finished(closed, None)
+    last = clock.last_batch()
+    still_open = {side: rows.left_by(last) for side, rows in carried.items()}
+    pending = save_and_reload(finished(still_open, clock.watermark(last + 1), None), f"{folder}/pending")
     emitted = runner.read_batches(spark, f"{folder}/out", pending.schema).select(*pending.columns)
     return emitted.unionByName(pending)

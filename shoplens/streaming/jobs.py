@@ -88,7 +88,7 @@ def marketing_total_stream(spark: SparkSession, root: str, files_per_trigger: in
     each window emitted once the watermark (1 ms) reaches its end."""
     configure(spark)
     events = table_stream(spark, root, "marketing_events", files_per_trigger)
-    counts = incremental.sliding_counts(spark, events, job_folder(spark, "marketing_total_stream/counted-panes", root),
+    counts = incremental.sliding_counts(spark, events, job_folder(spark, "marketing_total_stream/carried", root),
                                         "ts", "1 hour", "10 seconds", [], "event_count", counted=is_counted(), trigger=trigger)
     return counts.select("window_start", "window_end", F.lit(TOTAL_CHANNEL).alias("channel"),
                          F.lit(TOTAL_BEHAVIOR).alias("behavior"), "event_count")
@@ -100,7 +100,7 @@ def marketing_by_channel_stream(spark: SparkSession, root: str, files_per_trigge
     10 s, each window emitted once the watermark (1 ms) reaches its end."""
     configure(spark)
     events = table_stream(spark, root, "marketing_events", files_per_trigger)
-    counts = incremental.sliding_counts(spark, events, job_folder(spark, "marketing_by_channel_stream/counted-panes", root),
+    counts = incremental.sliding_counts(spark, events, job_folder(spark, "marketing_by_channel_stream/carried", root),
                                         "ts", "1 hour", "10 seconds", ["channel", "behavior"], "event_count",
                                         counted=is_counted(), trigger=trigger)
     return counts.select("window_start", "window_end", "channel", "behavior", "event_count")
@@ -114,7 +114,7 @@ def login_fail_alerts_stream(spark: SparkSession, root: str, files_per_trigger:
     configure(spark)
     logins = table_stream(spark, root, "login_events", files_per_trigger).select("user_id", "event_type", "ts")
     return incremental.finalized_slices(
-        spark, {"logins": logins}, job_folder(spark, "login_fail_alerts_stream/slices2", root), "5 seconds",
+        spark, {"logins": logins}, job_folder(spark, "login_fail_alerts_stream/carried", root), "5 seconds",
         back="2 seconds", ahead="0 seconds",
         analyse=lambda rows: security.login_fail_alerts(rows["logins"]), anchor=F.col("last_fail_ts"),
         trigger=trigger)
@@ -128,28 +128,31 @@ def order_timeouts_stream(spark: SparkSession, root: str, files_per_trigger: int
     configure(spark)
     orders = table_stream(spark, root, "order_events", files_per_trigger).select("order_id", "event_type", "ts")
     return incremental.finalized_slices(
-        spark, {"orders": orders}, job_folder(spark, "order_timeouts_stream/slices2", root), "1 millisecond",
+        spark, {"orders": orders}, job_folder(spark, "order_timeouts_stream/carried", root), "1 millisecond",
         back="0 seconds", ahead="15 minutes",
         analyse=lambda rows: payments.order_timeouts(rows["orders"]), anchor=F.col("create_ts"),
         partition_by=["status"], trigger=trigger)
 
 
 def reconcile_payments_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None,
-                              trigger: dict | None = None) -> DataFrame:
+                              trigger: dict | None = None, idle_batches: int | None = None) -> DataFrame:
     """tx_id, status, order_id, pay_ts, pay_channel, receipt_ts: pays and
     receipts of both streams paired within 5 s. The job's watermark is the
     smaller of the two streams' (each 1 ms); a pay's rows are emitted once
     the watermark passes pay_ts + 5 s, a lone receipt once it passes
-    receipt_ts + 5 s. Every status lands in its own folder."""
+    receipt_ts + 5 s. Every status lands in its own folder.
+    With `idle_batches`, a stream that brings nothing in so many batches no
+    longer holds back the other's results."""
     configure(spark)
     orders = table_stream(spark, root, "order_events", files_per_trigger).select("order_id", "event_type",
                                                                                   "tx_id", "ts")
     receipts = table_stream(spark, root, "receipt_events", files_per_trigger).select("tx_id", "pay_channel", "ts")
     return incremental.finalized_slices(
-        spark, {"orders": orders, "receipts": receipts}, job_folder(spark, "reconcile_payments_stream/slices2", root),
+        spark, {"orders": orders, "receipts": receipts}, job_folder(spark, "reconcile_payments_stream/carried", root),
         "1 millisecond", back="5 seconds", ahead="5 seconds",
         analyse=lambda rows: payments.reconcile_payments(rows["orders"], rows["receipts"]),
-        anchor=F.coalesce(F.col("pay_ts"), F.col("receipt_ts")), partition_by=["status"], trigger=trigger)
+        anchor=F.coalesce(F.col("pay_ts"), F.col("receipt_ts")), partition_by=["status"],
+        idle_batches=idle_batches, trigger=trigger)
 
 
 def approx_unique_visitors_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None,
@@ -159,7 +162,7 @@ def approx_unique_visitors_stream(spark: SparkSession, root: str, files_per_trig
     its hour's end is left out of that hour. Returns the latest counts."""
     configure(spark)
     stream = table_stream(spark, root, "user_behavior", files_per_trigger)
-    return incremental.visitor_counts(spark, stream, job_folder(spark, "approx_unique_visitors_stream/positions", root),
+    return incremental.visitor_counts(spark, stream, job_folder(spark, "approx_unique_visitors_stream/carried", root),
                                       drop_late=True, trigger=trigger)
 
 
@@ -170,7 +173,7 @@ def visitor_count_table(spark: SparkSession, root: str, files_per_trigger: int |
     upserts the hours its new input touched."""
     configure(spark)
     stream = table_stream(spark, root, "user_behavior", files_per_trigger)
-    return incremental.visitor_counts(spark, stream, job_folder(spark, "visitor_count_table/positions", root),
+    return incremental.visitor_counts(spark, stream, job_folder(spark, "visitor_count_table/versions", root),
                                       drop_late=False, trigger=trigger)
 
 
@@ -180,7 +183,7 @@ def url_traffic_stream(spark: SparkSession, root: str, files_per_trigger: int |
     sliding by 5 s, counts corrected for lines up to 60 s late (watermark
     1 s). Returns the latest count of every window."""
     configure(spark)
-    folder = job_folder(spark, "url_traffic_stream/panes", root)
+    folder = job_folder(spark, "url_traffic_stream/carried", root)
     incremental.url_traffic_updates(spark, table_stream(spark, root, "access_log", files_per_trigger),
                                     folder, trigger=trigger)
     return incremental.url_traffic_totals(spark, folder)
@@ -191,7 +194,7 @@ def url_traffic_corrections(spark: SparkSession, root: str, files_per_trigger: i
     """batch_id, url, window_end, view_count: the early and corrected counts
     the URL-traffic job emitted, one row per changed window per micro-batch."""
     configure(spark)
-    folder = job_folder(spark, "url_traffic_corrections/panes", root)
+    folder = job_folder(spark, "url_traffic_corrections/carried", root)
     incremental.url_traffic_updates(spark, table_stream(spark, root, "access_log", files_per_trigger),
                                     folder, trigger=trigger)
     return incremental.url_traffic_emitted(spark, folder)
@@ -205,7 +208,7 @@ def hot_urls_stream(spark: SparkSession, root: str, files_per_trigger: int | Non
     configure(spark)
     requests = ingest.parse_access_log(table_stream(spark, root, "access_log", files_per_trigger)).select("url", "ts")
     return incremental.sliding_counts(
-        spark, requests, job_folder(spark, "hot_urls_stream", root), "ts", "10 minutes", "5 seconds", ["url"],
+        spark, requests, job_folder(spark, "hot_urls_stream/carried", root), "ts", "10 minutes", "5 seconds", ["url"],
         "view_count", delay="61 seconds", finish=web.rank_urls, trigger=trigger)
 
 
@@ -216,7 +219,7 @@ def login_fail_triple_stream(spark: SparkSession, root: str, files_per_trigger:
     configure(spark)
     logins = table_stream(spark, root, "login_events", files_per_trigger).select("user_id", "event_type", "ts")
     return incremental.finalized_slices(
-        spark, {"logins": logins}, job_folder(spark, "login_fail_triple_stream", root), "5 seconds",
+        spark, {"logins": logins}, job_folder(spark, "login_fail_triple_stream/carried", root), "5 seconds",
         back="2 seconds", ahead="0 seconds",
         analyse=lambda rows: security.login_fail_alerts(rows["logins"], max_fails=3), anchor=F.col("last_fail_ts"),
         trigger=trigger)
@@ -230,7 +233,7 @@ def order_timeouts_from_topic(spark: SparkSession, root: str, files_per_trigger:
     lines = table_stream(spark, root, "log_lines", files_per_trigger)
     return incremental.finalized_slices(
         spark, {"orders": ingest.parse_orders(lines).select("order_id", "event_type", "ts")},
-        job_folder(spark, "order_timeouts_from_topic", root), "1 millisecond", back="0 seconds", ahead="15 minutes",
+        job_folder(spark, "order_timeouts_from_topic/carried", root), "1 millisecond", back="0 seconds", ahead="15 minutes",
         analyse=lambda rows: payments.order_timeouts(rows["orders"]), anchor=F.col("create_ts"),
         partition_by=["status"], trigger=trigger)
 
