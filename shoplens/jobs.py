@@ -264,6 +264,27 @@ def hourly_operations_report(spark: SparkSession, logs: str) -> DataFrame:
     return _land(spark, "hourly_operations_report", logs, report)
 
 
+def order_settlement(spark: SparkSession, logs: str) -> DataFrame:
+    """How far each order got, over the plain text logs `<logs>/order` and `receipt`.
+    Each status lands in its own folder."""
+    configure(spark)
+    settled = payments.order_settlement(ingest.parse_orders(read_lines(spark, f"{logs}/order")),
+                                        ingest.parse_receipts(read_lines(spark, f"{logs}/receipt")))
+    return _land(spark, "order_settlement", logs, settled, partition_by=["status"])
+
+
+def feed_lateness(spark: SparkSession, root: str) -> DataFrame:
+    return operations.feed_lateness(_read(spark, root, "log_lines"))
+
+
+def install_attribution(spark: SparkSession, root: str) -> DataFrame:
+    return _land(spark, "install_attribution", root, marketing.install_attribution(_read(spark, root, "marketing_events")))
+
+
+def linked_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return security.linked_accounts(_read(spark, root, "login_events"))
+
+
 # Message topic ----------------------------------------------------------
 
 # Session setting naming the message brokers; without it, messages land in

@@ -1,17 +1,18 @@
-"""Time-bounded equi-joins between two event tables, with unmatched rows.
+"""Time-bounded outer joins between two event tables.
 
 A left row and a right row match when their keys are equal and
-`lower <= right_ts - left_ts <= upper`. The join key is extended with a time
-bucket at least as wide as the range, so one hot key is spread over as many
-tasks as it has buckets; each row of one side is copied into the (at most
-two) buckets the other side's matches can fall in, and every pair is found
-exactly once. Unmatched rows come from anti-joins on the same keys, which
-adaptive execution can split when a bucket is skewed.
+`lower <= right_ts - left_ts <= upper`. Both tables are laid into one, sorted
+once by key and time, and each row looks at the stretch of time in which its
+partners lie. So pairs and unmatched rows of both sides come from one pass.
+
+The key is extended with a time bucket at least as wide as that stretch, so a hot
+key is spread over as many tasks as it has buckets; rows near a bucket's
+edge are copied to the neighbour, where they are only looked at.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplens.functions.timebins import duration_us, to_us
@@ -20,51 +21,50 @@ from shoplens.functions.timebins import duration_us, to_us
 MIN_BUCKET = "1 minute"
 
 
-def _bucketed(df: DataFrame, ts: str, width: int) -> DataFrame:
-    return df.withColumn("_bucket", F.floor(to_us(F.col(ts)) / F.lit(width)))
-
-
-def _spread(df: DataFrame, ts: str, width: int, lo_us: int, hi_us: int) -> DataFrame:
-    """Copy each row into every bucket that [ts + lo, ts + hi] touches."""
+def _side(rows: DataFrame, key: str, ts: str, width: int, reach: int, left: Column, right: Column) -> DataFrame:
+    """One table's rows in their buckets, with copies for the neighbours within `reach`."""
     us = to_us(F.col(ts))
-    first = F.floor((us + F.lit(lo_us)) / F.lit(width))
-    last = F.floor((us + F.lit(hi_us)) / F.lit(width))
-    return df.withColumn("_bucket", F.explode(F.sequence(first, last)))
+    own = F.floor(us / F.lit(width))
+    near = F.array(*[F.floor((us + F.lit(off)) / F.lit(width)) for off in (-reach, 0, reach)])
+    return rows.where(F.col(key).isNotNull()).select(
+        F.col(key).alias("_key"), us.alias("_us"), own.alias("_home"), left.alias("_left"), right.alias("_right"),
+        F.explode(F.array_distinct(near)).alias("_bucket"))
 
 
-def _in_range(left_ts, right_ts, lo_us: int, hi_us: int):
-    gap = to_us(right_ts) - to_us(left_ts)
-    return (gap >= F.lit(lo_us)) & (gap <= F.lit(hi_us))
+def interval_join(left: DataFrame, right: DataFrame, key: str, left_ts: str, right_ts: str, lower: str, upper: str,
+                  how: str = "full", right_keep: tuple[str, str] | None = None, bucket: str = MIN_BUCKET) -> DataFrame:
+    """`key`, the left columns and the right columns: one row per pair, and one per
+    unmatched row, with nulls for the other side.
 
-
-def interval_match(left: DataFrame, right: DataFrame, key: str, left_ts: str, right_ts: str,
-                   lower: str, upper: str, right_keep: tuple[str, str] | None = None,
-                   bucket: str = MIN_BUCKET) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(pairs, unmatched left rows, unmatched right rows).
-
-    Columns of the two sides must not overlap except `key`. `right_keep`, a
-    (lower, upper) range, makes a right row count as matched whenever some
-    left row lies in that wider range, even if it is not paired.
+    `how` is "full", or "left" to leave out unmatched right rows. Columns of the
+    two sides must not overlap except `key`. Rows with a null key are left out.
+    `right_keep`, a (lower, upper) range, makes a right row count as matched
+    whenever some left row lies in that range, even if it is not paired.
     """
     lo_us, hi_us = duration_us(lower), duration_us(upper)
     if lo_us > hi_us:
         raise ValueError("lower must not exceed upper")
-    keep_lo, keep_hi = (lo_us, hi_us) if right_keep is None else (
-        duration_us(right_keep[0]), duration_us(right_keep[1]))
-    width = max(duration_us(bucket), hi_us - lo_us, keep_hi - keep_lo, 1)
-    lb = _bucketed(left, left_ts, width)
-    # A right row at r can pair with left rows in [r - hi, r - lo].
-    rb_spread = _spread(right, right_ts, width, -hi_us, -lo_us)
-    cond = ((lb[key] == rb_spread[key]) & (lb["_bucket"] == rb_spread["_bucket"])
-            & _in_range(lb[left_ts], rb_spread[right_ts], lo_us, hi_us))
-    pairs = lb.join(rb_spread, cond, "inner").select(
-        lb[key].alias(key), *[lb[c] for c in left.columns if c != key],
-        *[rb_spread[c] for c in right.columns if c != key])
-    left_only = lb.join(rb_spread, cond, "left_anti").select(*left.columns)
-    rb = _bucketed(right, right_ts, width)
-    # A left row at l keeps right rows in [l + keep_lo, l + keep_hi].
-    lb_spread = _spread(left.select(key, left_ts), left_ts, width, keep_lo, keep_hi)
-    keep = ((rb[key] == lb_spread[key]) & (rb["_bucket"] == lb_spread["_bucket"])
-            & _in_range(lb_spread[left_ts], rb[right_ts], keep_lo, keep_hi))
-    right_only = rb.join(lb_spread, keep, "left_anti").select(*right.columns)
-    return pairs, left_only, right_only
+    keep_lo, keep_hi = (lo_us, hi_us) if right_keep is None else tuple(map(duration_us, right_keep))
+    reach = max(abs(us) for us in (lo_us, hi_us, keep_lo, keep_hi))
+    width = max(duration_us(bucket), reach, 1)
+    left_cols, right_cols = ([c for c in side.columns if c != key] for side in (left, right))
+    left_type, right_type = (side.select(F.struct(*cols).alias("s")).schema["s"].dataType
+                             for side, cols in ((left, left_cols), (right, right_cols)))
+    rows = (_side(left, key, left_ts, width, reach, F.struct(*left_cols), F.lit(None).cast(right_type))
+            .union(_side(right, key, right_ts, width, reach, F.lit(None).cast(left_type), F.struct(*right_cols))))
+
+    by_time = Window.partitionBy("_key", "_bucket").orderBy("_us")
+    partners = F.collect_list("_right").over(by_time.rangeBetween(lo_us, hi_us))
+    is_left = F.col("_left").isNotNull()
+    nothing = F.array(F.lit(None).cast(right_type))
+    found = F.when(is_left, F.when(F.size("_partners") > 0, F.col("_partners")).otherwise(nothing))
+    if how == "full":
+        # A left row that a right row at r can pair with lies in [r - upper, r - lower].
+        rows = rows.withColumn("_known", F.count("_left").over(by_time.rangeBetween(-keep_hi, -keep_lo)))
+        found = found.when(F.col("_known") == 0, F.array("_right"))
+    elif how != "left":
+        raise ValueError("how must be 'full' or 'left'")
+    return (rows.withColumn("_partners", F.when(is_left, partners)).where(F.col("_bucket") == F.col("_home"))
+            .select("_key", "_left", F.explode(found).alias("_match"))
+            .select(F.col("_key").alias(key), *[F.col("_left")[c].alias(c) for c in left_cols],
+                    *[F.col("_match")[c].alias(c) for c in right_cols]))

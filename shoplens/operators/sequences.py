@@ -1,7 +1,7 @@
 """Event-sequence patterns per key, in event-time order.
 
 All patterns here look at a bounded stretch of each key's history: the
-events of the last `within` before an event, or the first matching event in
+events of the last `within` before an event, or the first matching events in
 the `within` after it. That bound lets the work be split by (key, time
 bucket) instead of by key alone, so a key holding a third of all rows is
 still spread over as many tasks as it has buckets. Each bucket also receives
@@ -90,20 +90,25 @@ def run_alerts(events: DataFrame, keys: list[str], ts: str, order: list[str],
             .drop(hit_col, *helpers))
 
 
-def next_pair(events: DataFrame, keys: list[str], ts: str, order: list[str],
-              first: Column, second: Column, within: str,
-              bucket: str = DEFAULT_BUCKET) -> DataFrame:
-    """Strict sequence "A, then at once B": pairs of neighbouring events of a key
-    where the earlier matches `first`, the later `second`, and the gap is below
-    `within`. Output: the later event's columns plus `first_ts`."""
-    marked = (events.withColumn("_is_first", F.coalesce(first, F.lit(False)))
-              .withColumn("_is_second", F.coalesce(second, F.lit(False))))
-    lagged = with_predecessors(marked, keys, ts, order, 1, within, [ts, "_is_first"], bucket)
-    gap_ok = (to_us(F.col(ts)) - to_us(F.col(f"_p1_{ts}"))) < F.lit(duration_us(within))
-    hit = F.col("_is_second") & F.coalesce(F.col("_p1__is_first"), F.lit(False)) & gap_ok
-    return (lagged.where(hit)
-            .withColumn("first_ts", F.col(f"_p1_{ts}"))
-            .drop("_is_first", "_is_second", f"_p1_{ts}", "_p1__is_first"))
+def at_once(events: DataFrame, keys: list[str], ts: str, order: list[str], steps: list[Column],
+            gaps: list[str], bucket: str = DEFAULT_BUCKET) -> DataFrame:
+    """Strict sequence "A, then at once B, then at once C...": neighbouring events of
+    a key that match `steps` in turn, each less than its gap after the one before.
+
+    Output: the last event's columns plus `earlier_ts`, the times of the events before it.
+    """
+    if len(steps) != len(gaps) + 1 or not gaps:
+        raise ValueError("every step but the first needs a gap")
+    back = len(gaps)
+    marked = events.withColumns({f"_is{i}": F.coalesce(step, F.lit(False)) for i, step in enumerate(steps)})
+    within = f"{sum(duration_us(gap) for gap in gaps)} microseconds"
+    lagged = with_predecessors(marked, keys, ts, order, back, within, [ts, *[f"_is{i}" for i in range(back)]], bucket)
+    times = [F.col(f"_p{back - i}_{ts}") for i in range(back)] + [F.col(ts)]
+    hit = F.col(f"_is{back}")
+    for i, gap in enumerate(gaps):
+        close = to_us(times[i + 1]) - to_us(times[i]) < F.lit(duration_us(gap))
+        hit = hit & F.coalesce(F.col(f"_p{back - i}__is{i}") & close, F.lit(False))
+    return lagged.where(hit).select(*events.columns, F.array(*times[:-1]).alias("earlier_ts"))
 
 
 def sticky_alerts(events: DataFrame, keys: list[str], ts: str, order: list[str],
@@ -173,34 +178,37 @@ def sticky_alerts(events: DataFrame, keys: list[str], ts: str, order: list[str],
     return alerts.select(*events.columns, "first_ts")
 
 
-def followed_by(starts: DataFrame, ends: DataFrame, keys: list[str], ts: str, within: str,
-                bucket: str = DEFAULT_BUCKET) -> DataFrame:
-    """Relaxed sequence "A, later B, within T", a forward as-of self-join.
+def in_time(events: DataFrame, keys: list[str], ts: str, steps: dict[str, Column], within: str,
+            bucket: str = DEFAULT_BUCKET) -> DataFrame:
+    """Relaxed sequence "A, later B, later C..., within T": how far each A gets.
+
+    `steps` names a time column for each step, in order, and says which events
+    belong to it; an event belongs to the first step that it matches. Each event
+    of the first step takes the earliest event of the second at or after it, that
+    one the earliest of the third, and so on. Output: `keys` and one time column
+    per step, for every event of the first step. Times `within` or more after the
+    first are null. One event may serve several starts.
 
-    For each row of `starts` the earliest row of `ends` with the same keys and
-    ts >= its ts (the same instant counts). Output: the start rows with
-    `next_ts`, that end's ts when it lies strictly less than `within` after the
-    start, else null. One end may serve several starts; ends with no start
-    give nothing.
+    The events are read, shuffled and sorted once, whatever the number of steps.
     """
-    within_us = duration_us(within)
+    names, within_us = list(steps), duration_us(within)
     width = _bucket_width(within_us, bucket)
-    us = to_us(F.col(ts))
-    start_cols = starts.columns
-    a = starts.withColumn("_kind", F.lit(0)).withColumn("_bucket", F.floor(us / F.lit(width)))
-    # Ends early in a bucket may be the answer for starts late in the one before.
-    b = _in_buckets(ends.select(*keys, ts), us, width, F.pmod(us, F.lit(width)) < F.lit(within_us), -1)
-    filler = [F.lit(None).cast(starts.schema[c].dataType).alias(c)
-              for c in start_cols if c not in keys and c != ts]
-    b_all = b.withColumn("_kind", F.lit(1)).select(*keys, ts, *filler, "_kind", "_bucket")
-    both = a.select(*keys, ts, *[c for c in start_cols if c not in keys and c != ts], "_kind", "_bucket") \
-        .unionByName(b_all)
-    # Descending running frame: each row sees every later row, ends before
-    # starts at the same instant.
-    w = (Window.partitionBy(*keys, "_bucket")
-         .orderBy(F.col(ts).desc(), F.col("_kind").desc())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    nxt = F.min(F.when(F.col("_kind") == 1, F.col(ts))).over(w)
-    scanned = both.withColumn("_next", nxt).where(F.col("_kind") == 0)
-    in_time = (to_us(F.col("_next")) - us) < F.lit(within_us)
-    return scanned.select(*start_cols, F.when(in_time, F.col("_next")).alias("next_ts"))
+    step = F.coalesce(*[F.when(match, F.lit(i)) for i, match in enumerate(steps.values())])
+    marked = events.select(*keys, F.col(ts).alias("_ts"), step.alias("_step")).where("_step is not null")
+    us = to_us(F.col("_ts"))
+    # Later steps early in a bucket may complete what started late in the one before.
+    near = (F.col("_step") > 0) & (F.pmod(us, F.lit(width)) < F.lit(within_us))
+    rows = _in_buckets(marked, us, width, near, -1)
+    # From the latest event back, so that each one knows what follows; events of one instant see each other.
+    latest_first = (Window.partitionBy(*keys, "_bucket").orderBy(F.col("_ts").desc())
+                    .rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    for i in range(len(names) - 1, 0, -1):
+        later = [F.col(f"_next{i + 1}")] if i + 1 < len(names) else []
+        follow = F.struct(F.col("_ts").alias("ts"), *[c.alias("then") for c in later])
+        rows = rows.withColumn(f"_next{i}", F.min(F.when(F.col("_step") == i, follow)).over(latest_first))
+    times, path = [], "_next1"
+    for name in names[1:]:
+        at = F.col(f"{path}.ts")
+        times.append(F.when(to_us(at) - us < F.lit(within_us), at).alias(name))
+        path += ".then"
+    return rows.where("_step = 0").select(*keys, F.col("_ts").alias(names[0]), *times)

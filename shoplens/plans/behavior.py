@@ -16,7 +16,7 @@ from shoplens.functions.timebins import bin_start, duration_us, from_us, to_us
 from shoplens.operators.distinct import distinct_positions, exact_distinct, sketch_distinct
 from shoplens.operators.prefix import running_total
 from shoplens.operators.ranking import leaderboard, top_n
-from shoplens.operators.sequences import followed_by
+from shoplens.operators.sequences import in_time
 from shoplens.operators.windows import sliding_count, tumbling_count
 
 PAGE_VIEW = "pv"
@@ -165,14 +165,11 @@ def cart_then_buy(behavior: DataFrame, within: str = "15 minutes") -> DataFrame:
     Each cart takes the earliest buy of its (user, item) at or after it.
     """
     keyed = behavior.where(F.col("user_id").isNotNull() & F.col("item_id").isNotNull())
-    carts = keyed.where(F.col("behavior") == F.lit("cart")).select("user_id", "item_id", "ts")
-    buys = keyed.where(F.col("behavior") == F.lit("buy")).select("user_id", "item_id", "ts")
-    matched = followed_by(carts, buys, ["user_id", "item_id"], "ts", within)
+    steps = {"cart_ts": F.col("behavior") == F.lit("cart"), "buy_ts": F.col("behavior") == F.lit("buy")}
+    matched = in_time(keyed, ["user_id", "item_id"], "ts", steps, within)
     return matched.select(
-        "user_id", "item_id", F.col("ts").alias("cart_ts"),
-        F.when(F.col("next_ts").isNotNull(), F.lit("bought")).otherwise(F.lit("abandoned")).alias("status"),
-        F.col("next_ts").alias("buy_ts"),
-    )
+        "user_id", "item_id", "cart_ts",
+        F.when(F.col("buy_ts").isNotNull(), F.lit("bought")).otherwise(F.lit("abandoned")).alias("status"), "buy_ts")
 
 
 # Reference SQL (DuckDB) for the tests: each states a result directly from

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.timebins import duration_us, to_us
+from shoplens.operators.running import running_max
 from shoplens.operators.windows import sliding_count
 
 EXCLUDED_BEHAVIOR = "UNINSTALL"
@@ -76,7 +78,37 @@ def channel_funnel(marketing: DataFrame) -> DataFrame:
             .where("clicked_users > 0"))
 
 
+def install_attribution(marketing: DataFrame, stretch: str = "1 day") -> DataFrame:
+    """user_id, install_ts, install_channel, click_channel, click_ts: each install and
+    the last click of its user at or before it, in whatever channel and however long ago.
+
+    Of clicks at one instant, the channel that comes first in code-point order
+    counts. Installs without a click have nulls. Repeated rows count once, rows
+    with a null user are left out. A user's history is scanned in stretches of time.
+    """
+    events = marketing.where(F.col("user_id").isNotNull())
+    install = F.col("behavior") == F.lit("INSTALL")
+    click = (F.col("behavior") == F.lit("CLICK")) & F.col("channel").isNotNull()
+    # One row per user and instant: the click that counts, and the channels installed from.
+    moments = events.where(install | click).groupBy("user_id", "ts").agg(
+        F.min(F.when(click, F.col("channel"))).alias("_click"),
+        F.collect_set(F.when(install, F.struct("channel"))).alias("_installs"))
+    clicked = F.when(F.col("_click").isNotNull(), F.struct("ts", F.col("_click").alias("channel")))
+    known = running_max(moments, ["user_id"], to_us(F.col("ts")), clicked, duration_us(stretch), "_last")
+    return known.select("user_id", F.col("ts").alias("install_ts"), F.explode("_installs").alias("_install"), "_last").select(
+        "user_id", "install_ts", F.col("_install.channel").alias("install_channel"),
+        F.col("_last.channel").alias("click_channel"), F.col("_last.ts").alias("click_ts"))
+
+
 # Reference SQL (DuckDB) for the tests.
+INSTALL_ATTRIBUTION_SQL = """
+WITH i AS (SELECT DISTINCT user_id, ts, channel FROM marketing_events WHERE behavior = 'INSTALL' AND user_id IS NOT NULL),
+c AS (SELECT user_id, ts, min(channel) AS channel FROM marketing_events
+      WHERE behavior = 'CLICK' AND channel IS NOT NULL GROUP BY ALL)
+SELECT i.user_id, i.ts AS install_ts, i.channel AS install_channel, c.channel AS click_channel, c.ts AS click_ts
+FROM i ASOF LEFT JOIN c ON i.user_id = c.user_id AND i.ts >= c.ts
+"""
+
 MARKETING_TOTAL_SQL = """
 WITH m AS (SELECT epoch_us(ts) AS us FROM marketing_events WHERE behavior IS DISTINCT FROM 'UNINSTALL'),
 w AS (SELECT (us // 10000000 + r.i) * 10000000 AS e FROM m, range(1, 361) r(i))

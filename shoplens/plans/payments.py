@@ -9,15 +9,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.timebins import duration_us
-from shoplens.operators.intervals import interval_match
-from shoplens.operators.sequences import followed_by
+from shoplens.functions.timebins import duration_us, to_us
+from shoplens.operators.intervals import interval_join
+from shoplens.operators.sequences import in_time
 from shoplens.plans.behavior import window_end_of
 
 CREATE = "create"
 PAY = "pay"
 PAID = "paid"
 TIMEOUT = "timeout"
+SETTLED = "settled"
+UNCONFIRMED = "unconfirmed"
 MATCHED = "matched"
 UNMATCHED_PAY = "unmatched_pay"
 UNMATCHED_RECEIPT = "unmatched_receipt"
@@ -30,18 +32,14 @@ def order_timeouts(orders: DataFrame, within: str = "15 minutes") -> DataFrame:
     earliest pay of its order at or after it comes strictly less than
     `within` later, else 'timeout' with a null pay_ts.
 
-    A forward as-of join on (order, time bucket): creates and pays of one
-    order meet in one task per bucket, never all of a hot order at once.
+    Creates and pays of one order meet in one task per time bucket, never all
+    of a hot order at once.
     """
-    creates = orders.where(F.col("event_type") == F.lit(CREATE)).select("order_id", "ts")
-    pays = orders.where(F.col("event_type") == F.lit(PAY)).select("order_id", "ts")
-    bucket = "1 hour" if duration_us(within) <= duration_us("1 hour") else within
-    matched = followed_by(creates, pays, ["order_id"], "ts", within, bucket=bucket)
+    steps = {"create_ts": F.col("event_type") == F.lit(CREATE), "pay_ts": F.col("event_type") == F.lit(PAY)}
+    matched = in_time(orders, ["order_id"], "ts", steps, within)
     return matched.select(
-        "order_id", F.col("ts").alias("create_ts"),
-        F.when(F.col("next_ts").isNotNull(), F.lit(PAID)).otherwise(F.lit(TIMEOUT)).alias("status"),
-        F.col("next_ts").alias("pay_ts"),
-    )
+        "order_id", "create_ts",
+        F.when(F.col("pay_ts").isNotNull(), F.lit(PAID)).otherwise(F.lit(TIMEOUT)).alias("status"), "pay_ts")
 
 
 def order_timeout_summary(timeouts: DataFrame, size: str = "1 hour") -> DataFrame:
@@ -63,18 +61,6 @@ def receipts_of(receipts: DataFrame) -> DataFrame:
         "tx_id", "pay_channel", F.col("ts").alias("receipt_ts"))
 
 
-def _assemble(pairs: DataFrame, pays_only: DataFrame, receipts_only: DataFrame) -> DataFrame:
-    null_ts = F.lit(None).cast("timestamp")
-    matched = pairs.select("tx_id", F.lit(MATCHED).alias("status"), "order_id", "pay_ts",
-                           "pay_channel", "receipt_ts")
-    lone_pays = pays_only.select("tx_id", F.lit(UNMATCHED_PAY).alias("status"), "order_id", "pay_ts",
-                                 F.lit(None).cast("string").alias("pay_channel"), null_ts.alias("receipt_ts"))
-    lone_receipts = receipts_only.select("tx_id", F.lit(UNMATCHED_RECEIPT).alias("status"),
-                                         F.lit(None).cast("bigint").alias("order_id"), null_ts.alias("pay_ts"),
-                                         "pay_channel", "receipt_ts")
-    return matched.unionByName(lone_pays).unionByName(lone_receipts)
-
-
 def reconcile_payments(orders: DataFrame, receipts: DataFrame, tolerance: str = "5 seconds",
                        receipt_first_only: bool = False) -> DataFrame:
     """tx_id, status, order_id, pay_ts, pay_channel, receipt_ts.
@@ -91,14 +77,41 @@ def reconcile_payments(orders: DataFrame, receipts: DataFrame, tolerance: str =
     """
     pays, recs = payments_of(orders), receipts_of(receipts)
     tol_us = duration_us(tolerance)
-    if receipt_first_only:
-        pairs, pays_only, receipts_only = interval_match(
-            pays, recs, "tx_id", "pay_ts", "receipt_ts", f"{-tol_us} microseconds", "0 microseconds",
-            right_keep=(f"{-tol_us} microseconds", f"{tol_us} microseconds"))
-    else:
-        pairs, pays_only, receipts_only = interval_match(
-            pays, recs, "tx_id", "pay_ts", "receipt_ts", f"{-tol_us} microseconds", f"{tol_us} microseconds")
-    return _assemble(pairs, pays_only, receipts_only)
+    before, after = f"{-tol_us} microseconds", f"{tol_us} microseconds"
+    rows = interval_join(pays, recs, "tx_id", "pay_ts", "receipt_ts", before,
+                         "0 microseconds" if receipt_first_only else after, right_keep=(before, after))
+    status = (F.when(F.col("receipt_ts").isNull(), F.lit(UNMATCHED_PAY))
+              .when(F.col("pay_ts").isNull(), F.lit(UNMATCHED_RECEIPT)).otherwise(F.lit(MATCHED)))
+    return rows.withColumn("status", status).select(*RESULT_COLUMNS)
+
+
+def order_settlement(orders: DataFrame, receipts: DataFrame, within: str = "15 minutes",
+                     tolerance: str = "5 seconds") -> DataFrame:
+    """order_id, create_ts, status, pay_ts, receipt_ts: how far each created order got.
+
+    'settled' if a pay less than `within` after the creation has a receipt of
+    its transaction at most `tolerance` away, 'unconfirmed' if there are only
+    other pays, else 'timeout'. Times are those of the first confirmed pay, or
+    else of the first pay. Repeated rows change nothing.
+    """
+    created = orders.where(F.col("event_type") == F.lit(CREATE)).groupBy("order_id").agg(F.min("ts").alias("create_ts"))
+    pays = (orders.where(F.col("event_type") == F.lit(PAY)).select("order_id", F.col("ts").alias("pay_ts"), "tx_id").distinct()
+            .join(created, "order_id"))
+    after = to_us(F.col("pay_ts")) - to_us(F.col("create_ts"))
+    pays = pays.where((after >= 0) & (after < F.lit(duration_us(within)))).select("order_id", "pay_ts", "tx_id")
+    has_tx = F.coalesce(F.col("tx_id") != F.lit(""), F.lit(False))
+    tol_us = duration_us(tolerance)
+    confirmed = interval_join(pays.where(has_tx), receipts_of(receipts).select("tx_id", "receipt_ts").distinct(), "tx_id",
+                              "pay_ts", "receipt_ts", f"{-tol_us} microseconds", f"{tol_us} microseconds", how="left")
+    events = (created.unionByName(confirmed.drop("tx_id"), allowMissingColumns=True)
+              .unionByName(pays.where(~has_tx).drop("tx_id"), allowMissingColumns=True))
+    orders_seen = events.groupBy("order_id").agg(
+        F.max("create_ts").alias("create_ts"), F.min("pay_ts").alias("_first"),
+        F.min(F.when(F.col("receipt_ts").isNotNull(), F.struct("pay_ts", "receipt_ts"))).alias("_settled"))
+    status = (F.when(F.col("_settled").isNotNull(), F.lit(SETTLED))
+              .when(F.col("_first").isNotNull(), F.lit(UNCONFIRMED)).otherwise(F.lit(TIMEOUT)))
+    return orders_seen.select("order_id", "create_ts", status.alias("status"),
+                              F.coalesce("_settled.pay_ts", "_first").alias("pay_ts"), F.col("_settled.receipt_ts").alias("receipt_ts"))
 
 
 def reconcile_summary(reconciled: DataFrame, size: str = "1 hour") -> DataFrame:
@@ -155,3 +168,17 @@ SELECT make_timestamp((epoch_us(coalesce(pay_ts, receipt_ts)) // 3600000000 + 1)
        status, count(*) AS row_count
 FROM x GROUP BY 1, 2
 """
+
+ORDER_SETTLEMENT_SQL = """
+WITH c AS (SELECT order_id, min(epoch_us(ts)) AS cu FROM order_events WHERE event_type = 'create' GROUP BY 1),
+p AS (SELECT o.order_id, epoch_us(o.ts) AS pu, o.tx_id FROM order_events o JOIN c USING (order_id)
+      WHERE event_type = 'pay' AND epoch_us(o.ts) >= cu AND epoch_us(o.ts) < cu + 900000000),
+r AS (SELECT p.order_id, pu, min(epoch_us(ts)) AS ru FROM p JOIN receipt_events r ON p.tx_id = r.tx_id AND p.tx_id <> ''
+      AND abs(epoch_us(ts) - pu) <= 5000000 GROUP BY ALL),
+s AS (SELECT order_id, min(pu) AS pu, arg_min(ru, pu) AS ru FROM r GROUP BY 1),
+f AS (SELECT order_id, min(pu) AS pu FROM p GROUP BY 1)
+SELECT order_id, make_timestamp(cu) AS create_ts,
+       CASE WHEN s.pu IS NOT NULL THEN 'settled' WHEN f.pu IS NOT NULL THEN 'unconfirmed' ELSE 'timeout' END AS status,
+       make_timestamp(coalesce(s.pu, f.pu)) AS pay_ts, make_timestamp(s.ru) AS receipt_ts
+FROM c LEFT JOIN s USING (order_id) LEFT JOIN f USING (order_id)
+"""

@@ -15,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.timebins import duration_us
-from shoplens.operators.sequences import next_pair, run_alerts, sticky_alerts
+from shoplens.functions.timebins import duration_us, to_us
+from shoplens.operators.components import connected_components
+from shoplens.operators.sequences import at_once, run_alerts, sticky_alerts
 
 FAIL = "fail"
 SUCCESS = "success"
@@ -74,9 +75,9 @@ def login_fail_then_success(logins: DataFrame, within: str = "2 seconds") -> Dat
     """user_id, fail_ts, success_ts: a success right after a failure of the
     same account, strictly less than `within` later."""
     events = logins.where(F.col("user_id").isNotNull()).select("user_id", "event_type", "ts")
-    pairs = next_pair(events, ["user_id"], "ts", ["event_type"], is_failure(),
-                      F.col("event_type") == F.lit(SUCCESS), within, bucket=_bucket_for(within))
-    return pairs.select("user_id", F.col("first_ts").alias("fail_ts"), F.col("ts").alias("success_ts"))
+    pairs = at_once(events, ["user_id"], "ts", ["event_type"], [is_failure(), F.col("event_type") == F.lit(SUCCESS)],
+                    [within], bucket=_bucket_for(within))
+    return pairs.select("user_id", F.col("earlier_ts")[0].alias("fail_ts"), F.col("ts").alias("success_ts"))
 
 
 def login_alert_summary(alerts: DataFrame) -> DataFrame:
@@ -88,6 +89,53 @@ def login_alert_summary(alerts: DataFrame) -> DataFrame:
     )
 
 
+def account_takeovers(logins: DataFrame, behavior: DataFrame, burst: str = "2 seconds", within: str = "15 minutes") -> DataFrame:
+    """user_id, fail_ts, login_ts, buy_count, first_buy_ts: logins that succeed right
+    after a burst of failures, and what the account bought soon after.
+
+    The two events just before such a login are failures less than `burst`
+    apart, the later one less than `within` before it. Purchases count from the
+    login on, for less than `within`.
+    """
+    events = logins.where(F.col("user_id").isNotNull()).select("user_id", "event_type", "ts")
+    steps = [is_failure(), is_failure(), F.col("event_type") == F.lit(SUCCESS)]
+    entered = at_once(events, ["user_id"], "ts", ["event_type"], steps, [burst, within]).select(
+        "user_id", F.col("earlier_ts")[1].alias("fail_ts"), F.col("ts").alias("login_ts"))
+    # Purchases meet a login in the one or two stretches of time that follow it.
+    width = duration_us(within)
+    stretch = lambda ts: F.floor(to_us(F.col(ts)) / F.lit(width))
+    watched = entered.withColumn("_stretch", F.explode(F.array(stretch("login_ts"), stretch("login_ts") + 1)))
+    buys = behavior.where(is_purchase()).select(
+        F.col("user_id").alias("_buyer"), F.col("ts").alias("_buy_ts"), stretch("ts").alias("_in"))
+    after = to_us(F.col("_buy_ts")) - to_us(F.col("login_ts"))
+    bought = watched.join(buys, (F.col("user_id") == F.col("_buyer")) & (F.col("_stretch") == F.col("_in"))
+                          & (after >= 0) & (after < F.lit(width)), "left")
+    return bought.groupBy("user_id", "fail_ts", "login_ts").agg(
+        F.count("_buy_ts").alias("buy_count"), F.min("_buy_ts").alias("first_buy_ts"))
+
+
+def is_purchase() -> Column:
+    return F.coalesce(F.col("behavior") == F.lit("buy"), F.lit(False))
+
+
+def linked_accounts(logins: DataFrame) -> DataFrame:
+    """user_id, group_id, account_count: accounts that logged in from common addresses,
+    directly or through others, form a group named by its smallest account.
+
+    Only successful logins with an address count.
+    """
+    used = (logins.where((F.col("event_type") == F.lit(SUCCESS)) & F.col("ip").isNotNull() & F.col("user_id").isNotNull())
+            .select("user_id", "ip").distinct())
+    # Linking all accounts of an address to its smallest one links them all.
+    first = used.groupBy("ip").agg(F.min("user_id").alias("_first"))
+    links = used.join(first, "ip").select(F.col("user_id").alias("a"), F.col("_first").alias("b"))
+    groups = connected_components(links)
+    accounts = (used.select("user_id").distinct().join(groups, F.col("user_id") == F.col("node"), "left")
+                .select("user_id", F.coalesce("component", "user_id").alias("group_id")))
+    sizes = accounts.groupBy("group_id").agg(F.count(F.lit(1)).alias("account_count"))
+    return accounts.join(sizes, "group_id").select("user_id", "group_id", "account_count")
+
+
 # Reference SQL (DuckDB) for the tests. Events of a key are numbered in the
 # stated order; the k-th predecessor is read with lag.
 _ORDERED_LOGINS_SQL = """
@@ -152,3 +200,22 @@ t AS (SELECT *, sum(CASE WHEN stale THEN 1 ELSE 0 END)
 SELECT user_id, make_timestamp(u1) AS first_fail_ts, make_timestamp(us) AS last_fail_ts
 FROM t WHERE hit AND h1 AND us - u1 < 2000000 AND stale_so_far = 0
 """
+
+ACCOUNT_TAKEOVERS_SQL = f"""
+WITH o AS ({_ORDERED_LOGINS_SQL}),
+b AS (SELECT user_id, u1, us FROM o WHERE event_type = 'success' AND t1 = 'fail' AND t2 = 'fail'
+      AND u1 - u2 < 2000000 AND us - u1 < 900000000)
+SELECT b.user_id, make_timestamp(u1) AS fail_ts, make_timestamp(us) AS login_ts, count(v.ts) AS buy_count,
+       make_timestamp(epoch_us(min(v.ts))) AS first_buy_ts
+FROM b LEFT JOIN user_behavior v ON v.user_id = b.user_id AND v.behavior = 'buy'
+     AND epoch_us(v.ts) >= us AND epoch_us(v.ts) < us + 900000000
+GROUP BY b.user_id, u1, us
+"""
+
+LINKED_ACCOUNTS_SQL = """
+WITH RECURSIVE s AS (SELECT DISTINCT user_id, ip FROM login_events WHERE event_type = 'success' AND ip IS NOT NULL),
+l AS (SELECT DISTINCT a.user_id AS a, b.user_id AS b FROM s a JOIN s b USING (ip)),
+r AS (SELECT a, b FROM l UNION SELECT r.a, l.b FROM r JOIN l ON r.b = l.a),
+g AS (SELECT a AS user_id, min(b) AS group_id FROM r GROUP BY 1)
+SELECT user_id, group_id, count(*) OVER (PARTITION BY group_id) AS account_count FROM g
+"""

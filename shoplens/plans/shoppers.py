@@ -50,6 +50,31 @@ def also_bought(behavior: DataFrame, n: int = 3) -> DataFrame:
     return ranked.select("item_id", "rank", "other_item_id", "buyer_count")
 
 
+def shopper_totals(behavior: DataFrame) -> DataFrame:
+    """Counts and first and last times per shopper and category; `add_up` merges such tables."""
+    count = lambda name: F.count(F.when(F.col("behavior") == F.lit(name), 1))
+    return behavior.where(F.col("user_id").isNotNull()).groupBy("user_id", "category_id").agg(
+        F.min("ts").alias("first_seen_ts"), F.max("ts").alias("last_seen_ts"),
+        count("pv").alias("pv_count"), count("buy").alias("buy_count"))
+
+
+_ADDED = {"first_seen_ts": F.min, "last_seen_ts": F.max, "pv_count": F.sum, "buy_count": F.sum}
+
+
+def add_up(totals: DataFrame) -> DataFrame:
+    return totals.groupBy("user_id", "category_id").agg(*[add(name).alias(name) for name, add in _ADDED.items()])
+
+
+def profiles(totals: DataFrame) -> DataFrame:
+    """user_id, first_seen_ts, last_seen_ts, pv_count, buy_count, top_category_id: one row per shopper.
+
+    The favourite category has most page views; of equals, the smallest id counts.
+    """
+    viewed = F.col("category_id").isNotNull() & (F.col("pv_count") > 0)
+    best = F.min(F.when(viewed, F.struct((-F.col("pv_count")).alias("n"), F.col("category_id").alias("id"))))
+    return totals.groupBy("user_id").agg(*[add(name).alias(name) for name, add in _ADDED.items()], best["id"].alias("top_category_id"))
+
+
 # Reference SQL (DuckDB) for the tests.
 VISITOR_SESSIONS_SQL = """
 WITH e AS (SELECT *, CASE WHEN ts - lag(ts) OVER w < INTERVAL 30 MINUTE THEN 0 ELSE 1 END AS fresh
@@ -66,3 +91,12 @@ p AS (SELECT a.item_id, o.item_id AS other_item_id, count(*) AS buyer_count
       FROM b a JOIN b o ON a.user_id = o.user_id AND a.item_id <> o.item_id GROUP BY ALL)
 SELECT * FROM (SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY buyer_count DESC, other_item_id) AS rank,
                       other_item_id, buyer_count FROM p) WHERE rank <= 3"""
+
+SHOPPER_PROFILES_SQL = """
+WITH c AS (SELECT user_id, category_id, count(*) AS n FROM user_behavior
+           WHERE behavior = 'pv' AND category_id IS NOT NULL GROUP BY ALL),
+t AS (SELECT user_id, category_id FROM c QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY n DESC, category_id) = 1)
+SELECT b.user_id, min(ts) AS first_seen_ts, max(ts) AS last_seen_ts, count(*) FILTER (behavior = 'pv') AS pv_count,
+       count(*) FILTER (behavior = 'buy') AS buy_count, any_value(t.category_id) AS top_category_id
+FROM user_behavior b LEFT JOIN t USING (user_id) WHERE b.user_id IS NOT NULL GROUP BY b.user_id
+"""

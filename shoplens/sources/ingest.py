@@ -60,7 +60,7 @@ FEEDS = {
 # Layout of the access log: token index (from 0) of each output column.
 ACCESS_LOG_TOKENS = {"ip": 0, "user_id": 1, "ts": 3, "method": 5, "url": 6}
 ACCESS_LOG_MIN_TOKENS = 7
-ACCESS_LOG_TIME = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+ACCESS_LOG_TIME = r"^([0-9]{2})/([0-9]{2})/([0-9]{4}):([0-9]{2}):([0-9]{2}):([0-9]{2})\z"
 
 
 def _guard(df: DataFrame, malformed: Column, on_malformed: str, what: str) -> DataFrame:
@@ -98,20 +98,34 @@ def parse_comma_feed(lines: DataFrame, fields: tuple[Field, ...], on_malformed:
         *name, *[f.name for f in fields])
 
 
-def feed_rejects(lines: DataFrame) -> DataFrame:
-    """(line_id, source, value) lines that no parser below returns, unchanged, with the reason:
-    'unknown source', 'too few fields' or 'bad number'."""
-    parts = F.transform(F.split(F.col("value"), ",", -1), trim_edges)
+def _fault() -> Column:
+    """Why no parser below returns a line with fields `_f`; null for good lines."""
     reason = F.lit("unknown source")
     for source, fields in FEEDS.items():
         numbers = [_typed(F.get(F.col("_f"), f.position - 1), f.kind).isNull() for f in fields if f.kind != "string"]
         fault = (F.when(F.size("_f") < max(f.position for f in fields), F.lit("too few fields"))
                  .when(F.greatest(*numbers) if len(numbers) > 1 else numbers[0], F.lit("bad number")))
         reason = F.when(F.col("source") == F.lit(source), fault).otherwise(reason)
-    return (lines.withColumn("_f", parts).withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return reason
+
+
+def feed_rejects(lines: DataFrame) -> DataFrame:
+    """(line_id, source, value) lines that no parser below returns, unchanged, with the reason:
+    'unknown source', 'too few fields' or 'bad number'."""
+    parts = F.transform(F.split(F.col("value"), ",", -1), trim_edges)
+    return (lines.withColumn("_f", parts).withColumn("reason", _fault()).where(F.col("reason").isNotNull())
             .select("line_id", "source", "value", "reason"))
 
 
+def feed_times(lines: DataFrame) -> DataFrame:
+    """line_id, source, ts of every line that a parser below returns, all feeds in one pass."""
+    parts = F.transform(F.split(F.col("value"), ",", -1), trim_edges)
+    position = F.coalesce(*[F.when(F.col("source") == F.lit(source), F.lit(f.position - 1))
+                            for source, fields in FEEDS.items() for f in fields if f.name == "ts"])
+    return (lines.withColumn("_f", parts).where(_fault().isNull())
+            .select("line_id", "source", _typed(F.get(F.col("_f"), position), "seconds").alias("ts")))
+
+
 def lines_of(lines: DataFrame, source: str) -> DataFrame:
     """Rows of one feed, by exact source name; all rows when there is no column source."""
     return lines.where(F.col("source") == F.lit(source)) if "source" in lines.columns else lines

@@ -21,9 +21,9 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
 
 
 class KeyedTable:
-    """A small durable table with one row per key, such as the latest count of every hour.
+    """A durable table with one row per key, such as the latest count of every hour.
 
-    An upsert writes the whole table as a new version beside the old one, and
+    A change writes the whole table as a new version beside the old one, and
     readers take the newest complete version. So a result in use stays readable
     whatever later runs do. Of the versions that one run makes, the last two stay.
     """
@@ -41,12 +41,20 @@ class KeyedTable:
         return self.spark.read.schema(self.schema).parquet(newest) if newest else self.spark.createDataFrame([], self.schema)
 
     def upsert(self, rows: DataFrame, key: str) -> DataFrame:
-        """Replace or add the rows of every key in `rows`, keep the others; returns the table."""
+        """Replace or add the rows of every key in `rows`, keep the others; returns the table.
+
+        For tables of modest size, since it is written as one file.
+        """
         rows = rows.select(*self.schema.names).persist()
         merged = self.read().join(rows.select(key), key, "left_anti").select(*self.schema.names).unionAll(rows)
-        version = _new_folder(self.path, "version")
-        merged.coalesce(1).write.parquet(version)
+        table = self.replace(merged.coalesce(1))
         rows.unpersist()
+        return table
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make `rows` the whole table; returns it."""
+        version = _new_folder(self.path, "version")
+        rows.select(*self.schema.names).write.parquet(version)
         self._made.append(version)
         if len(self._made) > 2:
             delete_folder(self.spark, self._made.pop(0))

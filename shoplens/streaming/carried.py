@@ -39,8 +39,8 @@ class EventClock:
     """Largest event time of each input so far, from which a batch reads its watermark.
 
     A watermark is the largest event time of earlier batches minus the job's
-    delay, as Structured Streaming defines it. Over several inputs it is the
-    smallest of theirs, and there is none until each has had a row. With
+    delay, as Structured Streaming defines it. Over several inputs, which may have
+    a delay each, it is the smallest of theirs, and there is none until each has had a row. With
     `idle_batches`, an input that brought nothing in so many batches is left out
     until it brings rows again, so that the others' results don't wait for it.
     """
@@ -48,10 +48,11 @@ class EventClock:
     SCHEMA = T.StructType([T.StructField("batch_id", T.LongType()), T.StructField("input", T.StringType()),
                            T.StructField("max_us", T.LongType()), T.StructField("last_fed", T.LongType())])
 
-    def __init__(self, spark: SparkSession, folder: str, delay: str, inputs: tuple[str, ...] = ("rows",),
+    def __init__(self, spark: SparkSession, folder: str, delay: str | dict[str, str], inputs: tuple[str, ...] = ("rows",),
                  idle_batches: int | None = None):
         self.marks = CarriedRows(spark, f"{folder}/clock", self.SCHEMA)
-        self.delay_us, self.inputs, self.idle_batches = duration_us(delay), inputs, idle_batches
+        self.delay_us = {name: duration_us(delay[name] if isinstance(delay, dict) else delay) for name in inputs}
+        self.inputs, self.idle_batches = inputs, idle_batches
 
     def record(self, batch_id: int, ts: str, **inputs: DataFrame) -> None:
         """Note the event times of this batch's rows, late ones included."""
@@ -69,8 +70,8 @@ class EventClock:
         rows = self.marks.left_by(batch_id - 1).collect()
         if self.idle_batches and any(r.last_fed is not None for r in rows):
             rows = [r for r in rows if r.last_fed is not None and batch_id - r.last_fed <= self.idle_batches] or rows
-        tops = [r.max_us for r in rows]
-        return None if not tops or None in tops else min(tops) - self.delay_us
+        marks = [None if r.max_us is None else r.max_us - self.delay_us[r.input] for r in rows]
+        return None if not marks or None in marks else min(marks)
 
     def last_batch(self) -> int:
         """The latest batch on record; -1 before the first."""

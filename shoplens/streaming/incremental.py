@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,6 +25,7 @@ from shoplens.functions.hashing import DEFAULT_BITS, DEFAULT_SEED
 from shoplens.functions.timebins import duration_us
 from shoplens.operators.windows import count_panes, windows_of_panes
 from shoplens.plans import behavior as behavior_plans
+from shoplens.plans import shoppers
 from shoplens.sources import ingest
 from shoplens.sources.sinks import KeyedTable, save_and_reload
 from shoplens.streaming import runner
@@ -99,11 +100,34 @@ def _new_panes(rows: DataFrame, ts: str, slide: str, keys: list[str], closed: in
     return count_panes(rows, ts, slide, keys).select(*keys, "_pane", "_n", F.lit(closed).cast("bigint").alias("_after"))
 
 
-def _reaches(end_us: int | None, size_us: int) -> F.Column:
+def _reaches(end_us: int | None, size_us: int) -> Column:
     """Whether a pane lies in a window that ends after `end_us`."""
     return F.lit(True) if end_us is None else F.col("_pane") + F.lit(size_us) > F.lit(end_us)
 
 
+# Shopper profiles ---------------------------------------------------------
+
+def shopper_profiles(spark: SparkSession, stream: DataFrame, folder: str, trigger: dict | None = None) -> DataFrame:
+    """Keep `<folder>/profiles`, a durable table with one row per shopper.
+
+    A batch's events are counted per shopper and category and added to the
+    totals so far, however late they arrive. So a batch costs as much as there
+    are shoppers, not as there were events; it should take many events at once.
+    Returns the table.
+    """
+    none = shoppers.shopper_totals(spark.createDataFrame([], stream.schema))
+    totals = CarriedRows(spark, f"{folder}/totals", none.schema)
+    profiles = KeyedTable(spark, f"{folder}/profiles", shoppers.profiles(none).schema)
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        known = totals.left_by(batch_id - 1).unionByName(shoppers.shopper_totals(batch))
+        totals.store(shoppers.add_up(known), batch_id)
+        profiles.replace(shoppers.profiles(totals.left_by(batch_id)))
+
+    runner.run(stream, f"{folder}/checkpoint", step, "append", trigger)
+    return profiles.read()
+
+
 # Per-URL traffic with late corrections ---------------------------------
 
 URL_COUNT_SCHEMA = T.StructType([T.StructField("url", T.StringType()),
@@ -184,7 +208,7 @@ def land_feed(spark: SparkSession, lines: DataFrame, folder: str, trigger: dict
 
 def sliding_counts(spark: SparkSession, stream: DataFrame, folder: str, ts: str, size: str, slide: str,
                    keys: list[str], name: str = "count", delay: str = "1 millisecond",
-                   counted: F.Column | None = None, finish: Callable[[DataFrame], DataFrame] | None = None,
+                   counted: Column | None = None, finish: Callable[[DataFrame], DataFrame] | None = None,
                    trigger: dict | None = None) -> DataFrame:
     """keys..., window_start, window_end, name: counts per sliding window,
     each window emitted once the watermark reaches its end.
@@ -234,10 +258,10 @@ def sliding_counts(spark: SparkSession, stream: DataFrame, folder: str, ts: str,
 
 # Event-time patterns finalized slice by slice -----------------------------
 
-def finalized_slices(spark: SparkSession, inputs: dict[str, DataFrame], folder: str, delay: str,
-                     back: str, ahead: str, analyse, anchor: F.Column,
+def finalized_slices(spark: SparkSession, inputs: dict[str, DataFrame], folder: str, delay: str | dict[str, str],
+                     back: str, ahead: str, analyse, anchor: Column,
                      partition_by: list[str] | None = None, idle_batches: int | None = None,
-                     trigger: dict | None = None) -> DataFrame:
+                     needed: dict[str, Column] | None = None, trigger: dict | None = None) -> DataFrame:
     """Run a batch pattern analysis on a stream, one finalized time slice per micro-batch.
 
     `inputs` are streams with a `ts` column, by side name; every micro-batch
@@ -249,7 +273,10 @@ def finalized_slices(spark: SparkSession, inputs: dict[str, DataFrame], folder:
     finalizes. It carries on only the rows that a later result can depend on:
     those from `ahead` plus `back` behind the watermark.
 
-    The watermark is the smallest of all sides'. With `idle_batches`, a side
+    Of a side in `needed`, only the rows that match are analysed and carried; the
+    others still move the watermark.
+
+    The watermark is the smallest of all sides', which may have a `delay` each. With `idle_batches`, a side
     that falls silent for so many batches no longer holds it back.
 
     Returns what was emitted plus the results not yet final (what later event
@@ -274,6 +301,8 @@ def finalized_slices(spark: SparkSession, inputs: dict[str, DataFrame], folder:
         at, rows = F.unix_micros("ts"), {}
         for side, new in arrived.items():
             in_time = new if before is None else new.where(at >= F.lit(before))
+            if needed and side in needed:
+                in_time = in_time.where(needed[side])
             rows[side] = carried[side].left_by(batch_id - 1).unionByName(in_time)
         if after is not None:
             writer = finished(rows, before, after).write.mode("overwrite")

@@ -177,6 +177,30 @@ def visitor_count_table(spark: SparkSession, root: str, files_per_trigger: int |
                                       drop_late=False, trigger=trigger)
 
 
+def shopper_profiles(spark: SparkSession, root: str, files_per_trigger: int | None = None,
+                     trigger: dict | None = None) -> DataFrame:
+    """user_id, first_seen_ts, last_seen_ts, pv_count, buy_count, top_category_id:
+    a durable profile of every shopper, brought up to date by every run."""
+    configure(spark)
+    stream = table_stream(spark, root, "user_behavior", files_per_trigger)
+    return incremental.shopper_profiles(spark, stream, job_folder(spark, "shopper_profiles", root), trigger=trigger)
+
+
+def account_takeovers(spark: SparkSession, root: str, files_per_trigger: int | None = None,
+                      trigger: dict | None = None) -> DataFrame:
+    """user_id, fail_ts, login_ts, buy_count, first_buy_ts: logins right after a
+    burst of failures, with the purchases of the next 15 minutes. Logins may be
+    5 s late, behaviour 1 ms; a login is reported once its 15 minutes have passed."""
+    configure(spark)
+    logins = table_stream(spark, root, "login_events", files_per_trigger).select("user_id", "event_type", "ts")
+    behavior = table_stream(spark, root, "user_behavior", files_per_trigger).select("user_id", "behavior", "ts")
+    return incremental.finalized_slices(
+        spark, {"logins": logins, "behavior": behavior}, job_folder(spark, "account_takeovers", root),
+        {"logins": "5 seconds", "behavior": "1 millisecond"}, back="902 seconds", ahead="15 minutes",
+        analyse=lambda rows: security.account_takeovers(rows["logins"], rows["behavior"]), anchor=F.col("login_ts"),
+        needed={"behavior": security.is_purchase()}, trigger=trigger)
+
+
 def url_traffic_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None,
                        trigger: dict | None = None) -> DataFrame:
     """url, window_end, view_count: requests per URL per 10-minute window

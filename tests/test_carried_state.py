@@ -67,6 +67,33 @@ def test_reconciliation_goes_on_when_receipts_stop(spark, tmp_path, idle_batches
     assert spark.read.schema("tx_id string, status string").parquet(out).where("status = 'unmatched_pay'").count() == final
 
 
+def test_profiles_add_up_over_batches_and_restarts(spark, tmp_path):
+    events = [[{**view(s, user=s % 3), "category_id": c}] for s, c in ((50, 2), (10, 1), (4, None), (1, 1), (7, 2))]
+    root = _batches(tmp_path, "user_behavior", events[:4])
+    columns = ["user_id", "unix_seconds(last_seen_ts) - unix_seconds(first_seen_ts)", "pv_count", "buy_count", "top_category_id"]
+    content = lambda df: sorted(map(tuple, df.selectExpr(*columns).collect()))
+    first = streams.shopper_profiles(spark, root, files_per_trigger=1)
+    assert content(first) == [(1, 9, 3, 0, 1), (2, 0, 1, 0, 2)]
+    _batches(tmp_path, "user_behavior", events)
+    again = streams.shopper_profiles(spark, root, files_per_trigger=1)
+    assert content(again) == [(1, 9, 4, 0, 1), (2, 0, 1, 0, 2)]
+    assert content(first) == [(1, 9, 3, 0, 1), (2, 0, 1, 0, 2)]  # a result in use stays as it was
+
+
+def test_takeovers_wait_for_their_purchases(spark, tmp_path):
+    login = lambda s, kind, user=1: {"user_id": user, "ip": "10.0.0.1", "event_type": kind, "ts": at(s)}
+    buy = lambda s, user=1: {**view(s, user=user), "behavior": "buy"}
+    logins = [[login(0, "fail"), login(1, "fail")], [login(10, "success")], [login(600, "fail", 2)], [login(4000, "fail", 2)],
+              [login(12, "fail"), login(13, "fail"), login(14, "success")]]
+    _batches(tmp_path, "login_events", logins)
+    root = _batches(tmp_path, "user_behavior", [[view(0)], [buy(9), buy(10)], [buy(909), buy(20, 2)], [buy(4000)], [buy(11)]])
+    got = streams.account_takeovers(spark, root, files_per_trigger=1)
+    # The last batch lies behind the watermark.
+    assert [(r.user_id, r.buy_count) for r in got.collect()] == [(1, 2)]
+    out = f"{job_folder(spark, 'account_takeovers', root)}/out"
+    assert spark.read.schema("user_id long").parquet(out).count() == 1
+
+
 def test_keyed_table_keeps_earlier_results_readable(spark, tmp_path):
     frame = lambda *rows: spark.createDataFrame(rows, "hour int, n int")
     path = str(tmp_path / "counts")

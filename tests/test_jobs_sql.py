@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from shoplens import jobs
-from shoplens.plans import behavior, marketing, payments, security, shoppers, web
+from shoplens.plans import behavior, marketing, operations, payments, security, shoppers, web
 from shoplens.sources import ingest
 
 from sqlcheck import assert_matches_sql, connect
@@ -58,6 +58,9 @@ CASES = {
     "visitor_sessions": (jobs.visitor_sessions, shoppers.VISITOR_SESSIONS_SQL),
     "also_bought": (jobs.also_bought, shoppers.ALSO_BOUGHT_SQL),
     "channel_funnel": (jobs.channel_funnel, marketing.CHANNEL_FUNNEL_SQL),
+    "install_attribution": (jobs.install_attribution, marketing.INSTALL_ATTRIBUTION_SQL),
+    "feed_lateness": (jobs.feed_lateness, operations.FEED_LATENESS_SQL),
+    "linked_accounts": (jobs.linked_accounts, security.LINKED_ACCOUNTS_SQL),
 }
 
 

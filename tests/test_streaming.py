@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shoplens import jobs
-from shoplens.plans import behavior, marketing, payments, security, web
+from shoplens.plans import behavior, marketing, payments, security, shoppers, web
 from shoplens.sources import ingest, topic
 from shoplens.streaming import jobs as streams
 
@@ -37,6 +37,8 @@ CASES = {
     "login_fail_triple_stream": (streams.login_fail_triple_stream, security.LOGIN_FAIL_TRIPLE_SQL),
     "order_timeouts_from_topic": (streams.order_timeouts_from_topic, jobs.ORDER_TIMEOUTS_FROM_FEED_SQL),
     "hot_items_from_topic": (streams.hot_items_from_topic, jobs.HOT_ITEMS_FROM_FEED_SQL),
+    "account_takeovers": (streams.account_takeovers, security.ACCOUNT_TAKEOVERS_SQL),
+    "shopper_profiles": (streams.shopper_profiles, shoppers.SHOPPER_PROFILES_SQL),
     "feed_subscribe": (streams.feed_subscribe, topic.FEED_SUBSCRIBE_SQL),
     "ingest_feed_stream": (streams.ingest_feed_stream, ingest.INGEST_BEHAVIOR_SQL),
 }
