@@ -151,13 +151,15 @@ def add_cost(docs: DataFrame, model: DataFrame, *, id_col: str = "doc_id", text_
     return named.join(costs.hint("merge"), F.col(id_col).eqNullSafe(F.col("_id")), "left").drop("_id")
 
 
-def classify(docs: DataFrame, trusted: DataFrame, *, quantile: float = 0.99, slack: float = 1.3, prior: int = 20,
-             id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
+def classify(docs: DataFrame, trusted: DataFrame, *, quantile: float = 0.99, slack: float = 1.3, spread: float = 4.0,
+             prior: int = 20, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> DataFrame:
     """Accept texts that read like those of the documents named in `trusted` (id).
 
     The model is trained on the trusted documents but for one in HELD_OUT. A
     language's threshold is the `quantile` of these others' perplexity, times
     `slack`; a language without any, or a null one, takes the threshold of all.
+    None is below `spread` times their average: trusted texts that are much alike
+    don't show how far good text varies.
     Each text is joined by `prior` words of average cost, so that a few words
     are no ground for a verdict. A text without words is rejected. If no document
     is trusted, every text with words is accepted. Repeated rows are judged alike.
@@ -181,6 +183,7 @@ def classify(docs: DataFrame, trusted: DataFrame, *, quantile: float = 0.99, sla
     by_lang = held.where("_lang is not null").groupBy("_lang").agg(limit)
     overall = held.agg(limit).first()[0]
     limit = F.coalesce("_limit", F.lit(overall).cast("double")) + float(np.log(slack))
+    limit = F.when(limit.isNotNull(), F.greatest(limit, F.lit(mean + float(np.log(spread)))))
     judged = costs.join(F.broadcast(by_lang), "_lang", "left").withColumn("_cost", cost).withColumn("_limit", limit)
     return judged.select(id_col, F.col("_lang").alias(lang_col), F.exp("_cost").alias("perplexity"), F.exp("_limit").alias("threshold"),
                          (F.col("_cost").isNotNull() & (F.col("_limit").isNull() | (F.col("_cost") <= F.col("_limit")))).alias("kept"))
