@@ -28,16 +28,20 @@ class DigestIndex:
     """Digests seen so far and the id of the document kept for each.
 
     `path` must be a folder that all executors share. Opening the same path
-    again continues the index and needs the same number of buckets: by default
-    the session's shuffle partitions, so that a batch meets the index, and is
-    appended to it, as its aggregation leaves it. Columns: digest, keep_id.
+    again continues the index. A new one takes `buckets`, by default the
+    session's shuffle partitions, so that a batch meets the index, and is
+    appended to it, as its aggregation leaves it. The number is stored with
+    the index, and any later session goes by it. Columns: digest, keep_id.
     """
 
     def __init__(self, spark: SparkSession, path: str, id_type: str = "bigint", buckets: int | None = None):
         self.spark = spark
         buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+        stored = f"{path}/buckets"
+        spark.range(1).select(F.lit(str(buckets))).write.mode("ignore").text(stored)
+        buckets = int(spark.read.text(stored).first()[0])
         self.name = "digest_index_" + hashlib.md5(path.encode()).hexdigest()
-        location = path.replace("\\", "\\\\").replace("'", "\\'")
+        location = f"{path}/digests".replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"""
             CREATE TABLE IF NOT EXISTS {self.name} (digest BINARY, keep_id {id_type})
             USING parquet

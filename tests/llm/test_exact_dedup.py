@@ -41,3 +41,18 @@ def test_later_batches_keep_the_earlier_document(spark):
     assert got == {1: 5, 2: 2, 3: 2}
     assert DigestIndex(spark, path).table().count() == 3
     assert deduplicate(second.limit(0), DigestIndex(spark, path)).count() == 0
+
+
+def test_sessions_with_other_shuffle_partitions_know_every_text(spark):
+    path = Workspace(spark, "test").folder("index")
+    docs = spark.range(200).selectExpr("id as doc_id", "concat('text ', id) as text")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        for partitions in (8, 4, 11):
+            spark.conf.set("spark.sql.shuffle.partitions", partitions)
+            index = DigestIndex(spark, path)
+            assert deduplicate(docs.selectExpr(f"doc_id + {partitions} * 1000 as doc_id", "text"), index).count() == 200
+            assert index.table().agg({"keep_id": "max"}).first()[0] == 8199 and index.table().count() == 200
+            spark.sql(f"DROP TABLE {index.name}")  # a new session doesn't know the table; its files stay
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
