@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Q = 8  # bytes in a q-gram, so that one fits a 64-bit number
+# Items of fewer bytes are found by shorter q-grams, of which more survive an edit. Those below SHORT_Q can't be found.
+SHORT, SHORT_Q = 4 * Q, 5
 BLOCK_BYTES = 4 << 20  # most benchmark text that is sent to the tasks at once
 CHUNK_BYTES = 1 << 20
 _TABLE_BITS = 24
@@ -30,11 +32,12 @@ _KEPT = np.zeros(256, dtype=bool)
 _KEPT[[*range(ord("0"), ord("9") + 1), *range(ord("a"), ord("z") + 1), *range(0x80, 0x100)]] = True
 
 
-def _qgrams(text: np.ndarray) -> np.ndarray:
-    """Each run of Q bytes as one number."""
-    if len(text) < Q:
+def _qgrams(text: np.ndarray, q: int) -> np.ndarray:
+    """Each run of q bytes, at most 8, as one number."""
+    if len(text) < q:
         return np.empty(0, dtype=np.uint64)
-    return np.ndarray(len(text) - Q + 1, "<u8", np.ascontiguousarray(text), strides=(1,)).copy()
+    padded = np.append(text, np.zeros(8 - q, dtype=np.uint8))
+    return np.ndarray(len(text) - q + 1, "<u8", padded, strides=(1,)) & np.uint64(2 ** (8 * q) - 1)
 
 
 def _slot(grams: np.ndarray) -> np.ndarray:
@@ -45,6 +48,7 @@ def _slot(grams: np.ndarray) -> np.ndarray:
 class Items:
     """Benchmark items with an index from q-gram to the places where items have it."""
 
+    q: int
     ids: list
     texts: list[np.ndarray]
     edits: np.ndarray  # most edits allowed in each item
@@ -54,22 +58,23 @@ class Items:
     place: np.ndarray
 
     @staticmethod
-    def build(rows: list[tuple], edit_rate: float) -> "Items":
+    def build(rows: list[tuple], edit_rate: float, q: int, least: int, below: float) -> "Items":
+        """Those of `rows` with `least` letters and digits or more, but fewer than `below`."""
         kept = []
         for item_id, text in rows:
             data = np.frombuffer((text or "").lower().encode(), dtype=np.uint8)
-            if (bare := data[_KEPT[data]]).size >= Q:
+            if least <= (bare := data[_KEPT[data]]).size < below:
                 kept.append((item_id, bare))
         texts = [t for _, t in kept]
         size = np.array([len(t) for t in texts], dtype=np.int64)
         # More edits than this could leave no q-gram whole, and nothing to find the copy by.
-        edits = np.minimum((size * edit_rate).astype(np.int64), size // Q - 1)
-        grams = np.concatenate([np.empty(0, np.uint64), *map(_qgrams, texts)])
-        counts = np.maximum(size - Q + 1, 0)
+        edits = np.minimum((size * edit_rate).astype(np.int64), size // q - 1)
+        grams = np.concatenate([np.empty(0, np.uint64), *[_qgrams(text, q) for text in texts]])
+        counts = size - q + 1
         item = np.repeat(np.arange(len(texts)), counts)
         place = np.arange(len(grams)) - np.repeat(np.cumsum(counts) - counts, counts)
         order = np.argsort(grams, kind="stable")
-        return Items([i for i, _ in kept], texts, edits, size + 1 - (edits + 1) * Q,
+        return Items(q, [i for i, _ in kept], texts, edits, size + 1 - (edits + 1) * q,
                      grams[order], item[order], place[order])
 
 
@@ -137,7 +142,7 @@ def _find(items: Items, table: np.ndarray, texts: pa.Array) -> Iterator[tuple[in
         kept = np.flatnonzero(_KEPT[part])
         bare = part[kept]
         edges = np.searchsorted(kept, offsets[row:stop + 1] - offsets[row])
-        grams = _qgrams(bare)
+        grams = _qgrams(bare, items.q)
         at = np.flatnonzero(table[_slot(grams)])
         low = np.searchsorted(items.grams, grams[at], "left")
         count = np.searchsorted(items.grams, grams[at], "right") - low
@@ -147,7 +152,9 @@ def _find(items: Items, table: np.ndarray, texts: pa.Array) -> Iterator[tuple[in
         at = np.repeat(at, count)
         doc = np.searchsorted(edges, at, "right") - 1
         pair = doc * len(items.ids) + items.item[entry]
-        enough = np.flatnonzero(np.bincount(pair, minlength=1) >= np.resize(items.shared, max(1, int(pair.max(initial=-1)) + 1)))
+        # Only pairs that occur are counted, however many documents and items there are.
+        enough, shared = np.unique(pair, return_counts=True)
+        enough = enough[shared >= items.shared[enough % len(items.ids)]]
         if len(enough):
             chosen = np.isin(pair, enough)
             pair, diagonal = pair[chosen], (at - edges[doc] - items.place[entry])[chosen]
@@ -171,14 +178,14 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, *, edit_rate: fl
     """Every copy of a benchmark item in `docs`: (id, item id, start, end, edits).
 
     Letters and digits count, in lower case; a copy may differ in up to
-    `edit_rate` of the item's bytes, but in no more than size // Q - 1 of them: at
-    the default rate, some items of fewer than 32 bytes are allowed one edit less.
-    Places are characters of the lower-cased text, the end exclusive. Items with fewer than Q such bytes, null ones
-    included, are too short to find; null texts hold nothing. Overlapping
+    `edit_rate` of the item's bytes, but in no more than size // Q - 1 of them
+    (size // SHORT_Q - 1 below SHORT bytes), which only binds above the default rate.
+    Places are characters of the lower-cased text, the end exclusive. Items with fewer than SHORT_Q such
+    bytes, null ones included, are too short to tell from chance; null texts hold nothing. Overlapping
     copies of one item are one. Repeated documents or items are reported each.
 
     The benchmark goes to the tasks in blocks of about BLOCK_BYTES, each
-    matched against all documents.
+    matched against all documents: one pass each, and all blocks in the driver's memory.
     """
     spark = docs.sparkSession
     rows = docs.select(id_col, F.col(text_col).cast("string").alias("_text"))
@@ -191,18 +198,21 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, *, edit_rate: fl
 
     def matches(block: int) -> DataFrame:
         own = wanted.where(F.pmod(F.xxhash64("_text"), F.lit(blocks)) == block)
-        items = spark.sparkContext.broadcast(Items.build([tuple(r) for r in own.collect()], edit_rate))
+        texts = [tuple(r) for r in own.collect()]
+        indexes = [Items.build(texts, edit_rate, Q, SHORT, math.inf), Items.build(texts, edit_rate, SHORT_Q, SHORT_Q, SHORT)]
+        shared = spark.sparkContext.broadcast([items for items in indexes if items.ids])
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            table = np.zeros(1 << _TABLE_BITS, dtype=bool)
-            table[_slot(items.value.grams)] = True
-            item_ids = pa.array(items.value.ids)
+            tables = [np.zeros(1 << _TABLE_BITS, dtype=bool) for _ in shared.value]
+            for items, table in zip(shared.value, tables):
+                table[_slot(items.grams)] = True
             for batch in batches:
-                if not len(items.value.ids) or not (found := list(_find(items.value, table, batch.column(1)))):
-                    continue
-                at, item, start, end, edits = (pa.array(x, pa.int64()) for x in zip(*found))
-                yield pa.RecordBatch.from_arrays([batch.column(0).take(at), item_ids.take(item), start, end, edits],
-                                                 names=[id_col, item_id_col, "start", "end", "edits"])
+                for items, table in zip(shared.value, tables):
+                    if not (found := list(_find(items, table, batch.column(1)))):
+                        continue
+                    at, item, start, end, edits = (pa.array(x, pa.int64()) for x in zip(*found))
+                    yield pa.RecordBatch.from_arrays([batch.column(0).take(at), pa.array(items.ids).take(item), start, end, edits],
+                                                     names=[id_col, item_id_col, "start", "end", "edits"])
 
         return rows.mapInArrow(run, schema)
 

@@ -53,13 +53,29 @@ def test_finds_every_copy_within_the_edit_budget(spark):
     for d, text in docs:
         for i, item in items:
             bare = _bare(item or "")
-            allowed = min(int(len(bare) * 0.1), len(bare) // 8 - 1)
-            if len(bare) >= 8 and text is not None and _best_match(bare, _bare(text)) <= allowed:
+            allowed = int(len(bare) * 0.1)
+            if len(bare) >= 5 and text is not None and _best_match(bare, _bare(text)) <= allowed:
                 row = got.pop((d, i))
                 assert _best_match(bare, _bare(text[row.start:row.end])) == row.edits <= allowed
     assert not got
 
 
+def test_finds_short_items(spark):
+    items = [(1, "Paris!"), (2, "What is the capital city"), (3, "yes"), (4, "nine words"), (5, "Name all the moons of Jupiter, please")]
+    docs = [(10, "They went to paris by train."), (11, "what is teh capitol city of"), (12, "yes, nine wordz"), (13, "What a capital idea"),
+            (14, "name al the moons of jupitr please"), (15, "nine wards"), (16, "p a r i s"), (17, "Parma")]
+    found = find_benchmark_items(spark.createDataFrame(docs, "doc_id long, text string"),
+                                 spark.createDataFrame(items, "item_id long, text string"), edit_rate=0.1)
+    got = {(r.doc_id, r.item_id): r.edits for r in found.collect()}
+    expected = {}
+    for d, text in docs:
+        for i, item in items:
+            edits = _best_match(_bare(item), _bare(text))
+            if len(_bare(item)) >= 5 and edits <= len(_bare(item)) // 10:
+                expected[d, i] = edits
+    assert got == expected
+
+
 def test_banded_alignment_equals_full_alignment():
     rng = random.Random(3)
     for _ in range(60):
