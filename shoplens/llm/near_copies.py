@@ -8,9 +8,10 @@ larger fragments, what overlaps is found in each apart from the others, and the
 parts are summed per pair.
 
 A large group of near copies isn't compared pair by pair. Each fragment's
-texts are compared with one leader, the most central of them. Two texts that
-match each other but not through their leader must share differences from it:
-only those pairs are compared further, so no link is lost.
+texts are compared with one leader, the most central of them, and what matches
+becomes one class. Two texts of different classes that match each other must
+share differences from their leader: only those pairs are compared further, so
+no class is left in parts.
 """
 
 from __future__ import annotations
@@ -165,7 +166,8 @@ def join_near_copies(docs: DataFrame, *, words: int = 5, percent: int = 80,
 def _candidates(work: Workspace, classes: DataFrame) -> DataFrame:
     """Pairs (x, leader): every node that shares one of its rarest fragments, with that fragment's leader."""
     keys = classes.select("node", "size_class", F.explode("keys").alias("key"))
-    shared = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    # Landed, as the leaders below, so that the join can split the rows of a fragment that very many texts have.
+    shared = work.land(keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1"), "shared")
     members = work.land(keys.join(shared, "key"), "members")
     # Keys that no other node has are the rarest of all: they take up the first places.
     own = Window.partitionBy("node", "size_class")
@@ -175,9 +177,10 @@ def _candidates(work: Workspace, classes: DataFrame) -> DataFrame:
                        .where("place <= rarest").select("node", "key", "members"), "rarest")
     central = rarest.groupBy("node").agg(F.sum("members").alias("rank"))
     leaders = rarest.join(central, "node").groupBy("key").agg(F.max(F.struct("rank", "node"))["node"].alias("leader"))
+    leaders = work.land(leaders, "leaders")
     pairs = rarest.join(leaders, "key").where("node <> leader").select(F.col("node").alias("x"), "leader").distinct()
     pairs = work.land(pairs, "pairs")
-    work.drop("members", "rarest")
+    work.drop("shared", "members", "rarest", "leaders")
     return pairs
 
 
@@ -202,29 +205,37 @@ def _links(work: Workspace, texts: DataFrame, pairs: DataFrame, sizes: DataFrame
     totals = work.land(totals.withColumn("unlike", ~similar), "totals")
     by_leader = totals.where("not unlike").select("x", F.col("leader").alias("y"))
 
-    # What is left: pairs of which one doesn't match the leader. With x unlike the leader and the pair
-    # alike, the pair shares at least `least` of y's differences, so one of y's first ones is x's too.
-    open_leaders = totals.groupBy("leader").agg(
-        F.count("*").alias("n"), F.max("unlike").alias("any")).where("n > 1 and any").select("leader")
-    family = totals.join(open_leaders, "leader")
-    apart = work.land(parts.join(open_leaders, "leader").select("leader", "x", F.explode("apart").alias("token")), "apart")
-    frequency = apart.groupBy("leader", "token").agg(F.count("*").alias("df")).where("df > 1")
-    # A difference that nobody shares comes first in the order but can't match anyone.
-    ranked = apart.join(frequency, ["leader", "token"]).join(family, ["leader", "x"])
+    # What is left: pairs of two classes, of which one doesn't match the leader. With x unlike the leader and
+    # the pair alike, the pair shares at least `least` of y's differences, so one of y's first ones is x's too.
+    classes = connected_components(by_leader.toDF("a", "b")).toDF("x", "class")
+    family = totals.join(classes, "x", "left").withColumn("class", F.coalesce("class", "x"))
+    several = F.min("class") < F.max("class")
+    open_leaders = family.groupBy("leader").agg(several.alias("several"), F.max("unlike").alias("any")).where("several and any")
+    family = work.land(family.join(open_leaders.select("leader"), "leader"), "family")
+    apart = work.land(parts.select("leader", "x", F.explode("apart").alias("token"))
+                      .join(family.select("leader", "x", "class"), ["leader", "x"]), "apart")
+    frequency = work.land(apart.groupBy("leader", "token").agg(F.count("*").alias("df"), several.alias("several"))
+                          .where("several").drop("several"), "frequency")
+    # A difference that only one class has comes first in the order but can't match another class.
+    ranked = apart.drop("class").join(frequency, ["leader", "token"]).join(family, ["leader", "x"])
     surplus = F.floor((F.col("leader_size") - F.col("x_size")) * (100 - percent) / F.lit(float(100 + percent))) + 1
     least = F.greatest(F.lit(1), F.ceil((F.col("n_apart") + surplus) / 2))
     own = Window.partitionBy("leader", "x")
     place = F.row_number().over(own.orderBy("df", "token")) + F.col("n_apart") - F.count("*").over(own)
     ranked = work.land(ranked.withColumn("first", place <= F.col("n_apart") - least + 1)
                        .withColumn("place", place).where("first or unlike")
-                       .select("leader", "token", "x", "place", "n_apart", "x_size", "first", "unlike"), "ranked")
-    index = ranked.where("first").select("leader", "token", F.col("x").alias("y"), F.col("place").alias("y_place"),
-                                         F.col("n_apart").alias("y_apart"), F.col("x_size").alias("y_size"))
+                       .select("leader", "token", "x", "class", "place", "n_apart", "x_size", "first", "unlike"), "ranked")
+    index = ranked.where("first").select("leader", "token", F.col("class").alias("y_class"), F.col("x").alias("y"),
+                                         F.col("place").alias("y_place"), F.col("n_apart").alias("y_apart"),
+                                         F.col("x_size").alias("y_size"))
+    # First the other classes that have a difference, then their texts: no class is compared with itself.
+    others = index.select("leader", "token", "y_class").distinct()
+    across = ranked.where("unlike").join(others, ["leader", "token"]).where("class <> y_class")
     # From a pair's first common difference on, both must have enough differences left to share.
     most = F.floor((F.col("x_size") + F.col("y_size")) * (100 - percent) / F.lit(100 + percent) + 1e-6)
     left = F.least(F.col("n_apart") - F.col("place"), F.col("y_apart") - F.col("y_place")) + 1
-    found = (ranked.where("unlike").join(index, ["leader", "token"])
-             .where((F.col("x") != F.col("y")) & (2 * left >= F.col("n_apart") + F.col("y_apart") - most))
+    found = (across.join(index, ["leader", "token", "y_class"])
+             .where(2 * left >= F.col("n_apart") + F.col("y_apart") - most)
              .select("leader", "x", "y").distinct())
 
     differences = apart.groupBy("leader", "x").agg(F.collect_list("token").alias("x_apart"))

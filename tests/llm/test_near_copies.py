@@ -6,6 +6,7 @@ import random
 
 import pytest
 
+from shoplens.llm import near_copies
 from shoplens.llm.near_copies import join_near_copies
 
 
@@ -76,6 +77,27 @@ def test_low_similarity_joins_sets_of_unlike_sizes(spark):
     assert got == _brute_force(rows, 1, 50)
 
 
+@pytest.mark.parametrize("copies", [60, 120])
+def test_groups_that_resemble_each_other_take_few_links(spark, monkeypatch, copies):
+    rng = random.Random(copies)
+    # Two invented texts that share most of their words but are no near copies, and copies of each.
+    base = [f"w{i}" for i in range(150)]
+    other = base[:115] + [f"v{i}" for i in range(35)]
+    rows = []
+    for i in range(2 * copies):
+        words = list(other if i % 2 else base)
+        words[rng.randrange(150)] = f"x{rng.randrange(40)}"
+        rows.append((i, " ".join(words)))
+    links = []
+    join = near_copies._links
+    monkeypatch.setattr(near_copies, "_links", lambda *args: links.append(join(*args)) or links[-1])
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in join_near_copies(docs).collect()}
+    assert got == _brute_force(rows, 5, 80)
+    assert len({component for _, component in got.values()}) == 2
+    assert links[0].count() < 12 * copies
+
+
 def test_empty_table_and_extra_columns(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, node long, key string, component_id int")
     result = join_near_copies(docs)
