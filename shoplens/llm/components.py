@@ -25,16 +25,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     turn = 0
     while True:
         both = edges.union(edges.select("v", "u"))
-        low = both.groupBy("u").agg(F.min("v").alias("v")).select("u", F.least("u", "v").alias("low"))
+        # Each smallest neighbour is landed, so that the joins can split the links of a node that has very many.
+        low = work.land(both.groupBy("u").agg(F.min("v").alias("v")).select("u", F.least("u", "v").alias("low")), f"near{turn}")
         larger = both.where("v > u").join(low, "u").select(F.col("v").alias("u"), F.col("low").alias("v"))
-        larger = larger.distinct()
-        low = larger.groupBy("u").agg(F.min("v").alias("low"))
+        larger = work.land(larger.distinct(), f"larger{turn}")
+        low = work.land(larger.groupBy("u").agg(F.min("v").alias("low")), f"low{turn}")
         smaller = larger.join(low, "u")
         starred = (smaller.where("v > low").select(F.col("v").alias("u"), F.col("low").alias("v"))
                    .union(low.select("u", F.col("low").alias("v"))).distinct())
+        edges = work.land(starred, f"round{turn + 1}")
+        work.drop(*[f"{name}{turn}" for name in ("round", "near", "larger", "low")])
         turn += 1
-        edges = work.land(starred, f"round{turn}")
-        work.drop(f"round{turn - 1}")
         before, state = state, _fingerprint(edges)
         if state == before:
             return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).union(
