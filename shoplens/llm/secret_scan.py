@@ -93,6 +93,8 @@ def scan(docs: DataFrame, *, owner: Column, repository: Column, max_owners: int
     owners = (holders.select("secret", "first.owner", "first.repository").distinct()
               .groupBy("secret", "owner").agg(F.count("*").alias("repositories"))
               .groupBy("secret").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")))
+    # Landed, so that the join can split the places of a secret that is found very often.
+    owners = work.land(owners, "owners")
     judged = each.withColumn("secret", F.col("span.secret")).join(owners, "secret")
     live = F.col("owners") <= max_owners
     reported = judged.where(live | (F.col("span.rank") < len(BASE)))
