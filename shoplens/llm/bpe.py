@@ -10,6 +10,7 @@ O(n log n) steps, even if it is a megabyte without a space.
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator, Mapping
 from itertools import chain
 
@@ -25,11 +26,13 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 
 # No piece holds a space after another character, so a text may be cut there.
 _CUT = regex.compile(r"\S(?=\s)")
+# Cuts at all these places. `re` is faster, but takes four control characters for spaces that `regex` doesn't.
+_WORD = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 CHUNK_CHARS = 1 << 20
 # Ids to gather before they are passed on.
 BATCH_IDS = 1 << 20
-# Pieces that a worker remembers, and their greatest length.
-KNOWN_PIECES, KNOWN_CHARS = 1 << 20, 64
+# Words and pieces that a worker remembers, and their greatest length.
+KNOWN, KNOWN_CHARS = 1 << 20, 64
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -40,44 +43,44 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 def merge(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """Token ids of one piece: of all neighbours, those of least rank merge first, the leftmost of equals."""
-    if piece in ranks:
-        return [ranks[piece]]
+    rank_of = ranks.get
+    if (whole := rank_of(piece)) is not None:
+        return [whole]
     n = len(piece)
-    after, before = list(range(1, n + 1)), list(range(-1, n - 1))
-    nothing = n << 32  # greater than any rank times n
-
-    def pair(at: int) -> int:
-        """Orders the pair that starts at this byte by rank, then place."""
-        if after[at] == n:
-            return nothing
-        rank = ranks.get(piece[at:after[after[at]]])
-        return nothing if rank is None else rank * n + at
-
     size = 1 << (n - 1).bit_length()
-    tree = [nothing] * size + [pair(i) for i in range(n)] + [nothing] * (size - n)
+    # A leaf orders the pair that starts at its byte by rank, then place.
+    nothing = n << 32
+    tree = [nothing] * (2 * size)
+    tree[size:size + n - 1] = [nothing if (rank := rank_of(piece[at:at + 2])) is None else rank * n + at for at in range(n - 1)]
     for node in range(size - 1, 0, -1):
-        tree[node] = min(tree[2 * node], tree[2 * node + 1])
-
-    def update(at: int, value: int) -> None:
-        node = size + at
-        tree[node] = value
-        while node > 1:
-            node >>= 1
-            least = min(tree[2 * node], tree[2 * node + 1])
-            if tree[node] == least:
-                break
-            tree[node] = least
+        left, right = tree[2 * node], tree[2 * node + 1]
+        tree[node] = left if left < right else right
+    after, before = list(range(1, n + 2)), list(range(-1, n))
 
     while tree[1] < nothing:
         at = tree[1] % n
         gone = after[at]
-        after[at] = after[gone]
-        if after[at] < n:
-            before[after[at]] = at
-        update(gone, nothing)
-        update(at, pair(at))
-        if before[at] >= 0:
-            update(before[at], pair(before[at]))
+        end = after[at] = after[gone]
+        before[end] = at
+        tree[size + gone] = nothing
+        rank = rank_of(piece[at:after[end]]) if end < n else None
+        tree[size + at] = nothing if rank is None else rank * n + at
+        changed = [at, gone]
+        if at:
+            first = before[at]
+            rank = rank_of(piece[first:end])
+            tree[size + first] = nothing if rank is None else rank * n + first
+            changed.append(first)
+        # With all leaves in place, each path upwards ends where a node already has its value.
+        for leaf in changed:
+            node = (size + leaf) >> 1
+            while node:
+                left, right = tree[2 * node], tree[2 * node + 1]
+                least = left if left < right else right
+                if tree[node] == least:
+                    break
+                tree[node] = least
+                node >>= 1
 
     ids, at = [], 0
     while at < n:
@@ -87,7 +90,7 @@ def merge(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
 
 
 class Encoder(dict):
-    """Ids of the pieces met so far, by piece; a new one is merged when it is looked up."""
+    """Ids of the words met so far, with the spaces before them, and of their pieces; a new piece is merged when it is looked up."""
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = PATTERN):
         self.ranks, self.pattern = ranks, regex.compile(pattern)
@@ -95,12 +98,13 @@ class Encoder(dict):
     def __reduce__(self):
         return Encoder, (self.ranks, self.pattern.pattern)
 
-    def __missing__(self, piece: str) -> list[int]:
-        ids = merge(piece.encode(), self.ranks)
-        if len(piece) <= KNOWN_CHARS:
-            if len(self) == KNOWN_PIECES:
+    def __missing__(self, word: str) -> list[int]:
+        pieces = self.pattern.findall(word)
+        ids = merge(word.encode(), self.ranks) if len(pieces) == 1 else [i for piece in pieces for i in self[piece]]
+        if len(word) <= KNOWN_CHARS:
+            if len(self) >= KNOWN:
                 self.clear()
-            self[piece] = ids
+            self[word] = ids
         return ids
 
     def encode(self, text: str) -> np.ndarray:
@@ -108,8 +112,8 @@ class Encoder(dict):
         while start < len(text):
             cut = _CUT.search(text, start + CHUNK_CHARS)
             end = cut.end() if cut else len(text)
-            pieces = self.pattern.findall(text, start, end)
-            parts.append(np.fromiter(chain.from_iterable(map(self.__getitem__, pieces)), np.int32))
+            words = _WORD.findall(text, start, end)
+            parts.append(np.fromiter(chain.from_iterable(map(self.__getitem__, words)), np.int32))
             start = end
         return np.concatenate(parts) if parts else np.empty(0, np.int32)
 
