@@ -6,6 +6,7 @@ import os
 import random
 import time
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -31,14 +32,18 @@ def test_merges_like_the_library(ranks, library):
     texts += ["".join(rng.choice(signs) for _ in range(rng.randrange(1, 200))) for _ in range(800)]
     texts += [chr(i) + "a " + chr(i) + chr(i) for i in range(0x3000) if not 0xD800 <= i < 0xE000]
     encoder = bpe.Encoder(ranks)
-    for text in texts:
-        assert encoder.encode(text).tolist() == library.encode_ordinary(text), repr(text)
+    for text, ids in zip(texts, encoder.encode(pa.array(texts)).to_pylist(), strict=True):
+        assert ids == library.encode_ordinary(text), repr(text)
 
 
-def test_long_texts_are_cut_where_no_piece_crosses(ranks, library, monkeypatch):
-    monkeypatch.setattr(bpe, "CHUNK_CHARS", 7)
-    text = "We said  it's 12 345 times,\n\n  and   then \t no more. " * 20
-    assert bpe.Encoder(ranks).encode(text).tolist() == library.encode_ordinary(text)
+def test_texts_are_cut_where_no_piece_crosses(ranks, library, monkeypatch):
+    monkeypatch.setattr(bpe, "SIDE_BY_SIDE", 3)
+    monkeypatch.setattr(bpe, "KNOWN", 5)
+    spaces = [" ", "  ", "\t", "\n", "\x1c", "\x85", "\xa0", "\u1680", "\u2003", "\u2028", "\u3000"]
+    texts = [f"We said{a}{b}it's é{a}{b} 12 345 中{a}{b}times,{b}" for a in spaces for b in spaces]
+    encoder = bpe.Encoder(ranks)
+    for _ in range(2):
+        assert encoder.encode(pa.array(texts)[3:]).to_pylist() == library.encode_ordinary_batch(texts[3:])
 
 
 def test_a_long_piece_takes_little_time(ranks):
