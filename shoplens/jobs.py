@@ -6,6 +6,14 @@ Every job takes (spark, root), where `root` holds the tables as
 the shared checkpoint folder (`spark.checkpoint.dir`) and return the table
 read back from there, so consumers never recompute the job and a lost
 executor costs a re-read rather than a rerun.
+
+`settings` are those of the analysis that a job runs, such as the size and
+slide of its windows, by name: `hot_items(spark, root, size="1 hour",
+slide="5 minutes", n=10)`.
+
+Jobs over raw lines read the table log_lines, or access_log for requests. A
+`root` without it holds plain text logs instead, as files or folders named
+`behavior`, `login`, `order`, `receipt` and `access`.
 """
 
 from __future__ import annotations
@@ -13,10 +21,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.plans import behavior, marketing, operations, payments, security, shoppers, web
-from shoplens.session import configure, job_folder
+from shoplens.session import configure, job_folder, path_exists
 from shoplens.sources import ingest
 from shoplens.sources.sinks import KeyedTable, save_and_reload
-from shoplens.sources.tables import read_lines, read_table
+from shoplens.sources.tables import read_lines, read_table, table_path
 
 
 def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -29,14 +37,26 @@ def _land(spark: SparkSession, job: str, root: str, df: DataFrame,
     return save_and_reload(df, f"{job_folder(spark, job, root)}/result", partition_by)
 
 
+def _feed(spark: SparkSession, root: str, source: str, table: str = "log_lines") -> DataFrame:
+    """Raw lines of one source, from the table of lines or else from its text log."""
+    if path_exists(spark, table_path(root, table)):
+        return _read(spark, root, table)
+    configure(spark)
+    return read_lines(spark, f"{root.rstrip('/')}/{source}")
+
+
+def _requests(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.parse_access_log(_feed(spark, root, "access", "access_log"))
+
+
 def _behavior_feed(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.parse_behavior(_read(spark, root, "log_lines")).drop("line_id")
+    return ingest.parse_behavior(_feed(spark, root, "behavior")).drop("line_id")
 
 
 # Ingestion --------------------------------------------------------------
 
 def ingest_behavior(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.parse_behavior(_read(spark, root, "log_lines"))
+    return ingest.parse_behavior(_feed(spark, root, "behavior"))
 
 
 def ingest_behavior_strict(spark: SparkSession, root: str) -> DataFrame:
@@ -46,19 +66,19 @@ def ingest_behavior_strict(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_access_log(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.parse_access_log(_read(spark, root, "access_log"))
+    return _requests(spark, root)
 
 
 def ingest_logins(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.parse_logins(_read(spark, root, "log_lines"))
+    return ingest.parse_logins(_feed(spark, root, "login"))
 
 
 def ingest_orders(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.parse_orders(_read(spark, root, "log_lines"))
+    return ingest.parse_orders(_feed(spark, root, "order"))
 
 
 def ingest_receipts(spark: SparkSession, root: str) -> DataFrame:
-    return ingest.parse_receipts(_read(spark, root, "log_lines"))
+    return ingest.parse_receipts(_feed(spark, root, "receipt"))
 
 
 def feed_rejects(spark: SparkSession, root: str) -> DataFrame:
@@ -68,33 +88,33 @@ def feed_rejects(spark: SparkSession, root: str) -> DataFrame:
 
 # Trending items and traffic -------------------------------------------
 
-def hot_items(spark: SparkSession, root: str) -> DataFrame:
-    return _land(spark, "hot_items", root, behavior.hot_items(_read(spark, root, "user_behavior")))
+def hot_items(spark: SparkSession, root: str, **settings) -> DataFrame:
+    return _land(spark, "hot_items", root, behavior.hot_items(_read(spark, root, "user_behavior"), **settings))
 
 
 def hot_items_daily(spark: SparkSession, root: str) -> DataFrame:
     return behavior.hot_items(_read(spark, root, "user_behavior"), size="1 day", slide="12 hours")
 
 
-def hot_items_report(spark: SparkSession, root: str) -> DataFrame:
-    report = behavior.hot_items_report(_read(spark, root, "user_behavior"))
+def hot_items_report(spark: SparkSession, root: str, **settings) -> DataFrame:
+    report = behavior.hot_items_report(_read(spark, root, "user_behavior"), **settings)
     return _land(spark, "hot_items_report", root, report)
 
 
-def hot_items_from_feed(spark: SparkSession, root: str) -> DataFrame:
-    return _land(spark, "hot_items_from_feed", root, behavior.hot_items(_behavior_feed(spark, root)))
+def hot_items_from_feed(spark: SparkSession, root: str, **settings) -> DataFrame:
+    return _land(spark, "hot_items_from_feed", root, behavior.hot_items(_behavior_feed(spark, root), **settings))
 
 
-def item_view_counts(spark: SparkSession, root: str) -> DataFrame:
-    return behavior.item_view_counts(_read(spark, root, "user_behavior"))
+def item_view_counts(spark: SparkSession, root: str, **settings) -> DataFrame:
+    return behavior.item_view_counts(_read(spark, root, "user_behavior"), **settings)
 
 
-def category_views(spark: SparkSession, root: str) -> DataFrame:
-    return behavior.category_views(_read(spark, root, "user_behavior"))
+def category_views(spark: SparkSession, root: str, **settings) -> DataFrame:
+    return behavior.category_views(_read(spark, root, "user_behavior"), **settings)
 
 
-def page_views(spark: SparkSession, root: str) -> DataFrame:
-    return _land(spark, "page_views", root, behavior.page_views(_read(spark, root, "user_behavior")))
+def page_views(spark: SparkSession, root: str, **settings) -> DataFrame:
+    return _land(spark, "page_views", root, behavior.page_views(_read(spark, root, "user_behavior"), **settings))
 
 
 def page_views_literal_hours(spark: SparkSession, root: str) -> DataFrame:
@@ -103,78 +123,80 @@ def page_views_literal_hours(spark: SparkSession, root: str) -> DataFrame:
     return behavior.page_views(_read(spark, root, "user_behavior"), size="1000 hours")
 
 
-def page_views_from_feed(spark: SparkSession, root: str) -> DataFrame:
-    return _land(spark, "page_views_from_feed", root, behavior.page_views(_behavior_feed(spark, root)))
+def page_views_from_feed(spark: SparkSession, root: str, **settings) -> DataFrame:
+    return _land(spark, "page_views_from_feed", root, behavior.page_views(_behavior_feed(spark, root), **settings))
 
 
-def unique_visitors(spark: SparkSession, root: str) -> DataFrame:
+def unique_visitors(spark: SparkSession, root: str, **settings) -> DataFrame:
     return _land(spark, "unique_visitors", root,
-                 behavior.unique_visitors(_read(spark, root, "user_behavior")))
+                 behavior.unique_visitors(_read(spark, root, "user_behavior"), **settings))
 
 
-def unique_visitors_from_feed(spark: SparkSession, root: str) -> DataFrame:
+def unique_visitors_from_feed(spark: SparkSession, root: str, **settings) -> DataFrame:
     return _land(spark, "unique_visitors_from_feed", root,
-                 behavior.unique_visitors(_behavior_feed(spark, root)))
+                 behavior.unique_visitors(_behavior_feed(spark, root), **settings))
 
 
-def approx_unique_visitors(spark: SparkSession, root: str) -> DataFrame:
+def approx_unique_visitors(spark: SparkSession, root: str, **settings) -> DataFrame:
     return _land(spark, "approx_unique_visitors", root,
-                 behavior.approx_unique_visitors(_read(spark, root, "user_behavior")))
+                 behavior.approx_unique_visitors(_read(spark, root, "user_behavior"), **settings))
 
 
-def approx_unique_visitors_from_feed(spark: SparkSession, root: str) -> DataFrame:
+def approx_unique_visitors_from_feed(spark: SparkSession, root: str, **settings) -> DataFrame:
     """Hashed hourly counts from the raw feed, kept in a durable table with
     one row per window that a newer count replaces."""
-    counts = behavior.approx_unique_visitors(_behavior_feed(spark, root))
-    path = f"{job_folder(spark, 'approx_unique_visitors_from_feed/versions', root)}/counts"
+    counts = behavior.approx_unique_visitors(_behavior_feed(spark, root), **settings)
+    # Counts under other settings are another table.
+    source = "\n".join([root, *(f"{name}={value}" for name, value in sorted(settings.items()))])
+    path = f"{job_folder(spark, 'approx_unique_visitors_from_feed/versions', source)}/counts"
     return KeyedTable(spark, path, counts.schema).upsert(counts, "window_end")
 
 
-def unique_visitors_hll(spark: SparkSession, root: str) -> DataFrame:
-    return behavior.unique_visitors_hll(_read(spark, root, "user_behavior"))
+def unique_visitors_hll(spark: SparkSession, root: str, **settings) -> DataFrame:
+    return behavior.unique_visitors_hll(_read(spark, root, "user_behavior"), **settings)
 
 
-def repeat_visits(spark: SparkSession, root: str) -> DataFrame:
-    return behavior.repeat_visits(_read(spark, root, "user_behavior"))
+def repeat_visits(spark: SparkSession, root: str, **settings) -> DataFrame:
+    return behavior.repeat_visits(_read(spark, root, "user_behavior"), **settings)
 
 
-def traffic_hourly(spark: SparkSession, root: str) -> DataFrame:
-    return behavior.traffic_hourly(_read(spark, root, "user_behavior"))
+def traffic_hourly(spark: SparkSession, root: str, **settings) -> DataFrame:
+    return behavior.traffic_hourly(_read(spark, root, "user_behavior"), **settings)
 
 
-def cart_then_buy(spark: SparkSession, root: str) -> DataFrame:
-    return behavior.cart_then_buy(_read(spark, root, "user_behavior"))
+def cart_then_buy(spark: SparkSession, root: str, **settings) -> DataFrame:
+    return behavior.cart_then_buy(_read(spark, root, "user_behavior"), **settings)
 
 
-def visitor_sessions(spark: SparkSession, root: str) -> DataFrame:
-    return shoppers.visitor_sessions(_read(spark, root, "user_behavior"))
+def visitor_sessions(spark: SparkSession, root: str, **settings) -> DataFrame:
+    return shoppers.visitor_sessions(_read(spark, root, "user_behavior"), **settings)
 
 
-def also_bought(spark: SparkSession, root: str) -> DataFrame:
-    return shoppers.also_bought(_read(spark, root, "user_behavior"))
+def also_bought(spark: SparkSession, root: str, **settings) -> DataFrame:
+    return shoppers.also_bought(_read(spark, root, "user_behavior"), **settings)
 
 
-def url_traffic(spark: SparkSession, root: str) -> DataFrame:
-    requests = ingest.parse_access_log(_read(spark, root, "access_log"))
-    return _land(spark, "url_traffic", root, web.url_traffic(requests))
+def url_traffic(spark: SparkSession, root: str, **settings) -> DataFrame:
+    requests = _requests(spark, root)
+    return _land(spark, "url_traffic", root, web.url_traffic(requests, **settings))
 
 
-def hot_urls(spark: SparkSession, root: str) -> DataFrame:
-    return web.hot_urls(ingest.parse_access_log(_read(spark, root, "access_log")))
+def hot_urls(spark: SparkSession, root: str, **settings) -> DataFrame:
+    return web.hot_urls(_requests(spark, root), **settings)
 
 
-def url_unique_ips(spark: SparkSession, root: str) -> DataFrame:
-    return web.url_unique_ips(ingest.parse_access_log(_read(spark, root, "access_log")))
+def url_unique_ips(spark: SparkSession, root: str, **settings) -> DataFrame:
+    return web.url_unique_ips(_requests(spark, root), **settings)
 
 
-def marketing_total(spark: SparkSession, root: str) -> DataFrame:
+def marketing_total(spark: SparkSession, root: str, **settings) -> DataFrame:
     return _land(spark, "marketing_total", root,
-                 marketing.marketing_total(_read(spark, root, "marketing_events")))
+                 marketing.marketing_total(_read(spark, root, "marketing_events"), **settings))
 
 
-def marketing_by_channel(spark: SparkSession, root: str) -> DataFrame:
+def marketing_by_channel(spark: SparkSession, root: str, **settings) -> DataFrame:
     return _land(spark, "marketing_by_channel", root,
-                 marketing.marketing_by_channel(_read(spark, root, "marketing_events")))
+                 marketing.marketing_by_channel(_read(spark, root, "marketing_events"), **settings))
 
 
 def channel_funnel(spark: SparkSession, root: str) -> DataFrame:
@@ -183,64 +205,64 @@ def channel_funnel(spark: SparkSession, root: str) -> DataFrame:
 
 # Login security ---------------------------------------------------------
 
-def login_fail_alerts(spark: SparkSession, root: str) -> DataFrame:
+def login_fail_alerts(spark: SparkSession, root: str, **settings) -> DataFrame:
     return _land(spark, "login_fail_alerts", root,
-                 security.login_fail_alerts(_read(spark, root, "login_events")))
+                 security.login_fail_alerts(_read(spark, root, "login_events"), **settings))
 
 
-def login_fail_alerts_from_feed(spark: SparkSession, root: str) -> DataFrame:
-    logins = ingest.parse_logins(_read(spark, root, "log_lines"))
-    return _land(spark, "login_fail_alerts_from_feed", root, security.login_fail_alerts(logins))
+def login_fail_alerts_from_feed(spark: SparkSession, root: str, **settings) -> DataFrame:
+    logins = ingest.parse_logins(_feed(spark, root, "login"))
+    return _land(spark, "login_fail_alerts_from_feed", root, security.login_fail_alerts(logins, **settings))
 
 
-def login_fail_sticky(spark: SparkSession, root: str) -> DataFrame:
-    return security.login_fail_sticky(_read(spark, root, "login_events"))
+def login_fail_sticky(spark: SparkSession, root: str, **settings) -> DataFrame:
+    return security.login_fail_sticky(_read(spark, root, "login_events"), **settings)
 
 
 def login_fail_triple(spark: SparkSession, root: str) -> DataFrame:
     return security.login_fail_alerts(_read(spark, root, "login_events"), max_fails=3)
 
 
-def ip_fail_alerts(spark: SparkSession, root: str) -> DataFrame:
-    return security.ip_fail_alerts(_read(spark, root, "login_events"))
+def ip_fail_alerts(spark: SparkSession, root: str, **settings) -> DataFrame:
+    return security.ip_fail_alerts(_read(spark, root, "login_events"), **settings)
 
 
-def login_fail_then_success(spark: SparkSession, root: str) -> DataFrame:
-    return security.login_fail_then_success(_read(spark, root, "login_events"))
+def login_fail_then_success(spark: SparkSession, root: str, **settings) -> DataFrame:
+    return security.login_fail_then_success(_read(spark, root, "login_events"), **settings)
 
 
-def login_alert_summary(spark: SparkSession, root: str) -> DataFrame:
-    return security.login_alert_summary(security.login_fail_alerts(_read(spark, root, "login_events")))
+def login_alert_summary(spark: SparkSession, root: str, **settings) -> DataFrame:
+    return security.login_alert_summary(security.login_fail_alerts(_read(spark, root, "login_events"), **settings))
 
 
 # Orders and payments ----------------------------------------------------
 
-def order_timeouts(spark: SparkSession, root: str) -> DataFrame:
+def order_timeouts(spark: SparkSession, root: str, **settings) -> DataFrame:
     """Paid and timed-out orders land in separate folders (status=paid, status=timeout)."""
-    result = payments.order_timeouts(_read(spark, root, "order_events"))
+    result = payments.order_timeouts(_read(spark, root, "order_events"), **settings)
     return _land(spark, "order_timeouts", root, result, partition_by=["status"])
 
 
-def order_timeouts_from_feed(spark: SparkSession, root: str) -> DataFrame:
-    orders = ingest.parse_orders(_read(spark, root, "log_lines"))
-    return _land(spark, "order_timeouts_from_feed", root, payments.order_timeouts(orders),
+def order_timeouts_from_feed(spark: SparkSession, root: str, **settings) -> DataFrame:
+    orders = ingest.parse_orders(_feed(spark, root, "order"))
+    return _land(spark, "order_timeouts_from_feed", root, payments.order_timeouts(orders, **settings),
                  partition_by=["status"])
 
 
-def order_timeout_summary(spark: SparkSession, root: str) -> DataFrame:
-    return payments.order_timeout_summary(payments.order_timeouts(_read(spark, root, "order_events")))
+def order_timeout_summary(spark: SparkSession, root: str, **settings) -> DataFrame:
+    return payments.order_timeout_summary(payments.order_timeouts(_read(spark, root, "order_events"), **settings))
 
 
-def reconcile_payments(spark: SparkSession, root: str) -> DataFrame:
+def reconcile_payments(spark: SparkSession, root: str, **settings) -> DataFrame:
     """Each status lands in its own folder (status=matched, ...)."""
     result = payments.reconcile_payments(_read(spark, root, "order_events"),
-                                         _read(spark, root, "receipt_events"))
+                                         _read(spark, root, "receipt_events"), **settings)
     return _land(spark, "reconcile_payments", root, result, partition_by=["status"])
 
 
-def reconcile_payments_from_feed(spark: SparkSession, root: str) -> DataFrame:
-    lines = _read(spark, root, "log_lines")
-    result = payments.reconcile_payments(ingest.parse_orders(lines), ingest.parse_receipts(lines))
+def reconcile_payments_from_feed(spark: SparkSession, root: str, **settings) -> DataFrame:
+    result = payments.reconcile_payments(ingest.parse_orders(_feed(spark, root, "order")),
+                                         ingest.parse_receipts(_feed(spark, root, "receipt")), **settings)
     return _land(spark, "reconcile_payments_from_feed", root, result, partition_by=["status"])
 
 
@@ -249,9 +271,9 @@ def reconcile_receipt_first(spark: SparkSession, root: str) -> DataFrame:
                                        _read(spark, root, "receipt_events"), receipt_first_only=True)
 
 
-def reconcile_summary(spark: SparkSession, root: str) -> DataFrame:
+def reconcile_summary(spark: SparkSession, root: str, **settings) -> DataFrame:
     reconciled = payments.reconcile_payments(_read(spark, root, "order_events"),
-                                             _read(spark, root, "receipt_events"))
+                                             _read(spark, root, "receipt_events"), **settings)
     return payments.reconcile_summary(reconciled)
 
 
@@ -277,8 +299,9 @@ def feed_lateness(spark: SparkSession, root: str) -> DataFrame:
     return operations.feed_lateness(_read(spark, root, "log_lines"))
 
 
-def install_attribution(spark: SparkSession, root: str) -> DataFrame:
-    return _land(spark, "install_attribution", root, marketing.install_attribution(_read(spark, root, "marketing_events")))
+def install_attribution(spark: SparkSession, root: str, **settings) -> DataFrame:
+    return _land(spark, "install_attribution", root, marketing.install_attribution(
+        _read(spark, root, "marketing_events"), **settings))
 
 
 def linked_accounts(spark: SparkSession, root: str) -> DataFrame:

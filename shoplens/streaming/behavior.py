@@ -24,25 +24,25 @@ def _count() -> tuple[str, F.Column, str]:
     return ("_n", F.count(F.lit(1)), "count")
 
 
-def page_views_job(size: str = "1 hour") -> WindowedJob:
+def page_views_job(size: str = "1 hour", delay: str = DELAY) -> WindowedJob:
     def finish(closed: DataFrame) -> DataFrame:
         return closed.select(F.col("window.end").alias("window_end"),
                              F.col("_n").cast("bigint").alias("pv_count"))
 
-    return WindowedJob("ts", size, None, DELAY, (), _count(), finish, is_page_view())
+    return WindowedJob("ts", size, None, delay, (), _count(), finish, is_page_view())
 
 
-def unique_visitors_job(size: str = "1 hour") -> WindowedJob:
+def unique_visitors_job(size: str = "1 hour", delay: str = DELAY) -> WindowedJob:
     """State holds one row per (window, visitor); a closed window counts them."""
 
     def finish(closed: DataFrame) -> DataFrame:
         return (closed.groupBy(F.col("window.end").alias("window_end"))
                 .agg(F.count("user_id").cast("bigint").alias("uv_count")))
 
-    return WindowedJob("ts", size, None, DELAY, ("user_id",), _count(), finish, is_page_view())
+    return WindowedJob("ts", size, None, delay, ("user_id",), _count(), finish, is_page_view())
 
 
-def unique_visitors_hll_job(size: str = "1 hour", lg_k: int = 12) -> WindowedJob:
+def unique_visitors_hll_job(size: str = "1 hour", lg_k: int = 12, delay: str = DELAY) -> WindowedJob:
     """State holds one fixed-size HyperLogLog sketch per window."""
 
     def finish(closed: DataFrame) -> DataFrame:
@@ -50,11 +50,11 @@ def unique_visitors_hll_job(size: str = "1 hour", lg_k: int = 12) -> WindowedJob
                              F.hll_sketch_estimate("_sketch").cast("bigint").alias("uv_estimate"))
 
     sketch = ("_sketch", F.hll_sketch_agg(F.col("user_id"), lg_k), "buf")
-    return WindowedJob("ts", size, None, DELAY, (), sketch, finish,
+    return WindowedJob("ts", size, None, delay, (), sketch, finish,
                        is_page_view() & F.col("user_id").isNotNull())
 
 
-def hot_items_job(size: str = "10 seconds", slide: str = "5 seconds", n: int = 3) -> WindowedJob:
+def hot_items_job(size: str = "10 seconds", slide: str = "5 seconds", n: int = 3, delay: str = DELAY) -> WindowedJob:
     """State holds a count per (window, item); a closed window keeps its top n."""
 
     def finish(closed: DataFrame) -> DataFrame:
@@ -63,5 +63,5 @@ def hot_items_job(size: str = "10 seconds", slide: str = "5 seconds", n: int = 3
         ranked = top_n(counts, ["window_end"], [F.col("view_count").desc(), F.col("item_id").asc()], n)
         return ranked.select("window_end", "rank", "item_id", "view_count")
 
-    return WindowedJob("ts", size, slide, DELAY, ("item_id",), _count(), finish,
+    return WindowedJob("ts", size, slide, delay, ("item_id",), _count(), finish,
                        is_page_view() & F.col("item_id").isNotNull())
