@@ -103,12 +103,11 @@ def scan_secrets(spark: SparkSession, root: str) -> DataFrame:
                         "spans", "n_live", "n_example")
 
 
-def filter_urls(spark: SparkSession, root: str) -> DataFrame:
-    """A verdict on every page's URL. The rules' own verdicts label the URLs that train the model."""
-    pages = _table(spark, root, "pages").select("page_id", "url")
-    by_rule = url_filter.judge(pages, URL_RULES, None).where("rule is not null")
-    labelled = by_rule.select("host", "path", (F.col("verdict") == "block").cast("int").alias("blocked"))
-    judged = url_filter.judge(pages, URL_RULES, url_filter.train(labelled))
+def filter_urls(spark: SparkSession, root: str, labelled: DataFrame) -> DataFrame:
+    """A verdict on every page's URL: that of a rule, else of a model trained on `labelled` (url, blocked 0/1)."""
+    url = F.col("url")
+    model = url_filter.train(labelled.select(url_filter.url_host(url).alias("host"), url_filter.url_path(url).alias("path"), "blocked"))
+    judged = url_filter.judge(_table(spark, root, "pages").select("page_id", "url"), URL_RULES, model)
     return judged.select("page_id", "host", "path", "rule", "verdict", "score")
 
 

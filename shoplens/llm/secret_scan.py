@@ -64,9 +64,11 @@ def scan(docs: DataFrame, *, owner: Column, repository: Column, max_owners: int
 
     Each row of the result has the id, the matches of each base kind (n_assign,
     n_access, n_hex), `base` (their spans) and `spans` (those and the generic
-    ones found with at most `max_owners` owners), both as kind:start:end by
-    start and comma-joined; and how many of the reported spans look live
-    (n_live) or are copied examples (n_example). A text that several owners
+    ones that look live), both as kind:start:end by start and comma-joined; and
+    how many of the reported spans look live (n_live) or are copied examples
+    (n_example). A secret is an example if more than `max_owners` owners hold it
+    and none of them has most of the repositories that do: an owner's own key
+    stays live when it leaks into a few others' repositories. A text that several owners
     hold counts for the first of them by name. Places are code points, the
     end exclusive. A null text is empty; a null owner or repository counts as
     one. Rows with equal ids are reported each. Generic strings that overlap
@@ -92,11 +94,12 @@ def scan(docs: DataFrame, *, owner: Column, repository: Column, max_owners: int
         F.min(F.struct("owner", "repository")).alias("first"))
     owners = (holders.select("secret", "first.owner", "first.repository").distinct()
               .groupBy("secret", "owner").agg(F.count("*").alias("repositories"))
-              .groupBy("secret").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories")))
+              .groupBy("secret").agg(F.count("*").alias("owners"), F.sum("repositories").alias("repositories"),
+                                     F.max("repositories").alias("most")))
     # Landed, so that the join can split the places of a secret that is found very often.
     owners = work.land(owners, "owners")
     judged = each.withColumn("secret", F.col("span.secret")).join(owners, "secret")
-    live = F.col("owners") <= max_owners
+    live = (F.col("owners") <= max_owners) | (2 * F.col("most") > F.col("repositories"))
     reported = judged.where(live | (F.col("span.rank") < len(BASE)))
     per_row = reported.groupBy("row").agg(
         F.collect_list("span").alias("spans"),

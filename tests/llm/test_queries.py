@@ -180,3 +180,20 @@ def test_secrets(spark, root):
         assert [got[i].n_assign, got[i].n_access, got[i].n_hex] == [sum(at == k for _, at, _ in found) for k in range(3)]
         assert got[i].base_sha256 == _sha(",".join(span for *_, span in found))
         assert {span for *_, span in found} <= set(got[i].spans.split(","))
+
+
+def test_urls(spark, root):
+    rules = (("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"))
+    labelled = spark.createDataFrame([(f"http://{name}{i}.info/a", int(name == "planet")) for name in ("planet", "garden") for i in range(20)],
+                                     "url string, blocked int")
+    got = {r.page_id: r for r in queries.filter_urls(spark, root, labelled).collect()}
+    assert sorted(got) == list(range(len(URLS)))
+    for i, url in enumerate(URLS):
+        rest = (url or "").partition("://")[2]
+        host = re.split("[/?#]", rest)[0]
+        path = re.split("[?#]", rest[len(host):])[0]
+        host = re.sub("[A-Z]", lambda m: m[0].lower(), host)
+        fits = [(len(h + p), h + p, verdict) for h, p, verdict in rules if (host == h or host.endswith("." + h)) and path.startswith(p)]
+        _, rule, verdict = max(fits, default=(0, None, "block" if got[i].score >= 0.5 else "allow"))
+        assert (got[i].host, got[i].path, got[i].rule, got[i].verdict) == (host, path, rule, verdict)
+    assert got[URLS.index("http://planet/a")].verdict == "block"  # by the model
