@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.functions.timebins import duration_us
 from shoplens.operators.distinct import exact_distinct
 from shoplens.operators.ranking import top_n
-from shoplens.operators.windows import sliding_count
+from shoplens.operators.windows import count_panes, plan_of, sliding_count, top_of_panes
 from shoplens.plans.behavior import window_end_of
 
 
@@ -37,7 +38,11 @@ def hot_urls(requests: DataFrame, size: str = "10 minutes", slide: str = "5 seco
     Ties go to the smaller URL in code-point order (Spark compares strings
     by their UTF-8 bytes, which orders code points the same way).
     """
-    return rank_urls(url_traffic(requests, size, slide, plan), n)
+    size_us, slide_us = duration_us(size), duration_us(slide)
+    if plan_of(size_us, slide_us, plan) == "window":
+        return rank_urls(url_traffic(requests, size, slide, plan), n)
+    panes = count_panes(requests.select("url", "ts"), "ts", slide, ["url"])
+    return rank_urls(top_of_panes(panes, size_us, slide_us, "url", n, "view_count"), n)
 
 
 def rank_urls(counts: DataFrame, n: int = 3) -> DataFrame:
