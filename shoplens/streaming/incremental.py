@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from shoplens.functions.hashing import DEFAULT_BITS, DEFAULT_SEED
 from shoplens.functions.timebins import duration_us
-from shoplens.operators.windows import count_panes, windows_of_panes
+from shoplens.operators.windows import count_panes, top_of_panes, windows_of_panes
 from shoplens.plans import behavior as behavior_plans
 from shoplens.plans import shoppers
 from shoplens.sources import ingest
@@ -209,7 +209,7 @@ def land_feed(spark: SparkSession, lines: DataFrame, folder: str, trigger: dict
 def sliding_counts(spark: SparkSession, stream: DataFrame, folder: str, ts: str, size: str, slide: str,
                    keys: list[str], name: str = "count", delay: str = "1 millisecond",
                    counted: Column | None = None, finish: Callable[[DataFrame], DataFrame] | None = None,
-                   trigger: dict | None = None) -> DataFrame:
+                   top: int | None = None, trigger: dict | None = None) -> DataFrame:
     """keys..., window_start, window_end, name: counts per sliding window,
     each window emitted once the watermark reaches its end.
 
@@ -224,7 +224,9 @@ def sliding_counts(spark: SparkSession, stream: DataFrame, folder: str, ts: str,
 
     Returns what was emitted plus the windows still open, which is the final
     result once the watermark has passed them all. `finish` turns the counts of
-    whole windows into what is emitted and returned.
+    whole windows into what is emitted and returned. If it needs no more than the
+    `top` largest counts of each window, and ties with them, it gets only these;
+    there must be one key then.
     """
     finish = finish or (lambda counts: counts)
     size_us, slide_us = duration_us(size), duration_us(slide)
@@ -233,6 +235,8 @@ def sliding_counts(spark: SparkSession, stream: DataFrame, folder: str, ts: str,
 
     def windows(panes: DataFrame, after: int | None, until: int | None = None) -> DataFrame:
         counts = windows_of_panes(panes, size_us, slide_us, keys, name, "_after").withColumn(name, F.col(name).cast("bigint"))
+        if top:
+            return finish(top_of_panes(panes, size_us, slide_us, *keys, top, name, "_after", after, until))
         end = F.unix_micros("window_end")
         if after is not None:
             counts = counts.where(end > F.lit(after))

@@ -261,7 +261,7 @@ def hot_urls_stream(spark: SparkSession, root: str, files_per_trigger: int | Non
     requests = ingest.parse_access_log(table_stream(spark, root, "access_log", files_per_trigger)).select("url", "ts")
     return incremental.sliding_counts(
         spark, requests, _folder(spark, hot_urls_stream, "carried", root, size, slide, n, delay), "ts", size, slide, ["url"],
-        "view_count", delay=delay, finish=lambda counts: web.rank_urls(counts, n), trigger=trigger)
+        "view_count", delay=delay, finish=lambda counts: web.rank_urls(counts, n), top=n, trigger=trigger)
 
 
 def login_fail_triple_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None,
