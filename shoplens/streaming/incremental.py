@@ -156,10 +156,11 @@ def url_traffic_updates(spark: SparkSession, lines: DataFrame, folder: str, size
         clock.record(batch_id, "ts", rows=requests)
         closed, closing = clock.watermark(batch_id), clock.watermark(batch_id + 1)
         own = _new_panes(requests, "ts", slide, ["url"], closed).persist()
-        panes = carried.left_by(batch_id - 1).unionByName(own)
-        changed = windows_of_panes(own, size_us, slide_us, ["url"], "_n", "_after").select("url", "window_end")
-        totals = windows_of_panes(panes, size_us, slide_us, ["url"], "view_count", "_after")
-        (totals.join(changed, ["url", "window_end"], "left_semi").select("url", "window_end", "view_count")
+        earlier = carried.left_by(batch_id - 1)
+        panes = earlier.unionByName(own)
+        marked = earlier.withColumn("_new", F.lit(False)).unionByName(own.withColumn("_new", F.lit(True)))
+        changed = windows_of_panes(marked, size_us, slide_us, ["url"], "view_count", "_after", "_new")
+        (changed.select("url", "window_end", "view_count")
          .write.mode("overwrite").parquet(f"{folder}/out/{runner.BATCH_COL}={batch_id}"))
         panes.where(~_reaches(closing, size_us)).write.mode("overwrite").parquet(f"{folder}/closed/{runner.BATCH_COL}={batch_id}")
         carried.store(panes.where(_reaches(closing, size_us)), batch_id)
