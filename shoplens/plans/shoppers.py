@@ -50,12 +50,12 @@ def also_bought(behavior: DataFrame, n: int = 3) -> DataFrame:
     return ranked.select("item_id", "rank", "other_item_id", "buyer_count")
 
 
-def shopper_totals(behavior: DataFrame) -> DataFrame:
-    """Counts and first and last times per shopper and category; `add_up` merges such tables."""
-    count = lambda name: F.count(F.when(F.col("behavior") == F.lit(name), 1))
-    return behavior.where(F.col("user_id").isNotNull()).groupBy("user_id", "category_id").agg(
-        F.min("ts").alias("first_seen_ts"), F.max("ts").alias("last_seen_ts"),
-        count("pv").alias("pv_count"), count("buy").alias("buy_count"))
+def single_totals(behavior: DataFrame) -> DataFrame:
+    """Counts and first and last times of each event by itself; `add_up` sums them per shopper and category."""
+    count = lambda name: F.coalesce((F.col("behavior") == F.lit(name)).cast("bigint"), F.lit(0).cast("bigint"))
+    return behavior.where(F.col("user_id").isNotNull()).select(
+        "user_id", "category_id", F.col("ts").alias("first_seen_ts"), F.col("ts").alias("last_seen_ts"),
+        count("pv").alias("pv_count"), count(PURCHASE).alias("buy_count"))
 
 
 _ADDED = {"first_seen_ts": F.min, "last_seen_ts": F.max, "pv_count": F.sum, "buy_count": F.sum}

@@ -110,17 +110,17 @@ def _reaches(end_us: int | None, size_us: int) -> Column:
 def shopper_profiles(spark: SparkSession, stream: DataFrame, folder: str, trigger: dict | None = None) -> DataFrame:
     """Keep `<folder>/profiles`, a durable table with one row per shopper.
 
-    A batch's events are counted per shopper and category and added to the
-    totals so far, however late they arrive. So a batch costs as much as there
+    A batch's events are added to the totals so far per shopper and category, in
+    one aggregation, however late they arrive. So a batch costs as much as there
     are shoppers, not as there were events; it should take many events at once.
     Returns the table.
     """
-    none = shoppers.shopper_totals(spark.createDataFrame([], stream.schema))
+    none = shoppers.single_totals(spark.createDataFrame([], stream.schema))
     totals = CarriedRows(spark, f"{folder}/totals", none.schema)
     profiles = KeyedTable(spark, f"{folder}/profiles", shoppers.profiles(none).schema)
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        known = totals.left_by(batch_id - 1).unionByName(shoppers.shopper_totals(batch))
+        known = totals.left_by(batch_id - 1).unionByName(shoppers.single_totals(batch))
         totals.store(shoppers.add_up(known), batch_id)
         profiles.replace(shoppers.profiles(totals.left_by(batch_id)))
 

@@ -10,6 +10,7 @@ import pytest
 
 from shoplens.functions.timebins import duration_us
 from shoplens.operators.windows import count_panes, sliding_count, top_of_panes, windows_of_panes
+from shoplens.plans import shoppers
 
 
 @pytest.mark.parametrize("size,slide", [("10 minutes", "5 seconds"), ("1 day", "1 hour"), ("26 hours", "13 hours"), ("10 seconds", "10 seconds")])
@@ -51,3 +52,20 @@ def test_only_windows_with_a_touched_pane(spark):
                                   "key string, _pane long, _n long, new boolean")
     got = windows_of_panes(panes, 30_000_000, 10_000_000, ["key"], "n", touched="new").collect()
     assert sorted((r.key, r.window_end.timestamp() - at / 1e6, r.n) for r in got) == [("a", 30, 3), ("a", 40, 1), ("a", 50, 1)]
+
+
+def test_rows_are_counted_before_they_are_put_into_windows(spark, capsys):
+    events = spark.createDataFrame([("a", datetime(2025, 11, 11, tzinfo=timezone.utc))], "key string, ts timestamp")
+    sliding_count(events, "ts", "10 seconds", "5 seconds", ["key"]).explain()
+    before_shuffle = capsys.readouterr().out.rsplit("Exchange", 1)[1]
+    assert "HashAggregate" in before_shuffle and "Expand" not in before_shuffle and "Generate" not in before_shuffle
+
+
+def test_new_events_and_totals_are_added_up_at_once(spark, capsys):
+    at = datetime(2025, 11, 11, tzinfo=timezone.utc)
+    events = spark.createDataFrame([(1, 5, 7, "pv", at), (1, 6, 7, "buy", at), (1, 6, 7, None, at), (None, 6, 7, "pv", at)],
+                                   "user_id long, item_id long, category_id int, behavior string, ts timestamp")
+    known = shoppers.add_up(shoppers.single_totals(events))
+    known.explain()
+    assert capsys.readouterr().out.count("HashAggregate") == 2
+    assert [tuple(r)[0:2] + tuple(r)[4:] for r in known.collect()] == [(1, 7, 1, 1)]
