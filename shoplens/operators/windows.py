@@ -67,13 +67,18 @@ def sliding_count(df: DataFrame, ts: str, size: str, slide: str,
                   name: str = "count", plan: str = "auto") -> DataFrame:
     """keys..., window_start, window_end, name: rows per key and sliding window.
 
-    plan: "window" expands rows with Spark's `window` (best for low overlap),
+    plan: "window" adds each count to all of its windows (best for low overlap),
     "panes" uses the pane and running-total plan, "auto" picks by overlap.
     """
     keys = list(keys)
     size_us, slide_us = duration_us(size), duration_us(slide)
     counted = _counted(df, where)
     if plan_of(size_us, slide_us, plan) == "window":
+        if size_us % slide_us == 0:
+            # Rows are counted once per pane first, so no task holds a count for each of their windows.
+            ends = F.explode(F.sequence(F.col("_pane") + F.lit(slide_us), F.col("_pane") + F.lit(size_us), F.lit(slide_us)))
+            counts = count_panes(counted, ts, f"{slide_us} microseconds", keys).select(*keys, "_n", ends.alias("_end"))
+            return _bounds(counts.groupBy(*keys, "_end").agg(F.sum("_n").alias(name)), size_us, keys, name)
         win = F.window(F.col(ts), f"{size_us} microseconds", f"{slide_us} microseconds")
         return (counted.groupBy(win.alias("_w"), *keys)
                 .agg(F.count(F.lit(1)).alias(name))
