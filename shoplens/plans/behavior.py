@@ -53,7 +53,11 @@ def hot_items(behavior: DataFrame, size: str = "10 seconds", slide: str = "5 sec
     window before the shuffle (WindowGroupLimit), so a window with millions
     of items ships n rows per task.
     """
-    counts = item_view_counts(behavior, size, slide, plan)
+    return rank_items(item_view_counts(behavior, size, slide, plan), n)
+
+
+def rank_items(counts: DataFrame, n: int = 3) -> DataFrame:
+    """window_end, rank, item_id, view_count: the top n of each window's counts per item."""
     ranked = top_n(counts, ["window_end"], [F.col("view_count").desc(), F.col("item_id").asc()], n)
     return ranked.select("window_end", "rank", "item_id", "view_count")
 

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.operators.ranking import top_n
 from shoplens.plans.behavior import is_page_view
 from shoplens.streaming.windowed import WindowedJob
 
@@ -52,16 +51,3 @@ def unique_visitors_hll_job(size: str = "1 hour", lg_k: int = 12, delay: str = D
     sketch = ("_sketch", F.hll_sketch_agg(F.col("user_id"), lg_k), "buf")
     return WindowedJob("ts", size, None, delay, (), sketch, finish,
                        is_page_view() & F.col("user_id").isNotNull())
-
-
-def hot_items_job(size: str = "10 seconds", slide: str = "5 seconds", n: int = 3, delay: str = DELAY) -> WindowedJob:
-    """State holds a count per (window, item); a closed window keeps its top n."""
-
-    def finish(closed: DataFrame) -> DataFrame:
-        counts = closed.select(F.col("window.end").alias("window_end"), "item_id",
-                               F.col("_n").cast("bigint").alias("view_count"))
-        ranked = top_n(counts, ["window_end"], [F.col("view_count").desc(), F.col("item_id").asc()], n)
-        return ranked.select("window_end", "rank", "item_id", "view_count")
-
-    return WindowedJob("ts", size, slide, delay, ("item_id",), _count(), finish,
-                       is_page_view() & F.col("item_id").isNotNull())

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.plans import payments, security, web
+from shoplens.plans.behavior import is_page_view, rank_items
 from shoplens.plans.marketing import TOTAL_BEHAVIOR, TOTAL_CHANNEL, is_counted
 from shoplens.session import configure, job_folder, path_exists
 from shoplens.sources import ingest, topic
@@ -74,14 +75,22 @@ def unique_visitors_hll_stream(spark: SparkSession, root: str, files_per_trigger
                      files_per_trigger, trigger, size, delay)
 
 
+def _hot_items(spark: SparkSession, behavior: DataFrame, folder: str, size: str, slide: str, n: int, delay: str,
+               trigger: dict | None) -> DataFrame:
+    """Counts wait in stored panes, since those of all open windows may not fit a task's memory."""
+    return incremental.sliding_counts(
+        spark, behavior.select("item_id", "behavior", "ts"), folder, "ts", size, slide, ["item_id"], "view_count", delay,
+        counted=is_page_view() & F.col("item_id").isNotNull(), finish=lambda counts: rank_items(counts, n), top=n, trigger=trigger)
+
+
 def hot_items_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None,
                      trigger: dict | None = None, *,
                      size: str = "10 seconds", slide: str = "5 seconds", n: int = 3,
                      delay: str = stream_behavior.DELAY) -> DataFrame:
     """window_end, rank, item_id, view_count: top 3 items per 10 s window sliding by 5 s."""
-    return _windowed(spark, root, hot_items_stream, "user_behavior",
-                     None, stream_behavior.hot_items_job(size, slide, n, delay),
-                     files_per_trigger, trigger, size, slide, n, delay)
+    configure(spark)
+    return _hot_items(spark, table_stream(spark, root, "user_behavior", files_per_trigger),
+                      _folder(spark, hot_items_stream, "carried", root, size, slide, n, delay), size, slide, n, delay, trigger)
 
 
 def hot_items_from_topic(spark: SparkSession, root: str, files_per_trigger: int | None = None,
@@ -93,9 +102,9 @@ def hot_items_from_topic(spark: SparkSession, root: str, files_per_trigger: int
     The raw-line table stands for the message topic here; with a broker,
     `sources.topic.subscribe` gives the same stream of text lines.
     """
-    return _windowed(spark, root, hot_items_from_topic, "log_lines",
-                     ingest.parse_behavior, stream_behavior.hot_items_job(size, slide, n, delay),
-                     files_per_trigger, trigger, size, slide, n, delay)
+    configure(spark)
+    return _hot_items(spark, ingest.parse_behavior(table_stream(spark, root, "log_lines", files_per_trigger)),
+                      _folder(spark, hot_items_from_topic, "carried", root, size, slide, n, delay), size, slide, n, delay, trigger)
 
 
 def marketing_total_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None,

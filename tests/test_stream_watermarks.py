@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 from datetime import datetime, timedelta, timezone
 
@@ -10,6 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from shoplens import jobs
+from shoplens.session import checkpoint_root
 from shoplens.sources import ingest, tables
 from shoplens.streaming import jobs as streams
 
@@ -53,6 +55,10 @@ def test_a_cart_closes_ranked_windows(spark, tmp_path):
     raw = _batches(tmp_path / "raw", "log_lines", [[line(1, 1)], [line(2, 60, "cart")], [line(3, 2), line(4, 61)]])
     for got in (streams.hot_items_stream(spark, root, files_per_trigger=1), streams.hot_items_from_topic(spark, raw, files_per_trigger=1)):
         assert {r.view_count for r in got.collect()} == {1} and got.count() == 4
+    # Counts of open windows wait in stored panes, not in the tasks' memory.
+    folder = checkpoint_root(spark).removeprefix("file:")
+    assert glob.glob(f"{folder}/shoplens/hot_items_*/**/checkpoint/offsets", recursive=True)
+    assert not glob.glob(f"{folder}/shoplens/hot_items_*/**/checkpoint/state/0", recursive=True)
 
 
 @pytest.mark.parametrize("job", [streams.marketing_total_stream, streams.marketing_by_channel_stream])
