@@ -106,7 +106,7 @@ def windows_of_panes(panes: DataFrame, size_us: int, slide_us: int, keys: list[s
     microseconds, only in those that end later than that. With `touched`, a
     boolean column, only windows in which a pane counts that has it are returned.
     """
-    segments = _segments(panes, size_us, slide_us, keys, after, touched)
+    segments = segments_of_panes(panes, size_us, slide_us, keys, after, touched)
     ends = F.explode(F.sequence(F.col("_e"), F.col("_until") - F.lit(slide_us), F.lit(slide_us)))
     return _bounds(segments.select(*keys, ends.alias("_end"), F.col("_count").alias(name)), size_us, keys, name)
 
@@ -116,9 +116,12 @@ def _bounds(counts: DataFrame, size_us: int, keys: list[str], name: str) -> Data
                          from_us(F.col("_end")).alias("window_end"), name)
 
 
-def _segments(panes: DataFrame, size_us: int, slide_us: int, keys: list[str],
-              after: str | None = None, touched: str | None = None) -> DataFrame:
-    """keys..., _e, _until, _count: the count of all windows that end from `_e` to before `_until`."""
+def segments_of_panes(panes: DataFrame, size_us: int, slide_us: int, keys: list[str],
+                      after: str | None = None, touched: str | None = None) -> DataFrame:
+    """keys..., _e, _until, _count: the count of all windows that end from `_e` to before `_until`.
+
+    These are the rows of `windows_of_panes`, with successive windows of one count folded into one row.
+    """
     # Buckets are whole multiples of the slide and at least one window long, so a pane lives in one or two.
     bucket_us = max(size_us, MIN_PANE_BUCKET_US)
     bucket_us = -(-bucket_us // slide_us) * slide_us
@@ -154,7 +157,7 @@ def top_of_panes(panes: DataFrame, size_us: int, slide_us: int, key: str, n: int
     n groups reach the n-th largest of the groups' top counts, so no row below it matters.
     The bounds, in microseconds, limit the windows by their end.
     """
-    segments = _segments(panes, size_us, slide_us, [key], after)
+    segments = segments_of_panes(panes, size_us, slide_us, [key], after)
     if ends_after is not None:
         first = ends_after // slide_us * slide_us + slide_us
         segments = segments.withColumn("_e", F.greatest("_e", F.lit(first)))

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from shoplens.functions.hashing import DEFAULT_BITS, DEFAULT_SEED
 from shoplens.functions.timebins import duration_us
-from shoplens.operators.windows import count_panes, top_of_panes, windows_of_panes
+from shoplens.operators.windows import count_panes, segments_of_panes, top_of_panes, windows_of_panes
 from shoplens.plans import behavior as behavior_plans
 from shoplens.plans import shoppers
 from shoplens.sources import ingest
@@ -130,8 +130,10 @@ def shopper_profiles(spark: SparkSession, stream: DataFrame, folder: str, trigge
 
 # Per-URL traffic with late corrections ---------------------------------
 
+# One count holds for all windows that end from `window_end` to `last_end`; for a single one if that is null.
 URL_COUNT_SCHEMA = T.StructType([T.StructField("url", T.StringType()),
                                  T.StructField("window_end", T.TimestampType()),
+                                 T.StructField("last_end", T.TimestampType()),
                                  T.StructField("view_count", T.LongType())])
 URL_PANES = _pane_schema(T.StructType([URL_COUNT_SCHEMA["url"]]), ["url"])
 
@@ -144,8 +146,9 @@ def url_traffic_updates(spark: SparkSession, lines: DataFrame, folder: str, size
     A batch's parsed lines add to every window holding them whose end plus
     `lateness` lies after the batch's watermark. The batch emits, under `out/`,
     the corrected total of every window it changed, from its own panes and those
-    carried for windows that are still open. A pane whose windows have all
-    closed moves to `closed/`, which no batch reads.
+    carried for windows that are still open. Successive windows with one total
+    share a row, since a request alone changes 120 of them. A pane whose windows
+    have all closed moves to `closed/`, which no batch reads.
     """
     size_us, slide_us = duration_us(size), duration_us(slide)
     clock = EventClock(spark, folder, f"{duration_us(delay) + duration_us(lateness)} microseconds")
@@ -159,8 +162,9 @@ def url_traffic_updates(spark: SparkSession, lines: DataFrame, folder: str, size
         earlier = carried.left_by(batch_id - 1)
         panes = earlier.unionByName(own)
         marked = earlier.withColumn("_new", F.lit(False)).unionByName(own.withColumn("_new", F.lit(True)))
-        changed = windows_of_panes(marked, size_us, slide_us, ["url"], "view_count", "_after", "_new")
-        (changed.select("url", "window_end", "view_count")
+        changed = segments_of_panes(marked, size_us, slide_us, ["url"], "_after", "_new")
+        (changed.select("url", F.timestamp_micros("_e").alias("window_end"),
+                        F.timestamp_micros(F.col("_until") - F.lit(slide_us)).alias("last_end"), F.col("_count").alias("view_count"))
          .write.mode("overwrite").parquet(f"{folder}/out/{runner.BATCH_COL}={batch_id}"))
         panes.where(~_reaches(closing, size_us)).write.mode("overwrite").parquet(f"{folder}/closed/{runner.BATCH_COL}={batch_id}")
         carried.store(panes.where(_reaches(closing, size_us)), batch_id)
@@ -179,11 +183,13 @@ def url_traffic_totals(spark: SparkSession, folder: str, size: str = "10 minutes
     return counts.select("url", "window_end", F.col("view_count").cast("bigint"))
 
 
-def url_traffic_emitted(spark: SparkSession, folder: str) -> DataFrame:
+def url_traffic_emitted(spark: SparkSession, folder: str, slide: str = "5 seconds") -> DataFrame:
     """batch_id, url, window_end, view_count: every early or corrected count
     in the order the job emitted them."""
-    return runner.read_batches(spark, f"{folder}/out", URL_COUNT_SCHEMA).select(
-        runner.BATCH_COL, "url", "window_end", "view_count")
+    first, last = F.unix_micros("window_end"), F.unix_micros(F.coalesce("last_end", "window_end"))
+    ends = F.explode(F.sequence(first, last, F.lit(duration_us(slide))))
+    emitted = runner.read_batches(spark, f"{folder}/out", URL_COUNT_SCHEMA).select(runner.BATCH_COL, "url", ends.alias("_end"), "view_count")
+    return emitted.select(runner.BATCH_COL, "url", F.timestamp_micros("_end").alias("window_end"), "view_count")
 
 
 # Landing the raw feed --------------------------------------------------

@@ -257,7 +257,7 @@ def url_traffic_corrections(spark: SparkSession, root: str, files_per_trigger: i
     folder = _folder(spark, url_traffic_corrections, "carried", root, size, slide, delay, lateness)
     incremental.url_traffic_updates(spark, table_stream(spark, root, "access_log", files_per_trigger),
                                     folder, size, slide, delay, lateness, trigger)
-    return incremental.url_traffic_emitted(spark, folder)
+    return incremental.url_traffic_emitted(spark, folder, slide)
 
 
 def hot_urls_stream(spark: SparkSession, root: str, files_per_trigger: int | None = None,

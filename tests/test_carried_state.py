@@ -49,6 +49,19 @@ def test_url_panes_leave_when_their_windows_close(spark, tmp_path):
     assert rows <= 7 and files <= 8
 
 
+def test_url_counts_are_stored_once_for_windows_alike(spark, tmp_path):
+    line = lambda i, s: {"line_id": i, "value": f"1.2.3.4 - - {at(s):%d/%m/%Y:%H:%M:%S} +0000 GET /a"}
+    # The second request is late: it corrects 118 windows and adds two.
+    root = _batches(tmp_path, "access_log", [[line(0, 610)], [line(1, 600)]])
+    got = streams.url_traffic_corrections(spark, root, files_per_trigger=1)
+    counts = {(r.batch_id, r.end): r.view_count for r in got.withColumn("end", F.unix_seconds("window_end")).collect()}
+    first = int(at(600).timestamp())
+    assert counts == {**{(0, first + 10 + 5 * k): 1 for k in range(1, 121)},
+                      **{(1, first + 5 * k): 1 if k <= 2 else 2 for k in range(1, 121)}}
+    out = f"{job_folder(spark, 'url_traffic_corrections/carried', root)}/out"
+    assert spark.read.parquet(out).count() <= 5
+
+
 def test_visitor_positions_leave_with_their_hour(spark, tmp_path):
     root = _batches(tmp_path, "user_behavior", [[view(1800 * i, user=i)] for i in range(8)])
     got = streams.approx_unique_visitors_stream(spark, root, files_per_trigger=1)
