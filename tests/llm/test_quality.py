@@ -67,6 +67,16 @@ def test_costs_follow_the_definition_over_words(spark):
         assert got[i].total == pytest.approx(expected) and got[i].size == len(padded) - ORDER
 
 
+def test_model_stores_little_more_than_the_text(spark):
+    rng = random.Random(2)
+    texts = [" ".join(f"word{rng.randrange(5000)}" for _ in range(1000)) for _ in range(100)]
+    work = Workspace(spark, "quality-size")
+    train(spark.createDataFrame([(t,) for t in texts], "text string").repartition(2), work)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(work.path)
+    stored = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getContentSummary(path).getLength()
+    assert stored < 2 * sum(map(len, texts))
+
+
 def test_held_out_accuracy(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet")
