@@ -6,10 +6,12 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.llm.quality import ORDER, add_cost, classify, train
+from shoplens.llm.quality import _pack, _unpack, ORDER, add_cost, classify, train
 from shoplens.llm.workspace import Workspace
 
 
@@ -77,6 +79,16 @@ def test_model_stores_little_more_than_the_text(spark):
     assert stored < 2 * sum(map(len, texts))
 
 
+def test_packed_words_take_little_room():
+    rng = np.random.default_rng(3)
+    frequent, rare = rng.integers(1, 2 ** 48, 1000, dtype=np.uint64), rng.integers(1, 2 ** 48, 100, dtype=np.uint64)
+    words, texts = np.append(rng.choice(frequent, 100_000), rare), rng.integers(-9, 9, 50)
+    data = _pack({"words": words, "text": texts, "sizes": np.arange(70_000, 70_050, dtype=np.int32)}, codes := pd.Index(frequent))
+    got = _unpack(data, codes)
+    assert (got["words"] == words).all() and (got["text_values"][got["text"]] == texts).all() and got["sizes"][-1] == 70_049
+    assert len(data) < 2 * len(words)
+
+
 def test_held_out_accuracy(spark, data_dir):
     docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
     labels = spark.read.parquet(f"{data_dir}/sf0.01/labels.parquet")
