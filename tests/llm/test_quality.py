@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from shoplens.llm.quality import _pack, _unpack, ORDER, add_cost, classify, train
+from shoplens.llm.quality import ORDER, _pack, _unpack, add_cost, classify, train
 from shoplens.llm.workspace import Workspace
 
 
