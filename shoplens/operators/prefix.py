Repeat visits: shuffle the page views once

Symptom: repeat_visits shuffled 377 MB and read 421 MB back for 0.04 GB of behaviour rows.
Evidence: The plan read and shuffled all page views four times, since first sightings, repeats and running totals each derived them anew, and grouping them per instant took another shuffle.
Fix: Number the views of each visitor in each window in one pass, take first sightings and repeats from that one shuffle, and add each bucket's offset to the running total without a join.
Effect: at 1 GB of input CPU 1494 -> 410 s, shuffle 4.16 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.23 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 336 -> 210 MB; at 6 GB of input CPU 5851 -> 1328 s, shuffle 24.77 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 5.56 -> 1.39 GB, longest task 23 -> 14 s, peak JVM execution memory of a task 570 -> 344 MB; with hot keys, at 1 GB of input CPU 1343 -> 428 s, shuffle 4.17 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.93 -> 0.23 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 336 -> 210 MB.

@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoplens.operators.keys import join_on
-
 
 def running_total(points: DataFrame, keys: list[str], t: str, value: str,
                   bucket_us: int, out: str = "running_total") -> DataFrame:
@@ -30,7 +28,9 @@ def running_total(points: DataFrame, keys: list[str], t: str, value: str,
         *keys, "_bucket",
         F.coalesce(F.sum("_bucket_total").over(before), F.lit(0)).alias("_offset"),
     )
-    inside = Window.partitionBy(*keys, "_bucket").orderBy(t).rowsBetween(Window.unboundedPreceding, 0)
-    return (join_on(steps, offsets, [*keys, "_bucket"])
-            .withColumn(out, F.col("_offset") + F.sum("_step").over(inside))
-            .drop("_offset"))
+    # Each bucket's offset comes before its steps, as a row of its own, so the steps need no join.
+    inside = (Window.partitionBy(*keys, "_bucket").orderBy(F.col("_offset").isNull(), t)
+              .rowsBetween(Window.unboundedPreceding, 0))
+    return (steps.unionByName(offsets, allowMissingColumns=True)
+            .withColumn(out, F.max("_offset").over(inside) + F.sum("_step").over(inside))
+            .where(F.col("_offset").isNull()).drop("_offset"))

@@ -123,25 +123,17 @@ def repeat_visits(behavior: DataFrame, size: str = "1 hour", bits: int = DEFAULT
     views at that same instant are. running_uv counts the positions first
     seen at or before the view's ts.
     """
-    pos = positions(behavior, size, bits, seed)
-    per_instant = pos.groupBy("window_end", "bit_position", "ts").agg(F.count(F.lit(1)).alias("_n"))
-    per_position = Window.partitionBy("window_end", "bit_position")
-    seen = per_instant.withColumn("_first", F.min("ts").over(per_position))
-    repeats = (seen.withColumn("_copies", F.when(F.col("ts") > F.col("_first"), F.col("_n"))
-                               .otherwise(F.col("_n") - 1))
-               .where(F.col("_copies") > 0))
-    new_bits = (seen.where(F.col("ts") == F.col("_first")).groupBy("window_end", to_us(F.col("ts")).alias("_t"))
-                .agg(F.count(F.lit(1)).alias("_v")))
-    probes = (repeats.select("window_end", to_us(F.col("ts")).alias("_t")).distinct()
-              .withColumn("_v", F.lit(0).cast("bigint")))
-    totals = running_total(new_bits.unionByName(probes), ["window_end"], "_t", "_v",
-                           duration_us(bucket), out="running_uv")
+    in_order = Window.partitionBy("window_end", "bit_position").orderBy("ts")
+    # A view without a time is in no window. Left to the join below, that filter would stand on one side
+    # only, and the two sides couldn't share a shuffle.
+    seen = (positions(behavior, size, bits, seed).where(F.col("window_end").isNotNull()).select("window_end", "bit_position", "ts")
+            .withColumn("_nth", F.row_number().over(in_order)).withColumn("_t", to_us(F.col("ts"))))
+    # Repeats add nothing to the total, but make it known at their time.
+    points = seen.select("window_end", "_t", (F.col("_nth") == 1).cast("bigint").alias("_v"))
+    totals = running_total(points, ["window_end"], "_t", "_v", duration_us(bucket), out="running_uv")
     lookup = totals.select("window_end", "_t", F.col("running_uv").cast("bigint"))
-    joined = repeats.withColumn("_t", to_us(F.col("ts"))).join(lookup, ["window_end", "_t"])
-    return joined.select(
-        "window_end", "ts", F.col("bit_position").cast("bigint"), "running_uv",
-        F.explode(F.array_repeat(F.lit(0), F.col("_copies").cast("int"))).alias("_copy"),
-    ).drop("_copy")
+    return (seen.where(F.col("_nth") > 1).join(lookup, ["window_end", "_t"])
+            .select("window_end", "ts", F.col("bit_position").cast("bigint"), "running_uv"))
 
 
 def traffic_hourly(behavior: DataFrame, size: str = "1 hour", bits: int = DEFAULT_BITS,

@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import types as T
 
+from shoplens.operators.prefix import running_total
 from shoplens.plans import behavior, payments, security
 
 T0 = datetime(2025, 11, 10, 0, 0, 0)
@@ -106,3 +107,25 @@ def test_hot_items_ties_and_strays(spark):
     for end in (at(5), at(10)):
         expected += [(end, 1, 10, 2), (end, 2, 20, 2), (end, 3, 30, 1)]
     assert got == sorted(expected)
+
+
+def test_repeat_visits_at_one_instant_and_without_a_time(spark):
+    rows = [(1, 10, 1, "pv", at(1)), (1, 20, 1, "pv", at(1)), (1, 10, 1, "pv", at(1)),  # one sighting, two repeats
+            (2, 10, 1, "pv", at(1)), (3, 10, 1, "pv", at(70)),
+            (2, 10, 1, "pv", at(70)),  # counts visitor 3, who comes at the same time
+            (1, 10, 1, "pv", at(3599)), (1, 10, 1, "pv", at(3600)),  # the next hour starts anew
+            (1, 10, 1, "pv", None), (1, 10, 1, "pv", None), (None, 10, 1, "pv", at(2)), (None, 10, 1, "pv", at(2)),
+            (1, 10, 1, "PV", at(2)), (1, 10, 1, None, at(2))]
+    views = spark.createDataFrame(rows, BEHAVIOR)
+    got = sorted(tuple(r) for r in behavior.repeat_visits(views).collect())
+    end, one, two = at(3600), 49, 50  # bit positions: code points of '1' and '2'
+    assert got == [(end, at(1), one, 2), (end, at(1), one, 2), (end, at(70), two, 3), (end, at(3599), one, 3)]
+    assert behavior.repeat_visits(views.limit(0)).collect() == []
+
+
+def test_running_total_of_null_keys_and_times(spark):
+    points = spark.createDataFrame([("a", 5, 1), ("a", 5, 2), ("a", 25, 4), ("a", -3, 8), ("a", None, 16), (None, 5, 32), (None, 31, None), (None, 32, 1)],
+                                   "key string, t long, n long")
+    got = {(r.key, r.t): (r._bucket, r._step, r.total) for r in running_total(points, ["key"], "t", "n", 10, "total").collect()}
+    assert got == {("a", None): (None, 16, 16), ("a", -3): (-1, 8, 24), ("a", 5): (0, 3, 27), ("a", 25): (2, 4, 31),
+                   (None, 5): (0, 32, 32), (None, 31): (3, None, None), (None, 32): (3, 1, 33)}

@@ -10,7 +10,7 @@ import pytest
 
 from shoplens.functions.timebins import duration_us
 from shoplens.operators.windows import count_panes, sliding_count, top_of_panes, windows_of_panes
-from shoplens.plans import shoppers
+from shoplens.plans import behavior, shoppers
 
 
 @pytest.mark.parametrize("size,slide", [("10 minutes", "5 seconds"), ("1 day", "1 hour"), ("26 hours", "13 hours"), ("10 seconds", "10 seconds")])
@@ -69,3 +69,14 @@ def test_new_events_and_totals_are_added_up_at_once(spark, capsys):
     known.explain()
     assert capsys.readouterr().out.count("HashAggregate") == 2
     assert [tuple(r)[0:2] + tuple(r)[4:] for r in known.collect()] == [(1, 7, 1, 1)]
+
+
+def test_repeat_visits_read_and_shuffle_all_views_once(spark, capsys):
+    views = spark.createDataFrame([(1, "pv", datetime(2025, 11, 11, tzinfo=timezone.utc))], "user_id long, behavior string, ts timestamp")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # else reuse shows only once the query has run
+    try:
+        behavior.repeat_visits(views).explain()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    plan = capsys.readouterr().out
+    assert plan.count("Scan ExistingRDD") == 1 and plan.count("ReusedExchange") == 2
