Secret scan: rule out texts without a match by one quick search

Symptom: op7 spent nearly all its CPU time in one stage that searches the texts.
Evidence: Each text was searched 9 times by regular expressions, even if it held no match, and each search tried six words or a chain of character ranges at almost every place.
Fix: Search a text once per kind, and find places and secrets only where that matches; patterns reject most places by a table of characters or by two letters.
Effect: at 0.6 GB of input CPU 971 -> 271 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 74 -> 15 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 7538 -> 1426 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 6.11 -> 6.11 GB, longest task 169 -> 35 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 472 -> 201 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 35 -> 9 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -10,20 +10,28 @@ live-looking generic candidates are reported.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.workspace import Workspace
 
+# Java looks up single characters of a class in a table, but tries its ranges one by one.
+KEY_CHARS = f"[{string.ascii_letters}{string.digits}+/_-]"
+HEX_CHARS = "[0123456789abcdef]"
+
 # Kind, pattern, the group that holds the secret, and its least length. A match
 # whose secret is too short is dropped, and the search goes on behind it.
 BASE = (
-    ("assign", r"""((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    # The first two letters rule out most places before all words are tried.
+    ("assign", r"""(?=[pstaPSTA][aeopAEOP])((?i:password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
     ("access", r"AKIA[A-Z0-9]{12,}", 0, 16),
-    ("hex", r"[0-9a-f]{32,}", 0, 32),
+    ("hex", f"{HEX_CHARS}{{32,}}", 0, 32),
 )
-# Key-like: 24 or more characters, among them a digit, a small and a capital letter.
-GENERIC = ("generic", r"[A-Za-z0-9+/_-]{24,}", 0, 24)
+# Key-like: 24 or more characters, among them a digit, a small and a capital letter. Most characters of a text
+# are of this class, so only the first of a run is tried.
+GENERIC = ("generic", f"(?<!{KEY_CHARS}){KEY_CHARS}{{24,}}", 0, 24)
 
 SPAN = "array<struct<start:int,rank:int,kind:string,end:int,secret:string>>"
 
@@ -33,6 +41,7 @@ def _spans(text: Column, rank: int, kind: str, pattern: str, group: int, least:
 
     The pieces between matches, as `split` cuts them, and the matches
     themselves alternate, so a match starts at the sum of what precedes it.
+    That takes several searches, so texts without any match, most of them, are ruled out by one.
     """
     regex = F.lit(pattern)
     matches = F.regexp_extract_all(text, regex, F.lit(0))
@@ -49,7 +58,8 @@ def _spans(text: Column, rank: int, kind: str, pattern: str, group: int, least:
         kept = F.when(F.char_length(part["secret"]) >= least, F.array(span)).otherwise(F.array().cast(SPAN))
         return F.struct(end.alias("at"), F.concat(done["found"], kept).alias("found"))
 
-    return F.aggregate(parts, empty, step, lambda done: done["found"])
+    found = F.aggregate(parts, empty, step, lambda done: done["found"])
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(SPAN))
 
 
 def _render(spans: Column) -> Column:
